@@ -185,3 +185,15 @@ def publish_sentinel(spark: SparkSession, log_path: str, topic: str,
     row = [(f"sentinel-{_publish_id()}", topic, publish_time, publish_time, None,
             bytearray(SENTINEL_PAYLOAD))]
     spark.createDataFrame(row, ENVELOPE).coalesce(1).write.mode("append").parquet(log_path)
+
+
+def publish_sentinel_file(spark: SparkSession, folder: str,
+                          modification_time: dt.datetime = FAR_FUTURE) -> None:
+    """Append a far-future sentinel entry to a landing-folder listing table.
+
+    The listing counterpart of ``publish_sentinel``, for streams that read
+    file listings kept as a table.
+    """
+    row = [(f"sentinel/{_publish_id()}.json", modification_time,
+            len(SENTINEL_PAYLOAD), bytearray(SENTINEL_PAYLOAD))]
+    spark.createDataFrame(row, FILE_LISTING).coalesce(1).write.mode("append").parquet(folder)
