@@ -9,14 +9,17 @@ costs a re-read of the staged table rather than a re-parse of the log.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windowpane.functions.payload import review_score
+from windowpane.functions.windows import window_start
 from windowpane.operators import reviews as R
 from windowpane.operators.stats import window_stats
 from windowpane.sources import tables as T
@@ -33,6 +36,8 @@ QUARANTINE_FIELDS = [
 
 _ENVELOPE_KEEP = ("message_id", "topic", "publish_time", "pull_time", "value")
 
+log = logging.getLogger(__name__)
+
 
 def new_load_id(prefix: str = "batch") -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
@@ -123,3 +128,130 @@ def strict_review_stats_job(messages: DataFrame, table: str, seconds: int = 60,
                 f"message {found.group(1)} rejected: {found.group(2)}") from None
         raise
     return load_id
+
+
+# -- several configured jobs in one pass -------------------------------------
+
+# Upper bound on configured jobs; settings are configuration, read on the driver.
+MAX_JOBS = 1_000
+
+
+def settings_with_validity(settings: DataFrame) -> DataFrame:
+    """Job settings with ``window_seconds``, ``dataset``, ``table_name`` and ``problem``.
+
+    ``window_interval`` is truncated toward zero to whole seconds; a job is
+    valid when that is at least 1.  ``output_table`` is
+    ``[PROJECT:]DATASET.TABLE``.
+    """
+    seconds = F.col("window_interval").cast("double").cast("bigint")
+    before_last_dot = F.regexp_extract(F.col("output_table"), r"^(.*)\.[^.]*$", 1)
+    return settings.select(
+        "*",
+        seconds.alias("window_seconds"),
+        F.regexp_replace(before_last_dot, r"^[^:]*:", "").alias("dataset"),
+        F.substring_index(F.col("output_table"), ".", -1).alias("table_name"),
+        F.when(F.col("window_interval").isNull(), F.lit("window_interval is not set"))
+        .when(seconds < 1, F.lit("window_interval is under one second")).alias("problem"))
+
+
+def configured_stats(reviews: DataFrame, jobs: list) -> DataFrame:
+    """Window statistics for every job, in one pass over the reviews.
+
+    ``jobs`` are rows with ``job_id``, ``topic``, ``window_seconds``,
+    ``dataset`` and ``table_name``.  Each review is counted once for every
+    job reading its topic (compared exactly), with that job's window length.
+    The job list is embedded in the plan as a literal array, so no join or
+    broadcast is needed.
+    """
+    if len(jobs) > MAX_JOBS:
+        raise ValueError(f"more than {MAX_JOBS} configured jobs")
+    job_array = F.array(*[F.struct(
+        F.lit(j.job_id).alias("job_id"), F.lit(j.topic).alias("topic"),
+        F.lit(int(j.window_seconds)).alias("window_seconds"),
+        F.lit(j.dataset).alias("dataset"), F.lit(j.table_name).alias("table_name"))
+        for j in jobs])
+    per_job = reviews.select(
+        "*", F.explode(F.filter(job_array, lambda j: j["topic"] == F.col("topic"))).alias("job"))
+    start = window_start(F.col("publish_time"), F.col("job.window_seconds"))
+    return (per_job
+            .groupBy(F.col("job.job_id").alias("job_id"), F.col("job.dataset").alias("dataset"),
+                     F.col("job.table_name").alias("table_name"),
+                     start.alias("window_start"), "url")
+            .agg(F.count(F.lit(1)).alias("num_reviews"), F.avg("score").alias("score"),
+                 F.min("processing_time").alias("first_date"),
+                 F.max("processing_time").alias("last_date")))
+
+
+def _marker_exists(spark, path: str) -> bool:
+    try:
+        return spark.read.text(path).first() is not None
+    except AnalysisException:
+        return False
+
+
+def configured_jobs_run(messages: DataFrame, settings: DataFrame, table_for,
+                        staging: str, checkpoints: str,
+                        clock: str | None = "pull_time") -> tuple[DataFrame, DataFrame]:
+    """Run review statistics for every valid configured job.
+
+    ``table_for(dataset, table_name)`` gives each job's output location.
+    Invalid settings are reported, not run.  The statistics of all jobs are
+    staged once; then each job's rows are appended to its own table as one
+    load, and the load is recorded in the job's own checkpoint folder, so a
+    re-run skips jobs that are already done.  Returns the staged statistics
+    and the invalid settings.
+    """
+    spark = messages.sparkSession
+    checked = settings_with_validity(settings)
+    invalid = checked.where(F.col("problem").isNotNull()).select("job_id", "problem")
+    jobs = (checked.where(F.col("problem").isNull())
+            .select("job_id", "topic", "window_seconds", "dataset", "table_name")
+            .orderBy("job_id").limit(MAX_JOBS + 1).collect())
+    for bad in invalid.collect():
+        log.warning("job %s not run: %s", bad.job_id, bad.problem)
+    topics = sorted({j.topic for j in jobs})
+    reviews = R.prepare_reviews(messages.where(F.col("topic").isin(topics)), clock=clock)
+    configured_stats(reviews, jobs).write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+
+    def append_job(j) -> None:
+        done = f"{checkpoints}/{j.job_id}/_done"
+        if _marker_exists(spark, done):
+            return
+        table = table_for(j.dataset, j.table_name)
+        T.create_table(spark, table, T.STATS_FIELDS)
+        load_id = f"job-{re.sub(r'[^A-Za-z0-9_.-]', '_', j.job_id)}"
+        T.write_load(staged.where(F.col("job_id") == j.job_id), table, T.STATS_FIELDS,
+                     load_id, check=False)
+        (spark.createDataFrame([(load_id,)], "value string").coalesce(1)
+         .write.mode("overwrite").text(done))
+
+    # The per-job appends are small and independent: submit them together.
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(jobs)))) as pool:
+        for finished in [pool.submit(append_job, j) for j in jobs]:
+            finished.result()
+    return staged, invalid
+
+
+def backfill_review_stats(messages: DataFrame, table: str, staging: str,
+                          start, end, quarantine: str | None = None,
+                          seconds: int = 60, clock: str | None = "pull_time",
+                          fields: list[T.Field] = T.STATS_FIELDS,
+                          load_id: str | None = None) -> str:
+    """Recompute the statistics of the publish-time range ``[start, end)`` and append them.
+
+    The range must consist of whole windows, so that every window in it is
+    complete.  The filter on the event time reaches the Parquet scan, so
+    files and row groups outside the range are skipped.  Existing rows of
+    the table stay as they are.  Returns the load id.
+    """
+    step = int(seconds) * 1_000_000
+    for bound in (start, end):
+        micros = int(round(bound.timestamp() * 1_000_000))
+        if micros % step:
+            raise ValueError(f"backfill bound {bound} is not on a {seconds}-second window edge")
+    in_range = messages.where((F.col("publish_time") >= F.lit(start))
+                              & (F.col("publish_time") < F.lit(end)))
+    return review_stats_job(in_range, table, staging, quarantine=quarantine, seconds=seconds,
+                            clock=clock, fields=fields,
+                            load_id=load_id or new_load_id("backfill"))

@@ -251,3 +251,14 @@ def file_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     load = B.review_stats_job(messages, table, run.staging, quarantine=run.quarantine,
                               seconds=WINDOW_SECONDS, clock=None)
     return T.read_table(spark, table, T.STATS_FIELDS, load_id=load)
+
+
+def configured_review_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review statistics for every job in the settings table, each with its
+    own topic, window length, output table and checkpoint folder."""
+    run = RunSpace(spark, "configured_review_jobs")
+    settings = spark.read.parquet(table_path(tables_dir, "job_settings"))
+    staged, _ = B.configured_jobs_run(review_log(spark, tables_dir), settings, run.table,
+                                      run.staging, run.checkpoints)
+    return staged.select("job_id", "dataset", "table_name", "url", "num_reviews", "score",
+                         "first_date", "last_date")

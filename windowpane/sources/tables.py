@@ -39,7 +39,7 @@ DECLARED_TYPES = {
 # Declared modes: blank or NULLABLE allow nulls, REQUIRED refuses them.
 DECLARED_MODES = {"": True, "NULLABLE": True, "REQUIRED": False}
 
-_NAME_PATTERN = r"^[A-Za-z_][A-Za-z0-9_]*$"
+_NAME_PATTERN = r"^[A-Za-z_][A-Za-z0-9_]*\z"
 
 # Upper bound on the fields of one schema sheet; sheets are configuration.
 MAX_FIELDS = 10_000
