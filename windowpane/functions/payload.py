@@ -62,10 +62,15 @@ def utf8_text(value: Column) -> Column:
 def json_element_count(text: Column) -> Column:
     """Number of top-level JSON values in ``text``, read inside ``[ ]``.
 
-    Null when the wrapped text is not valid JSON.
+    Null when the wrapped text is not valid JSON.  ``json_array_length``
+    tokenises strictly and cheaply but refuses NaN and Infinity, which
+    count as numbers here; the few payloads holding those words are read
+    with ``from_json`` instead.
     """
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.size(F.from_json(wrapped, _ARRAY_SCHEMA, _JSON_OPTIONS))
+    non_numeric = text.contains("NaN") | text.contains("Infinity")
+    return (F.when(non_numeric, F.size(F.from_json(wrapped, _ARRAY_SCHEMA, _JSON_OPTIONS)))
+            .otherwise(F.call_function("json_array_length", wrapped)))
 
 
 def json_url_review(text: Column) -> Column:

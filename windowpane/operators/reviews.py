@@ -30,6 +30,23 @@ def decode_payloads(messages: DataFrame, value: str = "value") -> DataFrame:
             .withColumn("error", F.when(F.col("text").isNull(), F.lit(P.BAD_UTF8))))
 
 
+def spread_for_parsing(messages: DataFrame) -> DataFrame:
+    """Spread a batch of messages over all cores before the parse when the
+    scan yields fewer partitions than cores.
+
+    A log of few files, each a single row group, scans as one busy task,
+    and parsing dominates the job; a round-robin shuffle of the payloads
+    then lets every core parse.  Large logs scan as many partitions and are
+    left as they are.
+    """
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
 def parse_reviews(messages: DataFrame, value: str = "value") -> DataFrame:
     """Parse each payload as one JSON object and keep ``url`` and ``review``.
 
@@ -42,7 +59,7 @@ def parse_reviews(messages: DataFrame, value: str = "value") -> DataFrame:
     optimizer neither copies into later filters nor merges into projections.
     """
     prepare_session(messages.sparkSession)
-    staged = messages.withColumn("_text", P.utf8_text(F.col(value)))
+    staged = spread_for_parsing(messages).withColumn("_text", P.utf8_text(F.col(value)))
     parsed = staged.select(
         *[F.col(c) for c in messages.columns],
         F.inline(F.array(F.struct(

@@ -14,7 +14,7 @@ import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +22,7 @@ from windowpane.functions.payload import review_score
 from windowpane.functions.windows import window_start
 from windowpane.operators import reviews as R
 from windowpane.operators.stats import window_stats
+from windowpane.sources import storage
 from windowpane.sources import tables as T
 
 # Columns of the quarantine table: the envelope of the rejected message and why.
@@ -182,13 +183,6 @@ def configured_stats(reviews: DataFrame, jobs: list) -> DataFrame:
                  F.max("processing_time").alias("last_date")))
 
 
-def _marker_exists(spark, path: str) -> bool:
-    try:
-        return spark.read.text(path).first() is not None
-    except AnalysisException:
-        return False
-
-
 def configured_jobs_run(messages: DataFrame, settings: DataFrame, table_for,
                         staging: str, checkpoints: str,
                         clock: str | None = "pull_time") -> tuple[DataFrame, DataFrame]:
@@ -215,16 +209,15 @@ def configured_jobs_run(messages: DataFrame, settings: DataFrame, table_for,
     staged = spark.read.parquet(staging)
 
     def append_job(j) -> None:
-        done = f"{checkpoints}/{j.job_id}/_done"
-        if _marker_exists(spark, done):
+        done = f"{checkpoints}/{j.job_id}/done.txt"
+        if storage.exists(spark, done):
             return
         table = table_for(j.dataset, j.table_name)
         T.create_table(spark, table, T.STATS_FIELDS)
         load_id = f"job-{re.sub(r'[^A-Za-z0-9_.-]', '_', j.job_id)}"
         T.write_load(staged.where(F.col("job_id") == j.job_id), table, T.STATS_FIELDS,
                      load_id, check=False)
-        (spark.createDataFrame([(load_id,)], "value string").coalesce(1)
-         .write.mode("overwrite").text(done))
+        storage.write_text(spark, done, load_id)
 
     # The per-job appends are small and independent: submit them together.
     with ThreadPoolExecutor(max_workers=max(1, min(8, len(jobs)))) as pool:

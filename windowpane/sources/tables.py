@@ -8,8 +8,9 @@ Rows are never deduplicated: the statistics have no key, and identical rows
 are legitimate.
 
 The declared schema comes from a schema sheet: rows of ``(name, type,
-mode)`` with a header row.  It is stored beside the data in ``_schema`` (a
-hidden folder that Parquet scans skip) and checked before every write.
+mode)`` with a header row.  It is stored beside the data in
+``_schema.json`` (hidden from Parquet scans by its leading underscore) and
+checked before every write.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ import json
 import re
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
 
+from windowpane.sources import storage
+
 LOAD_COLUMN = "load_id"
 
 # Declared types of a schema sheet and the Spark types that hold them.
@@ -147,21 +149,21 @@ def conform(rows: DataFrame, fields: list[Field]) -> DataFrame:
 
 
 def _marker(location: str) -> str:
-    return f"{location.rstrip('/')}/_schema"
+    return f"{location.rstrip('/')}/_schema.json"
 
 
 def existing_schema(spark: SparkSession, location: str) -> StructType | None:
-    """The declared schema stored with a table, or None if there is no table."""
-    try:
-        text = spark.read.text(_marker(location)).first()
-    except AnalysisException:
-        text = None
+    """The declared schema stored with a table, or None if there is no table.
+
+    A folder of Parquet data without a stored schema (written by another
+    tool) is described by its files' schema.
+    """
+    text = storage.read_text(spark, _marker(location))
     if text is not None:
-        return StructType.fromJson(json.loads(text.value))
-    try:
-        found = spark.read.parquet(location).schema
-    except AnalysisException:
+        return StructType.fromJson(json.loads(text))
+    if not storage.has_data_files(spark, location):
         return None
+    found = spark.read.parquet(location).schema
     return StructType([f for f in found.fields if f.name != LOAD_COLUMN])
 
 
@@ -184,8 +186,7 @@ def create_table(spark: SparkSession, location: str, fields: list[Field]) -> Str
                 f"table at {location} has columns {found.simpleString()}, "
                 f"declared {declared.simpleString()}")
         return found
-    (spark.createDataFrame([(declared.json(),)], StructType([StructField("value", StringType())]))
-     .coalesce(1).write.mode("overwrite").text(_marker(location)))
+    storage.write_text(spark, _marker(location), declared.json())
     return declared
 
 
