@@ -25,21 +25,20 @@ def _publish(spark, log, rows, start_id):
 
 
 def test_late_data_dropped_and_restart_never_repeats(spark, scratch):
-    log, table, ckpt = f"{scratch}/log", f"{scratch}/t", f"{scratch}/ckpt"
-    T.create_table(spark, table, T.STATS_FIELDS)
+    log, ckpt, parsed = f"{scratch}/log", f"{scratch}/ckpt", f"{scratch}/parsed"
+    table = f"{scratch}/t"
     windowed = [T.Field("window_start", "timestamp", True)] + T.STATS_FIELDS
+    T.create_table(spark, table, windowed)
 
     def step(rows, start_id):
         if rows:
             _publish(spark, log, rows, start_id)
-        RS.await_all(RS.start_review_stats(
-            M.read_message_stream(spark, log), table, ckpt, seconds=60,
-            watermark_delay_seconds=0, fields=windowed, keep_window=True))
+        RS.run_review_stats_available(M.read_message_stream(spark, log), table, ckpt, parsed,
+                                      seconds=60, watermark_delay_seconds=0, fields=windowed,
+                                      keep_window=True)
         got = T.read_table(spark, table, windowed).collect()
         return sorted((int((r.window_start - BASE).total_seconds()), r.url, r.num_reviews) for r in got)
 
-    T.create_table(spark, table + "w", windowed)
-    table = table + "w"
     assert step([("a", 1), ("a", 59), ("b", 30), ("a", 70)], 0) == [(0, "a", 2), (0, "b", 1)]
     # a@10 arrives after its window closed and is dropped; a@65 is kept.
     assert step([("a", 10), ("a", 65)], 10) == [(0, "a", 2), (0, "b", 1)]
@@ -60,28 +59,42 @@ class _StopAfter:
 
 
 def test_replayed_batch_replaces_its_own_rows(spark, scratch):
-    log, control, table, ckpt = (f"{scratch}/log", f"{scratch}/control", f"{scratch}/t",
-                                 f"{scratch}/ckpt")
+    log, control, table, ckpt, parsed = (f"{scratch}/log", f"{scratch}/control", f"{scratch}/t",
+                                         f"{scratch}/ckpt", f"{scratch}/parsed")
     T.create_table(spark, table, T.STATS_FIELDS)
     RS.create_control_log(spark, control)
     for k in range(4):
         _publish(spark, log, [(f"u{k % 2}", 3600 * k + j) for j in range(5)], 100 * k)
 
-    def start(wrapper=None):
+    def process(wrapper=None):
         stream = (M.read_message_stream(spark, log, max_files_per_trigger=1)
                   .unionByName(M.read_message_stream(spark, control)))
-        return RS.start_review_stats(stream, table, ckpt, watermark_delay_seconds=10 ** 6,
-                                     sink_wrapper=wrapper)
+        RS.run_review_stats_available(stream, table, ckpt, parsed,
+                                      watermark_delay_seconds=10 ** 6, sink_wrapper=wrapper,
+                                      stats_files_per_trigger=1)
 
     with pytest.raises(StreamingQueryException):
-        RS.await_all(start(lambda s: _StopAfter(s, 1)))
-    RS.replay_to_end(start, lambda: M.publish_sentinel(spark, control, "control"))
+        process(lambda s: _StopAfter(s, 1))
+    RS.replay_to_end(process, lambda: M.publish_sentinel(spark, control, "control"))
     got = normal_rows(T.read_table(spark, table, T.STATS_FIELDS).collect())
     batch = S.window_stats(R.prepare_reviews(M.read_message_log(spark, log)), 60)
     assert got == normal_rows(batch.collect())
     assert len(got) == 4
 
 
+def test_rejected_messages_stay_in_the_parsed_log(spark, scratch):
+    log, table, ckpt, parsed = f"{scratch}/log", f"{scratch}/t", f"{scratch}/ckpt", f"{scratch}/parsed"
+    T.create_table(spark, table, T.STATS_FIELDS)
+    # Payloads made up for the test, one of them damaged.
+    rows = [("m1", "t", BASE, BASE, None, bytearray(b'{"url":"a","review":"positive"}')),
+            ("m2", "t", BASE, BASE, None, bytearray(b'{"url":"a","review":"positive"'))]
+    spark.createDataFrame(rows, M.ENVELOPE).write.parquet(log)
+    RS.run_review_stats_available(M.read_message_stream(spark, log), table, ckpt, parsed)
+    quarantined = RS.read_quarantine(spark, parsed).collect()
+    assert [(r.message_id, r.reason, bytes(r.value)) for r in quarantined] == \
+        [("m2", "bad_json", b'{"url":"a","review":"positive"')]
+
+
 def test_stream_equals_batch_over_delivery_log(spark, sf001):
     streamed = stream_runs.review_stats_stream(spark, sf001)
     batch = runs.group_by_window_url(spark, sf001).drop("window_start", "window_end")

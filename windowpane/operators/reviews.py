@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (BinaryType, DoubleType, StringType, StructField, StructType,
+                               TimestampType)
 
 from windowpane.functions import payload as P
 from windowpane.functions.windows import whole_seconds
@@ -140,3 +142,50 @@ def prepare_reviews(messages: DataFrame, clock: str | None = "pull_time",
     parsed = parse_reviews(messages)
     scored = strict_scores(parsed) if strict else score_reviews(accepted_reviews(parsed))
     return stamp_processing_time(scored, clock)
+
+
+# One parsed message: accepted ones as a narrow projection for the
+# statistics, rejected ones with their envelope and reason.  ``outcome`` is
+# ``accepted`` or ``rejected``.
+OUTCOME_SCHEMA = StructType([
+    StructField("message_id", StringType()),
+    StructField("topic", StringType()),
+    StructField("publish_time", TimestampType()),
+    StructField("pull_time", TimestampType()),
+    StructField("value", BinaryType()),
+    StructField("url", StringType()),
+    StructField("review", StringType()),
+    StructField("score", DoubleType()),
+    StructField("processing_time", TimestampType()),
+    StructField("reason", StringType()),
+    StructField("outcome", StringType()),
+])
+
+
+def parse_outcomes(messages: DataFrame, clock: str | None = "pull_time") -> DataFrame:
+    """Parse, score and stamp every message, keeping rejected ones whole.
+
+    The result has ``OUTCOME_SCHEMA``; written once, it feeds both the
+    window statistics (accepted rows) and the quarantine (rejected rows),
+    so payloads are parsed a single time.  Payload bytes are kept only for
+    rejected messages.
+    """
+    parsed = parse_reviews(messages)
+    rejected = F.col("error").isNotNull()
+    present = set(messages.columns)
+    stamped = stamp_processing_time(
+        parsed.withColumn("score", P.review_score(F.col("review"))), clock)
+    cols = []
+    for field in OUTCOME_SCHEMA.fields:
+        name = field.name
+        if name == "value":
+            cols.append(F.when(rejected, F.col("value")).alias(name))
+        elif name == "reason":
+            cols.append(F.col("error").alias(name))
+        elif name == "outcome":
+            cols.append(F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias(name))
+        elif name in present or name in ("url", "review", "score", "processing_time"):
+            cols.append(F.col(name).cast(field.dataType).alias(name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(name))
+    return stamped.select(*cols)

@@ -18,7 +18,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windowpane.functions.payload import review_score
 from windowpane.functions.windows import window_start
 from windowpane.operators import reviews as R
 from windowpane.operators.stats import window_stats
@@ -45,31 +44,12 @@ def new_load_id(prefix: str = "batch") -> str:
 
 
 def stage_parsed(messages: DataFrame, staging: str, clock: str | None = "pull_time") -> DataFrame:
-    """Parse once and write accepted and rejected rows to ``staging``.
+    """Parse once and write the outcome of every message to ``staging``.
 
-    Returns the staged table.  Accepted rows keep ``url``, ``review``,
-    ``score``, the event time and the processing time; rejected rows keep
-    their envelope and ``reason``.
+    Returns the staged table (``OUTCOME_SCHEMA``, partitioned by outcome).
     """
-    parsed = R.parse_reviews(messages)
-    outcome = F.when(F.col("error").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    rejected = F.col("error").isNotNull()
-    present = set(messages.columns)
-
-    def envelope(name: str, when_rejected_only: bool = False):
-        c = F.col(name) if name in present else F.lit(None).cast(
-            "binary" if name == "value" else "timestamp" if name.endswith("_time") else "string")
-        return (F.when(rejected, c) if when_rejected_only else c).alias(name)
-
-    stamped = R.stamp_processing_time(
-        parsed.withColumn("score", review_score(F.col("review"))), clock)
-    staged = stamped.select(
-        envelope("message_id"), envelope("topic"), envelope("publish_time"),
-        envelope("pull_time"), envelope("value", when_rejected_only=True),
-        "url", "review", "score", "processing_time",
-        F.col("error").alias("reason"), outcome.alias("outcome"))
-    staged.write.mode("overwrite").partitionBy("outcome").parquet(staging)
-    return messages.sparkSession.read.parquet(staging)
+    R.parse_outcomes(messages, clock).write.mode("overwrite").partitionBy("outcome").parquet(staging)
+    return messages.sparkSession.read.schema(R.OUTCOME_SCHEMA).parquet(staging)
 
 
 def write_quarantine(staged: DataFrame, location: str, load_id: str) -> None:

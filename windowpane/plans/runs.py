@@ -53,13 +53,15 @@ def stats_table_fields(spark: SparkSession, tables_dir: str, sheet: str = OUTPUT
 
 
 class RunSpace:
-    """Folders of one job run: warehouse tables, quarantine, staging, logs, checkpoints."""
+    """Folders of one job run: warehouse tables, quarantine, staging, parsed
+    log, message logs and checkpoints."""
 
     def __init__(self, spark: SparkSession, job: str):
         self.root = new_run_folder(spark, job)
         self.warehouse = f"{self.root}/warehouse"
         self.quarantine = f"{self.root}/quarantine"
         self.staging = f"{self.root}/staging"
+        self.parsed = f"{self.root}/parsed"
         self.logs = f"{self.root}/logs"
         self.checkpoints = f"{self.root}/checkpoints"
 

@@ -1,17 +1,23 @@
 """Streaming review statistics.
 
-The stream applies the batch transforms (parse, score, stamp) to a message
-stream, sets a publish-time watermark, and aggregates per tumbling window
-and URL in append mode: a window's rows are emitted once, when the
-watermark passes its end, and never updated.  Messages whose window has
-already closed when they arrive are dropped.
-
-Each micro-batch is written with ``foreachBatch`` as one load of the output
-table, named after the checkpoint and the batch id.  A batch that was
-written but not yet recorded as done when the query stopped is replayed on
-restart and replaces its own load, so nothing is lost or repeated.
-Rejected messages go to the quarantine table through a second query with
-its own checkpoint; they never stop the statistics.
+The job is two chained queries, so that every payload is parsed once:
+
+1. **Parse.**  Messages are decoded, parsed, scored and stamped with their
+   processing time, and appended to a *parsed log* through Spark's
+   exactly-once file sink, partitioned by outcome.  Accepted reviews are a
+   narrow projection; rejected messages keep their bytes and reason, so the
+   rejected partition is the quarantine.  They never stop the statistics.
+2. **Statistics.**  The accepted partition is read back as a stream (the
+   file sink's log guarantees each committed file is read once), a
+   publish-time watermark is set, and reviews are aggregated per tumbling
+   window and URL in append mode: a window's rows are emitted once, when
+   the watermark passes its end, and never updated.  Messages whose window
+   has already closed when they arrive are dropped.
+
+Each statistics micro-batch is written with ``foreachBatch`` as one load of
+the output table, named after the checkpoint and the batch id.  A batch that
+was written but not yet recorded as done when the query stopped is replayed
+on restart and replaces its own load, so nothing is lost or repeated.
 """
 
 from __future__ import annotations
@@ -33,6 +39,7 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 _STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 DAY_SECONDS = 86_400
+AVAILABLE_NOW = {"availableNow": True}
 
 
 def writer_id(checkpoint: str) -> str:
@@ -70,75 +77,127 @@ def use_state_store(spark: SparkSession, provider: str | None = ROCKSDB_STATE_ST
         spark.conf.set(_STATE_STORE_KEY, provider)
 
 
-def review_stats_stream(messages: DataFrame, seconds: int = 60,
+# -- the parse query ---------------------------------------------------------
+
+def start_parse(messages: DataFrame, parsed_log: str, checkpoint: str,
+                clock: str | None = "pull_time", trigger: dict | None = None) -> StreamingQuery:
+    """Append the parse outcome of every message to the parsed log."""
+    return (R.parse_outcomes(messages, clock).writeStream
+            .format("parquet").partitionBy("outcome")
+            .option("path", parsed_log)
+            .option("checkpointLocation", f"{checkpoint.rstrip('/')}/parse")
+            .trigger(**(trigger or AVAILABLE_NOW))
+            .start())
+
+
+def read_parsed_log(spark: SparkSession, parsed_log: str) -> DataFrame:
+    """The committed rows of a parsed log, in batch."""
+    return spark.read.schema(R.OUTCOME_SCHEMA).parquet(parsed_log)
+
+
+def read_quarantine(spark: SparkSession, parsed_log: str) -> DataFrame:
+    """Rejected messages of a parsed log, with their reason."""
+    rejected = read_parsed_log(spark, parsed_log).where(F.col("outcome") == "rejected")
+    return rejected.select(*[f.name for f in QUARANTINE_FIELDS])
+
+
+def accepted_stream(spark: SparkSession, parsed_log: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Accepted reviews of a parsed log, as a stream of committed files.
+
+    Files are read in the order they were committed; a file limit per
+    micro-batch makes the statistics batches follow the parse batches.
+    """
+    reader = spark.readStream.schema(R.OUTCOME_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(parsed_log).where(F.col("outcome") == "accepted")
+
+
+# -- the statistics query ----------------------------------------------------
+
+def window_stats_stream(reviews: DataFrame, seconds: int = 60,
                         watermark_delay_seconds: int | None = None,
-                        clock: str | None = "pull_time",
                         keep_window: bool = False) -> DataFrame:
-    """The streaming statistics DataFrame (append mode) over a message stream.
+    """Append-mode window statistics of a stream of scored, stamped reviews.
 
     The watermark delay defaults to one window length.
     """
     delay = seconds if watermark_delay_seconds is None else watermark_delay_seconds
-    reviews = R.prepare_reviews(messages, clock=clock)
     watermarked = reviews.withWatermark("publish_time", f"{int(delay)} seconds")
     return S.window_stats(watermarked, seconds=seconds, keep_window=keep_window)
 
 
-def rejected_stream(messages: DataFrame) -> DataFrame:
-    """Rejected messages of a stream, in the quarantine table's columns."""
-    rejected = R.rejected_messages(R.parse_reviews(messages))
-    cols = []
-    for f in QUARANTINE_FIELDS:
-        if f.name in rejected.columns:
-            cols.append(F.col(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.data_type).alias(f.name))
-    return rejected.select(*cols)
-
-
-def _start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-           trigger: dict, name: str | None, output_mode: str) -> StreamingQuery:
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
-              .option("checkpointLocation", checkpoint).trigger(**trigger))
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
-
-
-def start_review_stats(messages: DataFrame, table: str, checkpoint: str,
+def start_window_stats(spark: SparkSession, parsed_log: str, table: str, checkpoint: str,
                        seconds: int = 60, watermark_delay_seconds: int | None = None,
-                       clock: str | None = "pull_time",
-                       fields: list[T.Field] = T.STATS_FIELDS,
-                       quarantine: str | None = None,
+                       fields: list[T.Field] = T.STATS_FIELDS, keep_window: bool = False,
                        trigger: dict | None = None,
                        state_store: str | None = ROCKSDB_STATE_STORE,
-                       keep_window: bool = False,
-                       sink_wrapper: Callable | None = None) -> list[StreamingQuery]:
-    """Start the statistics query (and the quarantine query) on a message stream.
+                       sink_wrapper: Callable | None = None,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Aggregate the accepted reviews of a parsed log into ``table``.
 
     ``table`` must exist with the declared ``fields``; it is checked before
-    the start.  ``checkpoint`` holds the read position and the open window
-    state; restarting on it resumes where the last run stopped.  ``trigger``
-    is passed to ``DataStreamWriter.trigger`` (default: process what is
-    available, then stop).  Returns the started queries.
+    the start.
     """
-    spark = messages.sparkSession
     T.check_table(spark, table, fields)
     use_state_store(spark, state_store)
-    trigger = trigger or {"availableNow": True}
     stats_ckpt = f"{checkpoint.rstrip('/')}/stats"
-    stats = review_stats_stream(messages, seconds, watermark_delay_seconds, clock, keep_window)
+    stats = window_stats_stream(accepted_stream(spark, parsed_log, max_files_per_trigger),
+                                seconds, watermark_delay_seconds, keep_window)
     sink = LoadWriter(table, fields, writer_id(stats_ckpt))
     if sink_wrapper is not None:
         sink = sink_wrapper(sink)
-    queries = [_start(stats, sink, stats_ckpt, trigger, None, "append")]
-    if quarantine:
-        T.create_table(spark, quarantine, QUARANTINE_FIELDS)
-        q_ckpt = f"{checkpoint.rstrip('/')}/quarantine"
-        queries.append(_start(rejected_stream(messages),
-                              LoadWriter(quarantine, QUARANTINE_FIELDS, writer_id(q_ckpt)),
-                              q_ckpt, trigger, None, "append"))
-    return queries
+    return (stats.writeStream.outputMode("append").foreachBatch(sink)
+            .option("checkpointLocation", stats_ckpt)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+# -- both together -----------------------------------------------------------
+
+def start_review_stats(messages: DataFrame, table: str, checkpoint: str, parsed_log: str,
+                       seconds: int = 60, watermark_delay_seconds: int | None = None,
+                       clock: str | None = "pull_time",
+                       fields: list[T.Field] = T.STATS_FIELDS,
+                       trigger: dict | None = None, keep_window: bool = False,
+                       state_store: str | None = ROCKSDB_STATE_STORE) -> list[StreamingQuery]:
+    """Start the parse and statistics queries side by side, for a live stream.
+
+    ``checkpoint`` holds both queries' read positions and the open window
+    state; restarting on it resumes where the last run stopped.  Returns
+    the started queries.
+    """
+    parse = start_parse(messages, parsed_log, checkpoint, clock, trigger)
+    stats = start_window_stats(messages.sparkSession, parsed_log, table, checkpoint, seconds,
+                               watermark_delay_seconds, fields, keep_window, trigger,
+                               state_store)
+    return [parse, stats]
+
+
+def run_review_stats_available(messages: DataFrame, table: str, checkpoint: str,
+                               parsed_log: str, seconds: int = 60,
+                               watermark_delay_seconds: int | None = None,
+                               clock: str | None = "pull_time",
+                               fields: list[T.Field] = T.STATS_FIELDS,
+                               keep_window: bool = False,
+                               state_store: str | None = ROCKSDB_STATE_STORE,
+                               sink_wrapper: Callable | None = None,
+                               stats_files_per_trigger: int | None = None) -> None:
+    """Process everything available now: first the parse, then the statistics.
+
+    By default the statistics read all newly parsed reviews in one
+    micro-batch.  When a replay must keep arrival order (late messages
+    dropped as they would be live), ``stats_files_per_trigger`` limits each
+    statistics batch to the files of about one parse batch: a parse batch
+    writes at most one file per outcome and parse task.
+    """
+    spark = messages.sparkSession
+    T.check_table(spark, table, fields)
+    await_all([start_parse(messages, parsed_log, checkpoint, clock)])
+    await_all([start_window_stats(spark, parsed_log, table, checkpoint, seconds,
+                                  watermark_delay_seconds, fields, keep_window,
+                                  state_store=state_store, sink_wrapper=sink_wrapper,
+                                  max_files_per_trigger=stats_files_per_trigger)])
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
@@ -157,17 +216,17 @@ def create_control_log(spark: SparkSession, folder: str) -> None:
     spark.createDataFrame([], M.ENVELOPE).write.mode("append").parquet(folder)
 
 
-def replay_to_end(start: Callable[[], list[StreamingQuery]], close: Callable[[], None]) -> None:
+def replay_to_end(run: Callable[[], None], close: Callable[[], None]) -> None:
     """Run a finite replay to its end and emit every real window.
 
-    ``start`` starts the queries (with an ``availableNow`` trigger) on their
-    checkpoints; ``close`` publishes the far-future sentinel message to a
-    log the stream reads.  The sentinel comes only after everything else
-    was read, so no real message is late because of it.
+    ``run`` processes what is available on the job's checkpoints; ``close``
+    publishes the far-future sentinel message to a log the stream reads.
+    The sentinel comes only after everything else was read, so no real
+    message is late because of it.
     """
-    await_all(start())
+    run()
     close()
-    await_all(start())
+    run()
 
 
 def mirror_stream(messages: DataFrame, location: str, checkpoint: str,
@@ -176,5 +235,6 @@ def mirror_stream(messages: DataFrame, location: str, checkpoint: str,
     fields = [T.Field(f.name, f.dataType.simpleString(), True) for f in M.ENVELOPE.fields]
     T.create_table(messages.sparkSession, location, fields)
     sink = LoadWriter(location, fields, writer_id(checkpoint))
-    return _start(messages.select(*[f.name for f in fields]), sink, checkpoint,
-                  trigger or {"availableNow": True}, None, "append")
+    return (messages.select(*[f.name for f in fields]).writeStream.outputMode("append")
+            .foreachBatch(sink).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
