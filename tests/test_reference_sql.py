@@ -28,6 +28,8 @@ JOBS = [
     (runs.message_file_scan, SQL.MESSAGE_FILES_AS_MESSAGES_SQL),
     (stream_runs.message_stream_scan, SQL.DELIVERED_MESSAGES_SQL),
     (stream_runs.review_stats_stream, SQL.REVIEW_STATS_SQL),
+    (runs.redelivery_summary, SQL.REDELIVERY_SUMMARY_SQL),
+    (runs.delivery_lag_profile, SQL.DELIVERY_LAG_PROFILE_SQL),
 ]
 
 

@@ -46,9 +46,11 @@ def new_load_id(prefix: str = "batch") -> str:
 def stage_parsed(messages: DataFrame, staging: str, clock: str | None = "pull_time") -> DataFrame:
     """Parse once and write the outcome of every message to ``staging``.
 
-    Returns the staged table (``OUTCOME_SCHEMA``, partitioned by outcome).
+    Returns the staged table (``OUTCOME_SCHEMA``).  It is not partitioned
+    by outcome, which would make every task sort its rows, payloads
+    included; readers take their few columns and filter on ``outcome``.
     """
-    R.parse_outcomes(messages, clock).write.mode("overwrite").partitionBy("outcome").parquet(staging)
+    R.parse_outcomes(messages, clock).write.mode("overwrite").parquet(staging)
     return messages.sparkSession.read.schema(R.OUTCOME_SCHEMA).parquet(staging)
 
 

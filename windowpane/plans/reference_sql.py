@@ -206,3 +206,34 @@ SELECT message_id, topic, publish_time AT TIME ZONE 'UTC' AS publish_time,
        pull_time AT TIME ZONE 'UTC' AS pull_time, ordering_key, value
 FROM review_log
 """
+
+REDELIVERY_SUMMARY_SQL = """
+WITH per_delivery AS (
+  SELECT topic, message_id, pull_time, count(*) AS copies
+  FROM review_log GROUP BY topic, message_id, pull_time
+),
+per_message AS (
+  SELECT topic, message_id, sum(copies) AS rows, count(*) AS deliveries,
+         sum(copies - 1) AS repeated_rows
+  FROM per_delivery GROUP BY topic, message_id
+)
+SELECT topic, sum(rows)::BIGINT AS num_rows, count(*) AS num_messages,
+       count(*) FILTER (WHERE deliveries > 1) AS redelivered_messages,
+       sum(repeated_rows)::BIGINT AS repeated_rows
+FROM per_message GROUP BY topic
+"""
+
+DELIVERY_LAG_PROFILE_SQL = """
+WITH lags AS (
+  SELECT topic, date_trunc('hour', publish_time AT TIME ZONE 'UTC') AS publish_hour,
+         epoch_us(pull_time) - epoch_us(publish_time) AS lag_us
+  FROM review_log
+)
+SELECT topic, publish_hour, count(*) AS num_rows,
+       count(*) FILTER (WHERE lag_us > 60000000) AS lag_over_1m,
+       count(*) FILTER (WHERE lag_us > 600000000) AS lag_over_10m,
+       count(*) FILTER (WHERE lag_us > 3600000000) AS lag_over_1h,
+       count(*) FILTER (WHERE lag_us < 0) AS pulled_before_publish,
+       max(lag_us) / 1000000.0 AS max_lag_seconds
+FROM lags GROUP BY topic, publish_hour
+"""

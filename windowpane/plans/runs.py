@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windowpane.functions.windows import window_seconds
+from windowpane.operators import delivery as D
 from windowpane.operators import reviews as R
 from windowpane.operators import stats as S
 from windowpane.plans import batch as B
@@ -146,6 +147,16 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.reject_reason_counts(R.rejected_messages(parsed))
 
 
+def redelivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries, messages, redelivered messages and repeated rows per topic."""
+    return D.redelivery_summary(review_log(spark, tables_dir))
+
+
+def delivery_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery lag per topic and publish hour, for sizing the watermark delay."""
+    return D.delivery_lag_profile(review_log(spark, tables_dir))
+
+
 def declared_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every schema sheet read into typed field rows, with problems flagged."""
     return T.declared_fields(spark.read.parquet(table_path(tables_dir, "table_fields")))

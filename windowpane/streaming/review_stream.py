@@ -4,10 +4,10 @@ The job is two chained queries, so that every payload is parsed once:
 
 1. **Parse.**  Messages are decoded, parsed, scored and stamped with their
    processing time, and appended to a *parsed log* through Spark's
-   exactly-once file sink, partitioned by outcome.  Accepted reviews are a
-   narrow projection; rejected messages keep their bytes and reason, so the
-   rejected partition is the quarantine.  They never stop the statistics.
-2. **Statistics.**  The accepted partition is read back as a stream (the
+   exactly-once file sink.  Accepted reviews are a narrow projection;
+   rejected messages keep their bytes and reason, so the rejected rows are
+   the quarantine.  They never stop the statistics.
+2. **Statistics.**  The accepted rows are read back as a stream (the
    file sink's log guarantees each committed file is read once), a
    publish-time watermark is set, and reviews are aggregated per tumbling
    window and URL in append mode: a window's rows are emitted once, when
@@ -83,7 +83,7 @@ def start_parse(messages: DataFrame, parsed_log: str, checkpoint: str,
                 clock: str | None = "pull_time", trigger: dict | None = None) -> StreamingQuery:
     """Append the parse outcome of every message to the parsed log."""
     return (R.parse_outcomes(messages, clock).writeStream
-            .format("parquet").partitionBy("outcome")
+            .format("parquet")
             .option("path", parsed_log)
             .option("checkpointLocation", f"{checkpoint.rstrip('/')}/parse")
             .trigger(**(trigger or AVAILABLE_NOW))
@@ -189,7 +189,7 @@ def run_review_stats_available(messages: DataFrame, table: str, checkpoint: str,
     micro-batch.  When a replay must keep arrival order (late messages
     dropped as they would be live), ``stats_files_per_trigger`` limits each
     statistics batch to the files of about one parse batch: a parse batch
-    writes at most one file per outcome and parse task.
+    writes one file per parse task.
     """
     spark = messages.sparkSession
     T.check_table(spark, table, fields)
