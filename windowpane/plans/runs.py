@@ -246,7 +246,7 @@ def republish_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     published = M.publish_messages(
         accepted, run.topic(CLEAN_TOPIC), CLEAN_TOPIC,
         value=F.encode(clean, "UTF-8"),
-        extra={"source_message_id": F.col("message_id")})
+        attributes={"source_message_id": F.col("message_id")})
     return published.select("message_id", "source_message_id", "topic", "value")
 
 

@@ -2,8 +2,10 @@
 
 A *message log* is an append-only folder of Parquet files in the message
 envelope: one row per delivered or published message.  It plays the part of
-a bus topic: publishers append files, batch jobs scan it, and streaming jobs
-read it incrementally, remembering their position in a checkpoint.
+a bus topic: each publish adds a subfolder of new files, batch jobs scan
+it, and streaming jobs read it incrementally, remembering in a checkpoint
+which files they have read.  Logs are read recursively, so a log may be a
+single file, a flat folder or a folder of publishes.
 
 A *landing folder* holds message files, each file one whole message even if
 it spans many lines.  Its listing has the columns of Spark's ``binaryFile``
@@ -64,7 +66,7 @@ def read_message_log(spark: SparkSession, path: str,
     ``path`` is the log folder; ``file_filter`` is a glob on file names for a
     log kept next to other tables (for instance ``review_log.parquet``).
     """
-    reader = spark.read.schema(ENVELOPE)
+    reader = spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true")
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     return reader.parquet(path)
@@ -79,7 +81,7 @@ def read_message_stream(spark: SparkSession, path: str,
     records which files were read, so a restarted query resumes without
     repeats or gaps.
     """
-    reader = spark.readStream.schema(ENVELOPE)
+    reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true")
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
@@ -134,14 +136,16 @@ def _publish_id() -> str:
 def publish_messages(messages: DataFrame, log_path: str, topic: str,
                      value: str | Column = "value",
                      ordering_key: str | Column | None = None,
-                     extra: dict[str, Column] | None = None) -> DataFrame:
+                     attributes: dict[str, Column] | None = None) -> DataFrame:
     """Append messages to the log of ``topic`` and return the appended rows.
 
     Payloads are published as they are, unvalidated.  Each message gets a
-    new unique id and the publish time of this write (millisecond precision,
-    like a bus).  The log is created if absent; earlier rows stay readable
-    because every publish is a plain batch append of new files.  Columns in
-    ``extra`` are kept next to the envelope in the returned rows only.
+    new unique id and the publish time of this write (whole seconds).  The
+    publish is one new subfolder of the log, written all or nothing, so the
+    log is created if absent and earlier rows stay readable.  Columns in
+    ``attributes`` are stored with the messages, like bus attributes; log
+    readers, which use the envelope schema, do not see them.  The returned
+    rows are read back from this publish's subfolder only.
     """
     spark = messages.sparkSession
     publish_id = _publish_id()
@@ -151,7 +155,7 @@ def publish_messages(messages: DataFrame, log_path: str, topic: str,
         key_col = F.lit(None).cast("string")
     else:
         key_col = F.col(ordering_key) if isinstance(ordering_key, str) else ordering_key
-    extra = extra or {}
+    attributes = attributes or {}
     rows = messages.select(
         F.concat(F.lit(publish_id + "-"), F.expr("uuid()")).alias("message_id"),
         F.lit(topic).alias("topic"),
@@ -159,18 +163,10 @@ def publish_messages(messages: DataFrame, log_path: str, topic: str,
         F.lit(None).cast("timestamp").alias("pull_time"),
         key_col.alias("ordering_key"),
         value_col.cast("binary").alias("value"),
-        *[c.alias(n) for n, c in extra.items()])
-    if extra:
-        # Keep the extra columns beside the log in a table of this publish,
-        # and read the ids back from it, so both stay the same rows.
-        side = f"{log_path}/_publishes/{publish_id}"
-        rows.write.mode("error").parquet(side)
-        written = spark.read.parquet(side)
-        written.select(*[f.name for f in ENVELOPE.fields]).write.mode("append").parquet(log_path)
-        return written
-    rows.write.mode("append").parquet(log_path)
-    return (read_message_log(spark, log_path)
-            .where(F.col("message_id").startswith(publish_id + "-")))
+        *[c.alias(n) for n, c in attributes.items()])
+    folder = f"{log_path.rstrip('/')}/publish-{publish_id}"
+    rows.write.mode("error").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def publish_sentinel(spark: SparkSession, log_path: str, topic: str,
@@ -182,9 +178,11 @@ def publish_sentinel(spark: SparkSession, log_path: str, topic: str,
     real windows are closed and emitted, while the sentinel's own window
     stays open and never reaches the output.
     """
-    row = [(f"sentinel-{_publish_id()}", topic, publish_time, publish_time, None,
+    publish_id = _publish_id()
+    row = [(f"sentinel-{publish_id}", topic, publish_time, publish_time, None,
             bytearray(SENTINEL_PAYLOAD))]
-    spark.createDataFrame(row, ENVELOPE).coalesce(1).write.mode("append").parquet(log_path)
+    (spark.createDataFrame(row, ENVELOPE).coalesce(1).write.mode("error")
+     .parquet(f"{log_path.rstrip('/')}/publish-{publish_id}"))
 
 
 def publish_sentinel_file(spark: SparkSession, folder: str,

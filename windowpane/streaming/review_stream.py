@@ -80,8 +80,16 @@ def use_state_store(spark: SparkSession, provider: str | None = ROCKSDB_STATE_ST
 # -- the parse query ---------------------------------------------------------
 
 def start_parse(messages: DataFrame, parsed_log: str, checkpoint: str,
-                clock: str | None = "pull_time", trigger: dict | None = None) -> StreamingQuery:
-    """Append the parse outcome of every message to the parsed log."""
+                clock: str | None = "pull_time", trigger: dict | None = None,
+                parse_partitions: int | None = None) -> StreamingQuery:
+    """Append the parse outcome of every message to the parsed log.
+
+    A micro-batch is parsed by as many tasks as its files give; for a log
+    of few large files, ``parse_partitions`` spreads each batch over that
+    many tasks first (a round-robin shuffle of the payloads).
+    """
+    if parse_partitions:
+        messages = messages.repartition(int(parse_partitions))
     return (R.parse_outcomes(messages, clock).writeStream
             .format("parquet")
             .option("path", parsed_log)
@@ -182,7 +190,8 @@ def run_review_stats_available(messages: DataFrame, table: str, checkpoint: str,
                                keep_window: bool = False,
                                state_store: str | None = ROCKSDB_STATE_STORE,
                                sink_wrapper: Callable | None = None,
-                               stats_files_per_trigger: int | None = None) -> None:
+                               stats_files_per_trigger: int | None = None,
+                               parse_partitions: int | None = None) -> None:
     """Process everything available now: first the parse, then the statistics.
 
     By default the statistics read all newly parsed reviews in one
@@ -193,7 +202,8 @@ def run_review_stats_available(messages: DataFrame, table: str, checkpoint: str,
     """
     spark = messages.sparkSession
     T.check_table(spark, table, fields)
-    await_all([start_parse(messages, parsed_log, checkpoint, clock)])
+    await_all([start_parse(messages, parsed_log, checkpoint, clock,
+                           parse_partitions=parse_partitions)])
     await_all([start_window_stats(spark, parsed_log, table, checkpoint, seconds,
                                   watermark_delay_seconds, fields, keep_window,
                                   state_store=state_store, sink_wrapper=sink_wrapper,
