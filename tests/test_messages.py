@@ -71,3 +71,23 @@ def test_sentinel_is_a_valid_message(spark, scratch):
 def test_writer_id_is_stable_per_checkpoint():
     assert RS.writer_id("/a/b/") == RS.writer_id("/a/b")
     assert RS.writer_id("/a/b") != RS.writer_id("/a/c")
+
+
+def test_kafka_records_map_to_the_envelope(spark):
+    import datetime as dt
+    # Records made up for the test, in the Kafka source's schema.
+    t = dt.datetime(2026, 3, 2, 12, 0, 0)
+    records = spark.createDataFrame(
+        [(bytearray(b"https://x/item/1"), bytearray(b'{"url":"u","review":"positive"}'),
+          "reviews-main", 3, 41, t, 0),
+         (bytearray(b"\xff"), bytearray(b"{}"), "reviews-main", 3, 42, t, 0),
+         (None, bytearray(b"{}"), "reviews-mobile", 0, 7, t, 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, "
+        "timestamp timestamp, timestampType int")
+    rows = M.kafka_to_envelope(records).collect()
+    assert [f.name for f in M.ENVELOPE.fields] == list(rows[0].asDict())
+    assert [r.message_id for r in rows] == ["reviews-main/3/41", "reviews-main/3/42",
+                                            "reviews-mobile/0/7"]
+    assert [r.ordering_key for r in rows] == ["https://x/item/1", None, None]
+    assert rows[0].publish_time == t and rows[0].pull_time is None
+    assert R.parse_reviews(M.kafka_to_envelope(records)).first().url == "u"

@@ -50,7 +50,7 @@ def stage_parsed(messages: DataFrame, staging: str, clock: str | None = "pull_ti
     by outcome, which would make every task sort its rows, payloads
     included; readers take their few columns and filter on ``outcome``.
     """
-    R.parse_outcomes(messages, clock).write.mode("overwrite").parquet(staging)
+    R.parse_outcomes(messages, clock).write.mode("error").parquet(staging)
     return messages.sparkSession.read.schema(R.OUTCOME_SCHEMA).parquet(staging)
 
 
@@ -187,7 +187,7 @@ def configured_jobs_run(messages: DataFrame, settings: DataFrame, table_for,
         log.warning("job %s not run: %s", bad.job_id, bad.problem)
     topics = sorted({j.topic for j in jobs})
     reviews = R.prepare_reviews(messages.where(F.col("topic").isin(topics)), clock=clock)
-    configured_stats(reviews, jobs).write.mode("overwrite").parquet(staging)
+    configured_stats(reviews, jobs).write.mode("error").parquet(staging)
     staged = spark.read.parquet(staging)
 
     def append_job(j) -> None:

@@ -195,3 +195,40 @@ def publish_sentinel_file(spark: SparkSession, folder: str,
     row = [(f"sentinel/{_publish_id()}.json", modification_time,
             len(SENTINEL_PAYLOAD), bytearray(SENTINEL_PAYLOAD))]
     spark.createDataFrame(row, FILE_LISTING).coalesce(1).write.mode("append").parquet(folder)
+
+
+def kafka_to_envelope(records: DataFrame) -> DataFrame:
+    """Kafka records (as Spark's Kafka source gives them) in the message envelope.
+
+    The message id is ``topic/partition/offset``, unique per record; the
+    record timestamp is the publish time; the key, when it is UTF-8, is the
+    ordering key.  A redelivered record keeps its id, so redeliveries can be
+    recognised.  There is no delivery clock, so ``pull_time`` is null and
+    jobs stamp processing time with the worker's clock.
+    """
+    key_text = F.col("key").cast("string")
+    return records.select(
+        F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"),
+                    F.col("offset").cast("string")).alias("message_id"),
+        F.col("topic"),
+        F.col("timestamp").alias("publish_time"),
+        F.lit(None).cast("timestamp").alias("pull_time"),
+        F.when(F.call_function("is_valid_utf8", key_text), key_text).alias("ordering_key"),
+        F.col("value"))
+
+
+def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
+                      starting_offsets: str = "earliest",
+                      options: dict[str, str] | None = None) -> DataFrame:
+    """Subscribe to Kafka topics as a message stream in the envelope.
+
+    Needs Spark's Kafka connector on the classpath.  Offsets are kept in the
+    query's checkpoint, so a restarted query resumes where it stopped.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topics)
+              .option("startingOffsets", starting_offsets))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return kafka_to_envelope(reader.load())
