@@ -112,3 +112,16 @@ def test_live_clock_counts_match_and_dates_are_whole_seconds(spark, sf001):
 def test_message_stream_scan_resumes_without_repeats(spark, sf001):
     got = stream_runs.message_stream_scan(spark, sf001)
     assert normal_rows(got.collect()) == normal_rows(runs.review_log(spark, sf001).collect())
+
+
+def test_state_partitions_fixed_per_query_and_session_restored(spark, scratch):
+    log, table, ckpt, parsed = f"{scratch}/log", f"{scratch}/t", f"{scratch}/ckpt", f"{scratch}/parsed"
+    T.create_table(spark, table, T.STATS_FIELDS)
+    _publish(spark, log, [("a", 1), ("b", 2)], 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    RS.await_all([RS.start_parse(M.read_message_stream(spark, log), parsed, ckpt)])
+    query = RS.start_window_stats(spark, parsed, table, ckpt, state_partitions=3)
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    progress = [p for p in query.recentProgress if p["stateOperators"]]
+    assert progress and progress[0]["stateOperators"][0]["numShufflePartitions"] == 3

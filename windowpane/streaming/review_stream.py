@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,26 @@ class LoadWriter:
         T.write_load(batch, self.location, self.fields, self.load_id(batch_id), check=False)
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int | None):
+    """Use ``partitions`` shuffle partitions for queries started inside the block.
+
+    A streaming query copies the session's settings when it starts, and a
+    stateful query keeps the partition count of its first start for the
+    life of its checkpoint; the session setting is restored afterwards.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def use_state_store(spark: SparkSession, provider: str | None = ROCKSDB_STATE_STORE) -> None:
     """Keep window state in RocksDB (spills to local disk, checkpointed).
 
@@ -142,11 +163,14 @@ def start_window_stats(spark: SparkSession, parsed_log: str, table: str, checkpo
                        trigger: dict | None = None,
                        state_store: str | None = ROCKSDB_STATE_STORE,
                        sink_wrapper: Callable | None = None,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Aggregate the accepted reviews of a parsed log into ``table``.
 
     ``table`` must exist with the declared ``fields``; it is checked before
-    the start.
+    the start.  ``state_partitions`` sets the number of window-state
+    partitions for a new checkpoint (default: the session's shuffle
+    partitions); a restarted query keeps the number it started with.
     """
     T.check_table(spark, table, fields)
     use_state_store(spark, state_store)
@@ -156,9 +180,11 @@ def start_window_stats(spark: SparkSession, parsed_log: str, table: str, checkpo
     sink = LoadWriter(table, fields, writer_id(stats_ckpt))
     if sink_wrapper is not None:
         sink = sink_wrapper(sink)
-    return (stats.writeStream.outputMode("append").foreachBatch(sink)
-            .option("checkpointLocation", stats_ckpt)
-            .trigger(**(trigger or AVAILABLE_NOW)).start())
+    writer = (stats.writeStream.outputMode("append").foreachBatch(sink)
+              .option("checkpointLocation", stats_ckpt)
+              .trigger(**(trigger or AVAILABLE_NOW)))
+    with shuffle_partitions(spark, state_partitions):
+        return writer.start()
 
 
 # -- both together -----------------------------------------------------------
@@ -168,7 +194,8 @@ def start_review_stats(messages: DataFrame, table: str, checkpoint: str, parsed_
                        clock: str | None = "pull_time",
                        fields: list[T.Field] = T.STATS_FIELDS,
                        trigger: dict | None = None, keep_window: bool = False,
-                       state_store: str | None = ROCKSDB_STATE_STORE) -> list[StreamingQuery]:
+                       state_store: str | None = ROCKSDB_STATE_STORE,
+                       state_partitions: int | None = None) -> list[StreamingQuery]:
     """Start the parse and statistics queries side by side, for a live stream.
 
     ``checkpoint`` holds both queries' read positions and the open window
@@ -178,7 +205,7 @@ def start_review_stats(messages: DataFrame, table: str, checkpoint: str, parsed_
     parse = start_parse(messages, parsed_log, checkpoint, clock, trigger)
     stats = start_window_stats(messages.sparkSession, parsed_log, table, checkpoint, seconds,
                                watermark_delay_seconds, fields, keep_window, trigger,
-                               state_store)
+                               state_store, state_partitions=state_partitions)
     return [parse, stats]
 
 
@@ -191,7 +218,8 @@ def run_review_stats_available(messages: DataFrame, table: str, checkpoint: str,
                                state_store: str | None = ROCKSDB_STATE_STORE,
                                sink_wrapper: Callable | None = None,
                                stats_files_per_trigger: int | None = None,
-                               parse_partitions: int | None = None) -> None:
+                               parse_partitions: int | None = None,
+                               state_partitions: int | None = None) -> None:
     """Process everything available now: first the parse, then the statistics.
 
     By default the statistics read all newly parsed reviews in one
@@ -207,7 +235,8 @@ def run_review_stats_available(messages: DataFrame, table: str, checkpoint: str,
     await_all([start_window_stats(spark, parsed_log, table, checkpoint, seconds,
                                   watermark_delay_seconds, fields, keep_window,
                                   state_store=state_store, sink_wrapper=sink_wrapper,
-                                  max_files_per_trigger=stats_files_per_trigger)])
+                                  max_files_per_trigger=stats_files_per_trigger,
+                                  state_partitions=state_partitions)])
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
