@@ -30,6 +30,7 @@ JOBS = [
     (stream_runs.review_stats_stream, SQL.REVIEW_STATS_SQL),
     (runs.redelivery_summary, SQL.REDELIVERY_SUMMARY_SQL),
     (runs.delivery_lag_profile, SQL.DELIVERY_LAG_PROFILE_SQL),
+    (runs.url_daily_rollup, SQL.DAILY_URL_STATS_SQL),
 ]
 
 

@@ -79,3 +79,14 @@ def test_null_url_is_its_own_group_and_urls_compare_exactly(spark):
     out = {r.url: r for r in S.window_stats(R.prepare_reviews(df), 60).collect()}
     assert len(out) == 7
     assert out[None].num_reviews == 2 and out[None].score == 0.5
+
+
+def test_rollup_equals_direct_statistics(spark):
+    import pytest
+    reviews = R.prepare_reviews(_messages(spark, ROWS))
+    minutes = S.window_stats(reviews, 60, keep_window=True)
+    rolled = sorted(tuple(r) for r in S.rollup_window_stats(minutes, 300, 60).collect())
+    direct = sorted(tuple(r) for r in S.window_stats(reviews, 300, keep_window=True).collect())
+    assert rolled == direct
+    with pytest.raises(ValueError):
+        S.rollup_window_stats(minutes, 90, 60)

@@ -72,3 +72,29 @@ def reject_reason_counts(rejected: DataFrame) -> DataFrame:
     return (rejected.groupBy("topic", "reason")
             .agg(F.count(F.lit(1)).alias("num_rows"),
                  F.countDistinct("message_id").alias("num_messages")))
+
+
+def rollup_window_stats(stats: DataFrame, seconds: int, source_seconds: int = 60) -> DataFrame:
+    """Roll window statistics up into longer windows, without the messages.
+
+    ``stats`` holds rows of ``window_stats(..., keep_window=True)`` for
+    windows of ``source_seconds``; ``seconds`` must be a whole multiple of
+    it, so every short window lies in exactly one long window.  Counts add
+    up, first and last dates combine by min and max, and the score is
+    recombined exactly: each row's positives are ``round(num_reviews *
+    score)``.
+    """
+    seconds, source_seconds = int(seconds), int(source_seconds)
+    if seconds < source_seconds or seconds % source_seconds:
+        raise ValueError(f"{seconds} s windows are not made of whole {source_seconds} s windows")
+    start = window_start(F.col("window_start"), seconds)
+    positives = F.round(F.col("num_reviews") * F.col("score")).cast("bigint")
+    grouped = (stats.groupBy(start.alias("window_start"), "url")
+               .agg(F.sum("num_reviews").alias("num_reviews"),
+                    F.sum(positives).alias("positives"),
+                    F.min("first_date").alias("first_date"),
+                    F.max("last_date").alias("last_date")))
+    return grouped.select(
+        "window_start", window_end(F.col("window_start"), seconds).alias("window_end"), "url",
+        "num_reviews", (F.col("positives") / F.col("num_reviews")).alias("score"),
+        "first_date", "last_date")

@@ -237,3 +237,11 @@ SELECT topic, publish_hour, count(*) AS num_rows,
        max(lag_us) / 1000000.0 AS max_lag_seconds
 FROM lags GROUP BY topic, publish_hour
 """
+
+DAILY_URL_STATS_SQL = PARSED_REVIEWS_CTE + """
+SELECT make_timestamp(epoch_us(publish_time) // 86400000000 * 86400000000) AS window_start,
+       make_timestamp(epoch_us(publish_time) // 86400000000 * 86400000000 + 86400000000) AS window_end,
+       url, count(*) AS num_reviews, avg(score) AS score,
+       min(processing_time) AS first_date, max(processing_time) AS last_date
+FROM accepted GROUP BY ALL
+"""

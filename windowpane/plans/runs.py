@@ -33,6 +33,8 @@ CLEAN_TOPIC = "reviews-clean"
 MULTI_WINDOW_LENGTHS = (60, 300, 3600)
 OUTPUT_SHEET = "schema"
 ARCHIVE_SHEET = "schema_v0"
+WINDOWED_SHEET = "schema_windowed"
+DAY_SECONDS = 86_400
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -275,3 +277,21 @@ def configured_review_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       run.staging, run.checkpoints)
     return staged.select("job_id", "dataset", "table_name", "url", "num_reviews", "score",
                          "first_date", "last_date")
+
+
+def url_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily statistics per URL, rolled up from a table of minute statistics.
+
+    The minute statistics are appended with their window bounds to a table
+    declared by the windowed schema sheet; the daily rows are computed from
+    that table alone, as a report over a long-lived windowed table would be.
+    """
+    run = RunSpace(spark, "url_daily_rollup")
+    fields = stats_table_fields(spark, tables_dir, WINDOWED_SHEET)
+    table = run.table("review_stats", "url_minute_windows")
+    T.create_table(spark, table, fields)
+    B.review_stats_job(review_log(spark, tables_dir), table, run.staging,
+                       quarantine=run.quarantine, seconds=WINDOW_SECONDS, fields=fields,
+                       keep_window=True)
+    minutes = T.read_table(spark, table, fields)
+    return S.rollup_window_stats(minutes, DAY_SECONDS, WINDOW_SECONDS)
