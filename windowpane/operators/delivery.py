@@ -18,12 +18,13 @@ def redelivery_summary(log: DataFrame) -> DataFrame:
     """Per topic: deliveries, distinct messages, messages delivered more than
     once, and rows that exactly repeat another row.
 
-    Copies of a row share ``message_id`` and ``pull_time``.  The log is
-    shuffled once, on ``(topic, message_id)``; both per-message steps reuse
-    that partitioning, and the per-topic step combines within tasks first.
+    Copies of a row share ``message_id`` and ``pull_time``.  Every step
+    combines rows within each task before its shuffle, and the first
+    shuffle is keyed by the delivery time as well, so even a message whose
+    copies are a large share of the log is spread and collapsed early
+    instead of landing whole on one task.
     """
     per_delivery = (log.select("topic", "message_id", "pull_time")
-                    .repartition("topic", "message_id")
                     .groupBy("topic", "message_id", "pull_time")
                     .agg(F.count(F.lit(1)).alias("copies")))
     per_message = (per_delivery.groupBy("topic", "message_id")
