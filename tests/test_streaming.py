@@ -125,3 +125,40 @@ def test_state_partitions_fixed_per_query_and_session_restored(spark, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     progress = [p for p in query.recentProgress if p["stateOperators"]]
     assert progress and progress[0]["stateOperators"][0]["numShufflePartitions"] == 3
+
+
+def test_configured_streams_equal_batch(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from windowpane.plans import batch as B
+
+    settings = spark.read.parquet(f"{sf001}/job_settings.parquet")
+    jobs = (B.settings_with_validity(settings).where(F.col("problem").isNull())
+            .select("job_id", "topic", "window_seconds", "dataset", "table_name").collect())
+    control, parsed = f"{scratch}/control", f"{scratch}/parsed"
+    RS.create_control_log(spark, control)
+    stream = (M.read_message_stream(spark, sf001, file_filter="review_log.parquet")
+              .unionByName(M.read_message_stream(spark, control)))
+
+    def table_for(dataset, name):
+        return f"{scratch}/wh/{dataset}/{name}"
+
+    def process():
+        RS.await_all([RS.start_parse(stream, parsed, f"{scratch}/ckpt", parse_partitions=8)])
+        RS.await_all(RS.start_configured_stats(spark, parsed, jobs, table_for, f"{scratch}/jobs",
+                                               watermark_delay_seconds=8 * RS.DAY_SECONDS,
+                                               state_partitions=4))
+
+    def close():
+        for topic in {j.topic for j in jobs}:
+            M.publish_sentinel(spark, control, topic)
+
+    RS.replay_to_end(process, close)
+    staged, _ = B.configured_jobs_run(runs.review_log(spark, sf001), settings,
+                                      lambda d, n: f"{scratch}/wh-batch/{d}/{n}",
+                                      f"{scratch}/stage", f"{scratch}/batch-ckpt")
+    names = [f.name for f in T.STATS_FIELDS]
+    for job in jobs:
+        streamed = T.read_table(spark, table_for(job.dataset, job.table_name), T.STATS_FIELDS)
+        batch = staged.where(F.col("job_id") == job.job_id).select(*names)
+        assert normal_rows(streamed.collect()) == normal_rows(batch.collect())

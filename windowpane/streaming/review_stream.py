@@ -239,6 +239,38 @@ def run_review_stats_available(messages: DataFrame, table: str, checkpoint: str,
                                   state_partitions=state_partitions)])
 
 
+def start_configured_stats(spark: SparkSession, parsed_log: str, jobs: list, table_for,
+                           checkpoint_root: str,
+                           watermark_delay_seconds: int | None = None,
+                           trigger: dict | None = None,
+                           state_partitions: int | None = None,
+                           fields: list[T.Field] = T.STATS_FIELDS) -> list[StreamingQuery]:
+    """Start one statistics query per configured job over a shared parsed log.
+
+    ``jobs`` are rows with ``job_id``, ``topic``, ``window_seconds``,
+    ``dataset`` and ``table_name`` (see ``plans.batch.settings_with_validity``);
+    ``table_for(dataset, table_name)`` gives each job's output table.  One
+    parse query feeds them all, so each payload is parsed once however many
+    jobs read its topic; each job keeps its own checkpoint below
+    ``checkpoint_root`` and its own window length.
+    """
+    queries = []
+    for job in jobs:
+        table = table_for(job.dataset, job.table_name)
+        T.create_table(spark, table, fields)
+        use_state_store(spark)
+        ckpt = f"{checkpoint_root.rstrip('/')}/{job.job_id}"
+        reviews = accepted_stream(spark, parsed_log).where(F.col("topic") == job.topic)
+        stats = window_stats_stream(reviews, int(job.window_seconds), watermark_delay_seconds)
+        writer = (stats.writeStream.outputMode("append")
+                  .foreachBatch(LoadWriter(table, fields, writer_id(ckpt)))
+                  .option("checkpointLocation", ckpt)
+                  .trigger(**(trigger or AVAILABLE_NOW)))
+        with shuffle_partitions(spark, state_partitions):
+            queries.append(writer.start())
+    return queries
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query; stop the others and re-raise if one fails."""
     try:
