@@ -126,7 +126,9 @@ def settings_with_validity(settings: DataFrame) -> DataFrame:
     valid when that is at least 1.  ``output_table`` is
     ``[PROJECT:]DATASET.TABLE``.
     """
-    seconds = F.col("window_interval").cast("double").cast("bigint")
+    interval = F.col("window_interval").cast("double")
+    # Truncates toward zero; NaN, infinities and out-of-range values give null.
+    seconds = interval.try_cast("bigint")
     before_last_dot = F.regexp_extract(F.col("output_table"), r"^(.*)\.[^.]*$", 1)
     return settings.select(
         "*",
@@ -134,6 +136,7 @@ def settings_with_validity(settings: DataFrame) -> DataFrame:
         F.regexp_replace(before_last_dot, r"^[^:]*:", "").alias("dataset"),
         F.substring_index(F.col("output_table"), ".", -1).alias("table_name"),
         F.when(F.col("window_interval").isNull(), F.lit("window_interval is not set"))
+        .when(seconds.isNull(), F.lit("window_interval is not a usable number"))
         .when(seconds < 1, F.lit("window_interval is under one second")).alias("problem"))
 
 
