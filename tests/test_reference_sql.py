@@ -46,3 +46,17 @@ def test_job_matches_reference_sql(spark, data_root, tables, job, sql):
     assert spark_cols == sql_cols
     assert len(spark_rows) == len(sql_rows)
     assert spark_rows == sql_rows
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_file_statistics_match_reference_sql(spark, data_root, tables):
+    import os
+
+    from windowpane.testing import normal_rows
+    tables_dir = os.path.join(data_root, tables)
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {tables} tables")
+    rows = runs.file_review_stats(spark, tables_dir).collect()
+    want = duckdb_views(tables_dir).sql(SQL.FILE_WINDOW_COUNTS_SQL).fetchall()
+    assert normal_rows([(r.url, r.num_reviews, r.score) for r in rows]) == normal_rows(want)
+    assert all(r.first_date <= r.last_date for r in rows)

@@ -245,3 +245,27 @@ SELECT make_timestamp(epoch_us(publish_time) // 86400000000 * 86400000000) AS wi
        min(processing_time) AS first_date, max(processing_time) AS last_date
 FROM accepted GROUP BY ALL
 """
+
+# Landing files (message_files) as deliveries: each non-empty file one
+# message at its file time, the path as message id.
+_FILES_AS_DELIVERIES = """(
+  SELECT path AS message_id, 'files' AS topic, modification_time AS publish_time,
+         modification_time AS pull_time, NULL::VARCHAR AS ordering_key, content AS value
+  FROM message_files WHERE length > 0
+) AS review_log"""
+
+# The parse of landing files, as PARSED_REVIEWS_CTE does for the delivery log.
+PARSED_FILE_REVIEWS_CTE = PARSED_REVIEWS_CTE.replace("FROM review_log", "FROM " + _FILES_AS_DELIVERIES)
+
+# Per 60-second window (by file time) and URL: accepted files and their
+# positive share.  The dates follow the worker clock and are left out.
+FILE_WINDOW_COUNTS_SQL = PARSED_FILE_REVIEWS_CTE + """
+SELECT url, count(*) AS num_reviews, avg(score) AS score
+FROM accepted GROUP BY window_start, url
+"""
+
+# Per URL over all windows: accepted files and how many of them are positive.
+FILE_URL_TOTALS_SQL = PARSED_FILE_REVIEWS_CTE + """
+SELECT url, count(*) AS num_files, sum(score)::BIGINT AS num_positive
+FROM accepted GROUP BY url
+"""
