@@ -300,6 +300,22 @@ def replay_to_end(run: Callable[[], None], close: Callable[[], None]) -> None:
     run()
 
 
+def replay_parsed_to_end(parse: Callable[[], None], stats: Callable[[], None],
+                         close: Callable[[], None]) -> None:
+    """Run a finite replay with the statistics query started once, at the end.
+
+    ``parse`` and ``stats`` each process what is available on their
+    checkpoints; ``close`` publishes the far-future sentinel.  The parse
+    reads everything, then the sentinel; the statistics query reads the
+    parsed files in the order they were written, so the sentinel's comes
+    last and no real message is late because of it.
+    """
+    parse()
+    close()
+    parse()
+    stats()
+
+
 def mirror_stream(messages: DataFrame, location: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Copy a message stream unchanged into a table, one load per micro-batch."""
