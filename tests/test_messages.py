@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from windowpane.operators import reviews as R
 from windowpane.sources import messages as M

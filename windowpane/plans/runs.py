@@ -16,7 +16,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windowpane.functions.windows import window_seconds
 from windowpane.operators import delivery as D
 from windowpane.operators import reviews as R
 from windowpane.operators import stats as S
