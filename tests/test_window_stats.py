@@ -90,3 +90,11 @@ def test_rollup_equals_direct_statistics(spark):
     assert rolled == direct
     with pytest.raises(ValueError):
         S.rollup_window_stats(minutes, 90, 60)
+
+
+def test_window_length_must_be_a_whole_second_or_more(spark):
+    import pytest
+    reviews = R.prepare_reviews(_messages(spark, ROWS))
+    with pytest.raises(ValueError):
+        S.window_stats(reviews, 0)
+    assert S.window_stats(reviews, 90.7, keep_window=True).first().window_end.second in (0, 30)

@@ -12,7 +12,7 @@ from pyspark.sql.types import (BinaryType, DoubleType, StringType, StructField,
                                TimestampType)
 
 from windowpane.functions import payload as P
-from windowpane.functions.windows import whole_seconds
+from windowpane.functions.windows import whole_seconds, window_seconds
 from windowpane.runtime import prepare_session
 
 
@@ -126,7 +126,7 @@ def stamp_processing_time(reviews: DataFrame, clock: str | None = "pull_time") -
 def assign_windows(reviews: DataFrame, seconds: int = 60,
                    time_col: str = "publish_time") -> DataFrame:
     """Add ``window_start`` and ``window_end`` of the tumbling window by event time."""
-    w = F.window(time_col, f"{int(seconds)} seconds")
+    w = F.window(time_col, f"{window_seconds(seconds)} seconds")
     return (reviews.withColumn("_window", w)
             .withColumn("window_start", F.col("_window.start"))
             .withColumn("window_end", F.col("_window.end"))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windowpane.functions.windows import window_end, window_start
+from windowpane.functions.windows import window_end, window_seconds, window_start
 
 STATS_COLUMNS = ("url", "num_reviews", "score", "first_date", "last_date")
 
@@ -36,8 +36,9 @@ def window_stats(reviews: DataFrame, seconds: int = 60, keep_window: bool = Fals
     ``window_start`` and ``window_end`` when ``keep_window`` is set.
     Works on streaming input with a watermark on ``time_col``.
     """
+    length = window_seconds(seconds)
     grouped = (reviews
-               .groupBy(F.window(time_col, f"{int(seconds)} seconds").alias("window"), "url")
+               .groupBy(F.window(time_col, f"{length} seconds").alias("window"), "url")
                .agg(*_stats_aggregates()))
     if keep_window:
         return grouped.select(F.col("window.start").alias("window_start"),
