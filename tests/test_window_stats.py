@@ -98,3 +98,18 @@ def test_window_length_must_be_a_whole_second_or_more(spark):
     with pytest.raises(ValueError):
         S.window_stats(reviews, 0)
     assert S.window_stats(reviews, 90.7, keep_window=True).first().window_end.second in (0, 30)
+
+
+def test_windows_do_not_depend_on_session_time_zone(spark, sf001):
+    from windowpane.plans import runs
+    from windowpane.testing import normal_rows
+    before = spark.conf.get("spark.sql.session.timeZone")
+    utc = normal_rows(runs.delivery_lag_profile(spark, sf001).collect()
+                      + runs.group_by_window_url(spark, sf001).collect())
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = runs.delivery_lag_profile(spark, sf001).collect() + \
+            runs.group_by_window_url(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert normal_rows(shifted) == utc

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windowpane.functions.windows import window_start
+
 # Lag thresholds reported by the lag profile, in seconds.
 LAG_THRESHOLDS = (60, 600, 3600)
 
@@ -44,7 +46,8 @@ def delivery_lag_profile(log: DataFrame) -> DataFrame:
     before their publish time (clock skew), and the largest lag in seconds.
     """
     lag_us = F.unix_micros("pull_time") - F.unix_micros("publish_time")
-    hour = F.date_trunc("hour", F.col("publish_time"))
+    # Hours counted from the Unix epoch, whatever the session time zone.
+    hour = window_start(F.col("publish_time"), 3600)
     aggs = [F.count(F.lit(1)).alias("num_rows")]
     for seconds in LAG_THRESHOLDS:
         label = f"{seconds // 60}m" if seconds < 3600 else f"{seconds // 3600}h"
