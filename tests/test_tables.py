@@ -91,3 +91,19 @@ def test_failed_write_leaves_table_unchanged(spark, scratch):
     with pytest.raises(PySparkException):
         T.write_load(_stats(spark, 2, url=None), loc, required, "b")
     assert T.read_table(spark, loc, required).count() == 2
+
+
+def test_registered_table_sees_new_loads(spark, scratch):
+    import uuid
+    name = f"wp_{uuid.uuid4().hex[:8]}.url_stats"
+    loc = f"{scratch}/db/t"
+    T.create_table(spark, loc, T.STATS_FIELDS)
+    T.write_load(_stats(spark, 2), loc, T.STATS_FIELDS, "early")
+    T.register_table(spark, name, loc, T.STATS_FIELDS)
+    assert spark.table(name).count() == 2
+    T.write_load(_stats(spark, 3), loc, T.STATS_FIELDS, "later", catalog_name=name)
+    T.write_load(_stats(spark, 3), loc, T.STATS_FIELDS, "later", catalog_name=name)
+    assert spark.sql(f"SELECT count(*) AS n FROM {name}").first().n == 5
+    T.register_table(spark, name, loc, T.STATS_FIELDS)
+    with pytest.raises(T.SchemaMismatchError):
+        T.register_table(spark, name, f"{scratch}/db/other", T.STATS_FIELDS)

@@ -208,13 +208,49 @@ def check_table(spark: SparkSession, location: str, fields: list[Field]) -> None
             f"declared {declared.simpleString()}")
 
 
+def _quoted_name(name: str) -> str:
+    parts = name.split(".")
+    if len(parts) != 2 or not all(re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", p) for p in parts):
+        raise ValueError(f"catalog name must be DATABASE.TABLE of plain names: {name!r}")
+    return ".".join(f"`{p}`" for p in parts)
+
+
+def register_table(spark: SparkSession, name: str, location: str, fields: list[Field]) -> None:
+    """Make a table queryable by name (``DATABASE.TABLE``) in the session catalog.
+
+    Creates the database and the table if absent (``IF NOT EXISTS``), as an
+    external Parquet table partitioned by ``load_id`` over ``location``, and
+    registers the loads already there.  A name already registered with other
+    columns or another location raises ``SchemaMismatchError``.
+    """
+    quoted = _quoted_name(name)
+    database = name.split(".")[0]
+    create_table(spark, location, fields)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    declared = struct_type(fields)
+    if spark.catalog.tableExists(name):
+        found = spark.table(name).schema
+        found = StructType([f for f in found.fields if f.name != LOAD_COLUMN])
+        details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quoted}").collect()}
+        same_place = details.get("Location", "").rstrip("/").endswith(location.rstrip("/").split(":", 1)[-1])
+        if not _same_columns(found, declared) or not same_place:
+            raise SchemaMismatchError(f"{name} is registered with other columns or another location")
+    else:
+        columns = ", ".join(f"`{f.name}` {f.data_type.upper()}" for f in fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} ({columns}, `{LOAD_COLUMN}` STRING) "
+                  f"USING parquet PARTITIONED BY (`{LOAD_COLUMN}`) LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {quoted} RECOVER PARTITIONS")
+
+
 def write_load(rows: DataFrame, location: str, fields: list[Field], load_id: str,
-               check: bool = True) -> None:
+               check: bool = True, catalog_name: str | None = None) -> None:
     """Write ``rows`` as load ``load_id`` of the table, replacing only that load.
 
     The table's schema is compared with ``fields`` first.  The write commits
     all of its files or none, so a failed write leaves the table unchanged,
     and writing the same load again replaces it instead of adding rows.
+    With ``catalog_name`` (see ``register_table``) the load is also added to
+    the catalog table, so queries by name see it.
     """
     if not re.fullmatch(r"[A-Za-z0-9_.\-]+", load_id):
         raise ValueError(f"load id must be a plain name: {load_id!r}")
@@ -226,6 +262,11 @@ def write_load(rows: DataFrame, location: str, fields: list[Field], load_id: str
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(LOAD_COLUMN)
      .parquet(location))
+    if catalog_name:
+        quoted = _quoted_name(catalog_name)
+        spark = rows.sparkSession
+        spark.sql(f"ALTER TABLE {quoted} ADD IF NOT EXISTS PARTITION (`{LOAD_COLUMN}` = '{load_id}')")
+        spark.sql(f"REFRESH TABLE {quoted}")
 
 
 def read_table(spark: SparkSession, location: str, fields: list[Field],
