@@ -118,6 +118,9 @@ def strict_review_stats_job(messages: DataFrame, table: str, seconds: int = 60,
 # Upper bound on configured jobs; settings are configuration, read on the driver.
 MAX_JOBS = 1_000
 
+_JOB_ARRAY = ("array<struct<job_id: string, topic: string, window_seconds: bigint, "
+              "dataset: string, table_name: string>>")
+
 
 def settings_with_validity(settings: DataFrame) -> DataFrame:
     """Job settings with ``window_seconds``, ``dataset``, ``table_name`` and ``problem``.
@@ -155,7 +158,7 @@ def configured_stats(reviews: DataFrame, jobs: list) -> DataFrame:
         F.lit(j.job_id).alias("job_id"), F.lit(j.topic).alias("topic"),
         F.lit(int(j.window_seconds)).alias("window_seconds"),
         F.lit(j.dataset).alias("dataset"), F.lit(j.table_name).alias("table_name"))
-        for j in jobs])
+        for j in jobs]).cast(_JOB_ARRAY)
     per_job = reviews.select(
         "*", F.explode(F.filter(job_array, lambda j: j["topic"] == F.col("topic"))).alias("job"))
     start = window_start(F.col("publish_time"), F.col("job.window_seconds"))

@@ -68,7 +68,8 @@ class RunSpace:
         self.checkpoints = f"{self.root}/checkpoints"
 
     def table(self, dataset: str, name: str) -> str:
-        return f"{self.warehouse}/{dataset}/{name}"
+        """Location of table ``name`` of ``dataset`` (``default`` when blank)."""
+        return f"{self.warehouse}/{dataset or 'default'}/{name}"
 
     def topic(self, topic: str) -> str:
         return f"{self.logs}/{topic}"
