@@ -18,7 +18,8 @@ def _messages(spark, rows):
               "ordering_key string, value binary")
 
 
-ROWS = [  # url, review, publish second, worker clock second
+# Reviews made up for the test: url, review, publish second, worker clock second.
+ROWS = [
     ("a", "positive", 0, 1.9),
     ("a", "negative", 30, 31.2),
     ("a", "positive", 59.999999, 62.5),
@@ -68,6 +69,7 @@ def test_multi_window_counts_each_row_once_per_length(spark):
 
 
 def test_null_url_is_its_own_group_and_urls_compare_exactly(spark):
+    # Payloads made up for the test: spellings of one URL that must stay apart.
     data = [(str(i), "t", _t(5), _t(5), None, bytearray(v)) for i, v in enumerate([
         b'{"url":null,"review":"positive"}', b'{"url":null,"review":"x"}',
         b'{"url":"https://x/a","review":"positive"}', b'{"url":"https://x/a/","review":"positive"}',
