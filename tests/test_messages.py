@@ -40,13 +40,14 @@ def test_whole_files_become_messages(spark, scratch):
 
 def test_file_stream_counts_each_file_once(spark, scratch):
     _landing(f"{scratch}/landing")
+    _landing(f"{scratch}/landing/2026-03-02")
     table = f"{scratch}/mirror"
     for _ in range(2):
         stream = M.read_message_file_stream(spark, f"{scratch}/landing")
         q = (stream.writeStream.format("parquet").option("path", table)
              .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
         q.awaitTermination()
-    assert spark.read.parquet(table).count() == 6
+    assert spark.read.parquet(table).count() == 12
 
 
 def test_publish_keeps_bytes_and_earlier_rows(spark, scratch):

@@ -121,7 +121,8 @@ def read_message_file_stream(spark: SparkSession, folder: str,
     The checkpoint records which files were read, so each file counts once,
     also across restarts.
     """
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
+              .option("recursiveFileLookup", "true"))
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
