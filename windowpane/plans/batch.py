@@ -34,7 +34,7 @@ QUARANTINE_FIELDS = [
     T.Field("reason", "string", False),
 ]
 
-_ENVELOPE_KEEP = ("message_id", "topic", "publish_time", "pull_time", "value")
+QUARANTINE_COLUMNS = [f.name for f in QUARANTINE_FIELDS]
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ def write_quarantine(staged: DataFrame, location: str, load_id: str) -> None:
     spark = staged.sparkSession
     T.create_table(spark, location, QUARANTINE_FIELDS)
     rejected = staged.where(F.col("outcome") == "rejected")
-    T.write_load(rejected.select(*_ENVELOPE_KEEP, "reason"), location, QUARANTINE_FIELDS,
+    T.write_load(rejected.select(*QUARANTINE_COLUMNS), location, QUARANTINE_FIELDS,
                  load_id, check=False)
 
 

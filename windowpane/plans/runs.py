@@ -215,7 +215,7 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected = R.rejected_messages(R.parse_reviews(review_log(spark, tables_dir)))
     load = B.new_load_id()
     T.create_table(spark, run.quarantine, B.QUARANTINE_FIELDS)
-    T.write_load(rejected.select(*B._ENVELOPE_KEEP, "reason"), run.quarantine,
+    T.write_load(rejected.select(*B.QUARANTINE_COLUMNS), run.quarantine,
                  B.QUARANTINE_FIELDS, load, check=False)
     return T.read_table(spark, run.quarantine, B.QUARANTINE_FIELDS, load_id=load)
 
