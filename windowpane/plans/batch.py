@@ -143,6 +143,24 @@ def settings_with_validity(settings: DataFrame) -> DataFrame:
         .when(seconds < 1, F.lit("window_interval is under one second")).alias("problem"))
 
 
+def valid_jobs(settings: DataFrame) -> tuple[list, DataFrame]:
+    """The valid job settings, on the driver, and the invalid ones, reported.
+
+    Settings are configuration: at most ``MAX_JOBS`` rows are brought to
+    the driver, and more raise.  Invalid settings are logged, not run.
+    """
+    checked = settings_with_validity(settings)
+    invalid = checked.where(F.col("problem").isNotNull()).select("job_id", "problem")
+    jobs = (checked.where(F.col("problem").isNull())
+            .select("job_id", "topic", "window_seconds", "dataset", "table_name")
+            .orderBy("job_id").limit(MAX_JOBS + 1).collect())
+    if len(jobs) > MAX_JOBS:
+        raise ValueError(f"more than {MAX_JOBS} configured jobs")
+    for bad in invalid.collect():
+        log.warning("job %s not run: %s", bad.job_id, bad.problem)
+    return jobs, invalid
+
+
 def configured_stats(reviews: DataFrame, jobs: list) -> DataFrame:
     """Window statistics for every job, in one pass over the reviews.
 
@@ -184,13 +202,7 @@ def configured_jobs_run(messages: DataFrame, settings: DataFrame, table_for,
     and the invalid settings.
     """
     spark = messages.sparkSession
-    checked = settings_with_validity(settings)
-    invalid = checked.where(F.col("problem").isNotNull()).select("job_id", "problem")
-    jobs = (checked.where(F.col("problem").isNull())
-            .select("job_id", "topic", "window_seconds", "dataset", "table_name")
-            .orderBy("job_id").limit(MAX_JOBS + 1).collect())
-    for bad in invalid.collect():
-        log.warning("job %s not run: %s", bad.job_id, bad.problem)
+    jobs, invalid = valid_jobs(settings)
     topics = sorted({j.topic for j in jobs})
     reviews = R.prepare_reviews(messages.where(F.col("topic").isin(topics)), clock=clock)
     configured_stats(reviews, jobs).write.mode("error").parquet(staging)
