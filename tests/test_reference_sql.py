@@ -32,6 +32,7 @@ JOBS = [
     (runs.delivery_lag_profile, SQL.DELIVERY_LAG_PROFILE_SQL),
     (runs.url_daily_rollup, SQL.DAILY_URL_STATS_SQL),
     (stream_runs.configured_review_streams, SQL.CONFIGURED_JOB_STATS_SQL),
+    (runs.late_delivery_report, SQL.LATE_DELIVERIES_SQL),
 ]
 
 

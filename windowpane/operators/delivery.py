@@ -7,10 +7,10 @@ is what the stream's watermark delay has to cover.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windowpane.functions.windows import window_start
+from windowpane.functions.windows import window_end, window_start
 
 # Lag thresholds reported by the lag profile, in seconds.
 LAG_THRESHOLDS = (60, 600, 3600)
@@ -57,3 +57,42 @@ def delivery_lag_profile(log: DataFrame) -> DataFrame:
     aggs.append((F.max("lag_us") / F.lit(1_000_000.0)).alias("max_lag_seconds"))
     return (log.select("topic", hour.alias("publish_hour"), lag_us.alias("lag_us"))
             .groupBy("topic", "publish_hour").agg(*aggs))
+
+
+# Watermark delays compared by the late-delivery report, in seconds.
+LATE_DELAYS = (60, 600, 3600)
+
+
+def late_delivery_report(reviews: DataFrame, trigger_seconds: int = 60,
+                         window_seconds: int = 60,
+                         delays: tuple[int, ...] = LATE_DELAYS) -> DataFrame:
+    """Accepted deliveries a live stream would drop as late, per watermark delay.
+
+    A stream with a processing-time trigger of ``trigger_seconds`` takes its
+    micro-batches as slices of pull time aligned to the epoch, one stream
+    per topic.  Spark drops a message in a batch when its window ended at or
+    before the watermark of two batches back: the latest publish time seen
+    up to that batch, minus the delay.  ``reviews`` holds accepted reviews
+    (``topic``, ``publish_time``, ``pull_time``).  Output, per topic and
+    publish hour: ``num_rows`` and, for each delay, ``dropped_<delay>``.
+
+    The per-slice marks have one row per topic and non-empty trigger slice,
+    so their size follows the time span, not the message count.
+    """
+    trigger_us = int(trigger_seconds) * 1_000_000
+    start = window_start(F.col("publish_time"), int(window_seconds))
+    rows = reviews.select(
+        "topic", "publish_time",
+        F.expr(f"unix_micros(pull_time) div {trigger_us}").alias("slice"),
+        window_end(start, int(window_seconds)).alias("window_end"))
+    per_slice = rows.groupBy("topic", "slice").agg(F.max("publish_time").alias("latest"))
+    two_back = Window.partitionBy("topic").orderBy("slice").rowsBetween(Window.unboundedPreceding, -2)
+    marks = per_slice.select("topic", "slice", F.max("latest").over(two_back).alias("mark"))
+    joined = rows.join(marks, ["topic", "slice"])
+    aggs = [F.count(F.lit(1)).alias("num_rows")]
+    for delay in delays:
+        late = F.col("window_end") <= F.col("mark") - F.expr(f"INTERVAL {int(delay)} SECONDS")
+        label = f"{delay // 60}m" if delay < 3600 else f"{delay // 3600}h"
+        aggs.append(F.count(F.when(late, True)).alias(f"dropped_{label}"))
+    hour = window_start(F.col("publish_time"), 3600)
+    return joined.groupBy("topic", hour.alias("publish_hour")).agg(*aggs)

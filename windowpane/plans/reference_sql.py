@@ -269,3 +269,27 @@ FILE_URL_TOTALS_SQL = PARSED_FILE_REVIEWS_CTE + """
 SELECT url, count(*) AS num_files, sum(score)::BIGINT AS num_positive
 FROM accepted GROUP BY url
 """
+
+# Accepted deliveries a per-topic stream with 1-minute triggers would drop,
+# for watermark delays of 1 min, 10 min and 1 h (late filter at the
+# watermark of two non-empty batches back).
+LATE_DELIVERIES_SQL = PARSED_REVIEWS_CTE + """
+, rows AS (
+  SELECT topic, publish_time, window_end, epoch_us(pull_time) // 60000000 AS slice
+  FROM accepted
+),
+per_slice AS (SELECT topic, slice, max(publish_time) AS latest FROM rows GROUP BY topic, slice),
+marks AS (
+  SELECT topic, slice,
+         max(latest) OVER (PARTITION BY topic ORDER BY slice
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS mark
+  FROM per_slice
+)
+SELECT r.topic, make_timestamp(epoch_us(r.publish_time) // 3600000000 * 3600000000) AS publish_hour,
+       count(*) AS num_rows,
+       count(*) FILTER (WHERE r.window_end <= m.mark - INTERVAL 60 SECOND) AS dropped_1m,
+       count(*) FILTER (WHERE r.window_end <= m.mark - INTERVAL 600 SECOND) AS dropped_10m,
+       count(*) FILTER (WHERE r.window_end <= m.mark - INTERVAL 3600 SECOND) AS dropped_1h
+FROM rows r JOIN marks m USING (topic, slice)
+GROUP BY ALL
+"""

@@ -159,6 +159,12 @@ def delivery_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.delivery_lag_profile(review_log(spark, tables_dir))
 
 
+def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries a stream with 1-minute triggers would drop, per watermark delay."""
+    reviews = R.accepted_reviews(R.parse_reviews(review_log(spark, tables_dir)))
+    return D.late_delivery_report(reviews, trigger_seconds=60, window_seconds=WINDOW_SECONDS)
+
+
 def declared_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every schema sheet read into typed field rows, with problems flagged."""
     return T.declared_fields(spark.read.parquet(table_path(tables_dir, "table_fields")))
