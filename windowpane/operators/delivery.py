@@ -77,7 +77,9 @@ def late_delivery_report(reviews: DataFrame, trigger_seconds: int = 60,
     publish hour: ``num_rows`` and, for each delay, ``dropped_<delay>``.
 
     The per-slice marks have one row per topic and non-empty trigger slice,
-    so their size follows the time span, not the message count.
+    so their size follows the time span, not the message count.  The input
+    is read twice (marks, then the rows they judge); pass a staged table
+    rather than an expensive plan.
     """
     trigger_us = int(trigger_seconds) * 1_000_000
     start = window_start(F.col("publish_time"), int(window_seconds))

@@ -160,9 +160,17 @@ def delivery_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliveries a stream with 1-minute triggers would drop, per watermark delay."""
+    """Deliveries a stream with 1-minute triggers would drop, per watermark delay.
+
+    The report reads its input twice (per-slice marks, then the rows they
+    judge), so the accepted deliveries' three columns are staged once
+    instead of parsing the log twice.
+    """
+    run = RunSpace(spark, "late_delivery_report")
     reviews = R.accepted_reviews(R.parse_reviews(review_log(spark, tables_dir)))
-    return D.late_delivery_report(reviews, trigger_seconds=60, window_seconds=WINDOW_SECONDS)
+    reviews.select("topic", "publish_time", "pull_time").write.mode("error").parquet(run.staging)
+    staged = spark.read.parquet(run.staging)
+    return D.late_delivery_report(staged, trigger_seconds=60, window_seconds=WINDOW_SECONDS)
 
 
 def declared_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
