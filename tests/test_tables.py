@@ -107,3 +107,15 @@ def test_registered_table_sees_new_loads(spark, scratch):
     T.register_table(spark, name, loc, T.STATS_FIELDS)
     with pytest.raises(T.SchemaMismatchError):
         T.register_table(spark, name, f"{scratch}/db/other", T.STATS_FIELDS)
+
+
+def test_names_that_reach_paths_or_sql_are_checked(spark, scratch):
+    loc = f"{scratch}/db/t"
+    T.create_table(spark, loc, T.STATS_FIELDS)
+    for bad in ["../x", "a/b", "a b", "x'; DROP"]:
+        with pytest.raises(ValueError):
+            T.write_load(_stats(spark, 1), loc, T.STATS_FIELDS, bad)
+    for bad in ["t", "a.b.c", "db.t; DROP", "1db.t"]:
+        with pytest.raises(ValueError):
+            T.register_table(spark, bad, loc, T.STATS_FIELDS)
+    assert T.read_table(spark, loc, T.STATS_FIELDS).count() == 0
