@@ -91,3 +91,17 @@ def test_kafka_records_map_to_the_envelope(spark):
     assert [r.ordering_key for r in rows] == ["https://x/item/1", None, None]
     assert rows[0].publish_time == t and rows[0].pull_time is None
     assert R.parse_reviews(M.kafka_to_envelope(records)).first().url == "u"
+
+
+def test_publish_attributes_travel_with_the_publish_only(spark, scratch):
+    from pyspark.sql import functions as F
+
+    # Payloads made up for the test.
+    rows = spark.createDataFrame([("s1", bytearray(b'{"url":"u","review":"x"}'))],
+                                 "source string, value binary")
+    out = M.publish_messages(rows, f"{scratch}/log", "reviews-clean",
+                             attributes={"source_message_id": F.col("source")})
+    assert out.first().source_message_id == "s1"
+    logged = M.read_message_log(spark, f"{scratch}/log")
+    assert logged.columns == [f.name for f in M.ENVELOPE.fields]
+    assert logged.first().message_id == out.first().message_id
