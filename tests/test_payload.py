@@ -162,3 +162,51 @@ def test_processing_time_truncates_to_seconds(spark, clock):
     else:
         assert got.microsecond == 0
 
+
+
+def _random_payload(rnd):
+    """One payload made up for the test: random keys and values, sometimes damaged."""
+    import json as _json
+
+    def value(depth=0):
+        k = rnd.random()
+        if depth > 2 or k < 0.5:
+            return rnd.choice([None, True, False, 0, -1, 1.5, 1e300, "positive", "Positive",
+                               "", "é", " ", 'a"b', "x\\y", [], {}])
+        if k < 0.75:
+            return [value(depth + 1) for _ in range(rnd.randint(0, 3))]
+        return {rnd.choice(["url", "review", "a", "URL"]): value(depth + 1)
+                for _ in range(rnd.randint(0, 3))}
+
+    keys = [rnd.choice(["url", "review", "url", "review", "x", "Url"])
+            for _ in range(rnd.randint(0, 5))]
+    body = ",".join(f"{_json.dumps(k)}{rnd.choice([':', ' : '])}"
+                    f"{_json.dumps(value(), ensure_ascii=rnd.random() < 0.5)}" for k in keys)
+    text = rnd.choice(["", " ", "\n", "\t", "\r\n"]) + "{" + body + "}" + rnd.choice(["", " ", "\r\n"])
+    d = rnd.random()
+    if d < 0.05:
+        text = text[:-1]
+    elif d < 0.10:
+        text += rnd.choice(["}", "]", " x", ",", "{}", "null", "}}", "] ", "\x00"])
+    elif d < 0.13:
+        text = text.replace('"', "'", 2)
+    elif d < 0.15:
+        text = "[" + text + "]"
+    elif d < 0.17:
+        text = text.replace(":", "", 1)
+    raw = text.encode("utf-8")
+    if rnd.random() < 0.03:
+        raw += b"\xff"
+    if rnd.random() < 0.02:
+        raw = b"\xef\xbb\xbf" + raw
+    return raw
+
+
+def test_parse_matches_python_on_seeded_random_payloads(spark):
+    import random
+    rnd = random.Random(7)
+    payloads = [_random_payload(rnd) for _ in range(2000)]
+    got = _parse(spark, payloads)
+    mismatches = [p for i, p in enumerate(payloads)
+                  if (got[i].error, got[i].url, got[i].review) != classify(p)[:3]]
+    assert mismatches == []
