@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windowpane.llm import encoding, length_histogram, packing
+from windowpane.llm import (encoding, length_histogram, multiset_hash, packing, page_text, quality, secrets,
+                            sharding)
 
 
 def word_tokenizer() -> str:
@@ -41,3 +42,36 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.pack_documents(_table(spark, tables_dir, "documents"), word_tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality metrics of every document and whether the rules and its host's record keep it."""
+    judged = quality.judged_documents(_table(spark, tables_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept")
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of equal row counts."""
+    placed = sharding.assign_shards(_table(spark, tables_dir, "documents"), shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_with_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts, a digest of the plain ones, and all spans."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", *[secrets.count_kind(F.col("secrets"), kind).alias(f"n_{kind}") for kind in secrets.SECRETS],
+        F.sha2(secrets.span_list(F.col("secrets")), 256).alias("base_sha256"),
+        secrets.span_list(F.array_sort(F.concat("secrets", "linked"))).alias("spans"))
+
+
+def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paragraph-multiset fingerprints of every document and of an edited form of it."""
+    return multiset_hash.compare_with_edits(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.main_texts(_table(spark, tables_dir, "pages"))
