@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windowpane.llm import (encoding, length_histogram, multiset_hash, packing, page_text, quality, secrets,
-                            sharding)
+                            sharding, similar_texts)
+from windowpane.llm import repeated_passages as passages
 
 
 def word_tokenizer() -> str:
@@ -75,3 +76,13 @@ def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.main_texts(_table(spark, tables_dir, "pages"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of 4-word shingles are 85 percent alike or more."""
+    return similar_texts.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that several documents hold, with the cluster they belong to."""
+    return passages.repeated_passages(_table(spark, tables_dir, "documents"))
