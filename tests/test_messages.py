@@ -1,7 +1,7 @@
 """Landing folders, message logs and publishing."""
 
 import os
-
+import time
 
 from windowpane.operators import reviews as R
 from windowpane.sources import messages as M
@@ -10,7 +10,7 @@ from windowpane.streaming import review_stream as RS
 # Message files made up for the test: multi-line, CRLF, byte-order mark,
 # Latin-1, two objects, white space only, empty.
 FILES = {
-    "a.json": b'{\n  "url":"30-19-45:43 url","review":"positive"\n}',
+    "a.json": b'{\n\t"review": "positive",\n\n\t"url": "https://shop.example/lamp"\n}',
     "b.json": b'{\r\n "url": "u", "review": "negative"\r\n}\r\n',
     "c.json": b'\xef\xbb\xbf{"url":"u","review":"positive"}',
     "d.json": '{"url":"café","review":"positive"}'.encode("latin-1"),
@@ -105,3 +105,49 @@ def test_publish_attributes_travel_with_the_publish_only(spark, scratch):
     logged = M.read_message_log(spark, f"{scratch}/log")
     assert logged.columns == [f.name for f in M.ENVELOPE.fields]
     assert logged.first().message_id == out.first().message_id
+
+
+def _age(folder, days):
+    """Date every data file in the folder this many days back."""
+    then = time.time() - days * 86_400
+    for place, _, names in os.walk(folder):
+        for name in names:
+            os.utime(os.path.join(place, name), (then, then))
+
+
+def test_old_files_that_arrive_late_are_read(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+
+    def arrive(name, days):
+        with open(f"{landing}/{name}", "wb") as fh:
+            fh.write(FILES["b.json"])
+        os.utime(f"{landing}/{name}", (time.time() - days * 86_400,) * 2)
+
+    def run():
+        (M.read_message_file_stream(spark, landing).writeStream.format("parquet").option("path", f"{scratch}/out")
+         .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start().awaitTermination())
+
+    arrive("first.json", 0)
+    run()
+    arrive("old.json", 9)
+    arrive("new.json", 0)
+    run()
+    assert spark.read.parquet(f"{scratch}/out").count() == 3
+
+
+def test_message_log_stream_resumes_with_files_unread_and_old_ones_added(spark, scratch):
+    log, mirror = f"{scratch}/log", f"{scratch}/mirror"
+    payloads = spark.createDataFrame([(bytearray(FILES["b.json"]),)], "value binary")
+    for _ in range(3):
+        M.publish_messages(payloads, log, "reviews-main")
+    once = {"once": True}  # takes one file and leaves two unread
+    RS.mirror_stream(M.read_message_stream(spark, log, max_files_per_trigger=1), mirror, f"{scratch}/ckpt",
+                     once).awaitTermination()
+    M.publish_messages(payloads, f"{scratch}/elsewhere", "reviews-main")
+    _age(f"{scratch}/elsewhere", 9)
+    os.rename(f"{scratch}/elsewhere", f"{log}/moved-here")
+    RS.mirror_stream(M.read_message_stream(spark, log, max_files_per_trigger=1), mirror,
+                     f"{scratch}/ckpt").awaitTermination()
+    ids = [row.message_id for row in spark.read.parquet(mirror).collect()]
+    assert len(ids) == len(set(ids)) == 4

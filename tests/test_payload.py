@@ -210,3 +210,11 @@ def test_parse_matches_python_on_seeded_random_payloads(spark):
     mismatches = [p for i, p in enumerate(payloads)
                   if (got[i].error, got[i].url, got[i].review) != classify(p)[:3]]
     assert mismatches == []
+
+
+def test_deep_and_long_values_of_ignored_keys_are_accepted(spark):
+    # Payloads made up for the test.
+    ends = ', "url": "u", "review": "positive"}'
+    values = ['{"x": ' + "[" * 1_100 + "]" * 1_100 + ends, '{"x": ' + "7" * 1_100 + ends, '{"x": NaN' + ends]
+    rows = spark.createDataFrame([(bytearray(v.encode()),) for v in values], "value binary")
+    assert [(r.error, r.url) for r in R.parse_reviews(rows).collect()] == [(None, "u")] * 3

@@ -44,7 +44,7 @@ def test_cluster_session_needs_a_shared_folder():
 def test_local_session_gets_a_private_folder():
     session = _Session("local[2]")
     root = runtime.shared_root(session)
-    assert session.conf.get("spark.checkpoint.dir") == root
+    assert session.sparkContext.getCheckpointDir() == root == runtime.shared_root(session)
     assert runtime.new_run_folder(session, "job").startswith(root + "/windowpane/job-")
 
 

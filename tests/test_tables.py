@@ -119,3 +119,20 @@ def test_names_that_reach_paths_or_sql_are_checked(spark, scratch):
         with pytest.raises(ValueError):
             T.register_table(spark, bad, loc, T.STATS_FIELDS)
     assert T.read_table(spark, loc, T.STATS_FIELDS).count() == 0
+
+
+def test_required_null_fails_a_count(spark, sf001):
+    archive = spark.read.parquet(os.path.join(sf001, "stats_archive.parquet"))
+    strict = T.schema_from_sheet(_sheets(spark, sf001), "schema_strict")
+    with pytest.raises(PySparkException, match="REQUIRED"):
+        T.conform(archive, strict).count()
+
+
+def test_load_written_again_without_rows_is_empty(spark, scratch):
+    table = f"{scratch}/t"
+    T.create_table(spark, table, T.STATS_FIELDS)
+    T.write_load(_stats(spark, 3), table, T.STATS_FIELDS, "monday")
+    T.write_load(_stats(spark, 2), table, T.STATS_FIELDS, "tuesday")
+    T.write_load(_stats(spark, 3).where("num_reviews > 9"), table, T.STATS_FIELDS, "monday")
+    assert T.read_table(spark, table, T.STATS_FIELDS, load_id="monday").count() == 0
+    assert T.read_table(spark, table, T.STATS_FIELDS).count() == 2

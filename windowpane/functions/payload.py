@@ -39,6 +39,9 @@ _JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
     "allowNumericLeadingZeros": "false",
     "allowNonNumericNumbers": "true",
+    # Ignored keys may hold values of any depth and length.
+    "maxNestingDepth": "2147483647",
+    "maxNumLen": "2147483647",
     "mode": "PERMISSIVE",
 }
 
@@ -64,13 +67,12 @@ def json_element_count(text: Column) -> Column:
 
     Null when the wrapped text is not valid JSON.  ``json_array_length``
     tokenises strictly and cheaply but refuses NaN and Infinity, which
-    count as numbers here; the few payloads holding those words are read
-    with ``from_json`` instead.
+    count as numbers here, and very deep or long values; what it refuses is
+    read with ``from_json``.
     """
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    non_numeric = text.contains("NaN") | text.contains("Infinity")
-    return (F.when(non_numeric, F.size(F.from_json(wrapped, _ARRAY_SCHEMA, _JSON_OPTIONS)))
-            .otherwise(F.call_function("json_array_length", wrapped)))
+    return F.coalesce(F.call_function("json_array_length", wrapped),
+                      F.array_size(F.from_json(wrapped, _ARRAY_SCHEMA, _JSON_OPTIONS)))
 
 
 def json_url_review(text: Column) -> Column:
@@ -94,6 +96,23 @@ def variant_string(v: Column) -> Column:
                   F.call_function("variant_get", v, F.lit("$"), F.lit("string")))
 
 
+def url_review_json(value: Column, url: Column, review: Column) -> Column:
+    """Compact JSON of the url and review of an accepted payload.
+
+    Reviews that are no strings are read from the payload again as text, since
+    a variant would round integers of more than 38 digits.
+    """
+    def written(name: str, field: Column) -> Column:
+        only = F.to_json(F.struct(field.alias(name)), {"ignoreNullFields": "false"})
+        return F.substring(only, 2, F.length(only) - 2)
+
+    as_text = F.from_json(value.cast("string"), "review string", _JSON_OPTIONS).getField("review")
+    number = variant_type(review).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)") & as_text.rlike("^-?[0-9]+$")
+    return F.concat(F.lit("{"), written("url", url), F.lit(","),
+                    F.when(number, F.concat(F.lit('"review":'), as_text)).otherwise(written("review", review)),
+                    F.lit("}"))
+
+
 def reject_reason(text: Column, element_count: Column, fields: Column) -> Column:
     """The first reason to reject a message, or null when it is accepted."""
     one_object = F.coalesce(element_count == 1, F.lit(False)) & fields.isNotNull()

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+_LONGEST = 2**63 - 1
 
 
 def window_seconds(seconds: float) -> int:
@@ -27,9 +28,12 @@ def window_seconds(seconds: float) -> int:
 
 
 def window_start(ts: Column, length_seconds: Column | int) -> Column:
-    """Start of the tumbling window holding ``ts``; the length may be a column."""
-    length = (F.lit(int(length_seconds)) if isinstance(length_seconds, int)
-              else length_seconds).cast("bigint") * F.lit(MICROS_PER_SECOND)
+    """Start of the tumbling window holding ``ts``; the length may be a column.
+
+    A length beyond the range of timestamps gives one window from the epoch on.
+    """
+    seconds = F.lit(int(length_seconds)) if isinstance(length_seconds, int) else length_seconds
+    length = F.coalesce(F.try_multiply(seconds.cast("bigint"), F.lit(MICROS_PER_SECOND)), F.lit(_LONGEST))
     micros = F.unix_micros(ts)
     return F.timestamp_micros(micros - F.pmod(micros, length))
 

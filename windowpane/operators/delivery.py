@@ -72,29 +72,30 @@ def late_delivery_report(reviews: DataFrame, trigger_seconds: int = 60,
     micro-batches as slices of pull time aligned to the epoch, one stream
     per topic.  Spark drops a message in a batch when its window ended at or
     before the watermark of two batches back: the latest publish time seen
-    up to that batch, minus the delay.  ``reviews`` holds accepted reviews
-    (``topic``, ``publish_time``, ``pull_time``).  Output, per topic and
-    publish hour: ``num_rows`` and, for each delay, ``dropped_<delay>``.
-
-    The per-slice marks have one row per topic and non-empty trigger slice,
-    so their size follows the time span, not the message count.  The input
-    is read twice (marks, then the rows they judge); pass a staged table
-    rather than an expensive plan.
+    up to that batch, minus the delay.  A trigger without messages counts as a
+    batch, since it moves the watermark too.  ``reviews`` holds accepted
+    reviews (``topic``, ``publish_time``, ``pull_time``).  Output, per topic
+    and publish hour: ``num_rows`` and, for each delay, ``dropped_<delay>``.
+
+    Messages are counted per slice and window first, so that a busy minute
+    doesn't meet in one task; only counts are joined with the marks.
     """
     trigger_us = int(trigger_seconds) * 1_000_000
     start = window_start(F.col("publish_time"), int(window_seconds))
-    rows = reviews.select(
+    counts = (reviews.select(
         "topic", "publish_time",
         F.expr(f"unix_micros(pull_time) div {trigger_us}").alias("slice"),
+        window_start(F.col("publish_time"), 3600).alias("publish_hour"),
         window_end(start, int(window_seconds)).alias("window_end"))
-    per_slice = rows.groupBy("topic", "slice").agg(F.max("publish_time").alias("latest"))
-    two_back = Window.partitionBy("topic").orderBy("slice").rowsBetween(Window.unboundedPreceding, -2)
+        .groupBy("topic", "slice", "publish_hour", "window_end")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("publish_time").alias("latest")))
+    per_slice = counts.groupBy("topic", "slice").agg(F.max("latest").alias("latest"))
+    two_back = Window.partitionBy("topic").orderBy("slice").rangeBetween(Window.unboundedPreceding, -2)
     marks = per_slice.select("topic", "slice", F.max("latest").over(two_back).alias("mark"))
-    joined = rows.join(marks, ["topic", "slice"])
-    aggs = [F.count(F.lit(1)).alias("num_rows")]
+    joined = counts.join(marks, ["topic", "slice"])
+    aggs = [F.sum("n").alias("num_rows")]
     for delay in delays:
         late = F.col("window_end") <= F.col("mark") - F.expr(f"INTERVAL {int(delay)} SECONDS")
         label = f"{delay // 60}m" if delay < 3600 else f"{delay // 3600}h"
-        aggs.append(F.count(F.when(late, True)).alias(f"dropped_{label}"))
-    hour = window_start(F.col("publish_time"), 3600)
-    return joined.groupBy("topic", hour.alias("publish_hour")).agg(*aggs)
+        aggs.append(F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias(f"dropped_{label}"))
+    return joined.groupBy("topic", "publish_hour").agg(*aggs)

@@ -9,6 +9,7 @@ costs a re-read of the staged table rather than a re-parse of the log.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 import uuid
@@ -115,11 +116,13 @@ def strict_review_stats_job(messages: DataFrame, table: str, seconds: int = 60,
 
 # -- several configured jobs in one pass -------------------------------------
 
-# Upper bound on configured jobs; settings are configuration, read on the driver.
-MAX_JOBS = 1_000
+JOB_STATS_SCHEMA = ("job_id string, dataset string, table_name string, window_start timestamp, url string, "
+                    "num_reviews bigint, score double, first_date timestamp, last_date timestamp, job_key string")
 
-_JOB_ARRAY = ("array<struct<job_id: string, topic: string, window_seconds: bigint, "
-              "dataset: string, table_name: string>>")
+
+def job_key(job_id: str) -> str:
+    """A plain name for a job's folders and loads, different for every job id."""
+    return hashlib.sha1(job_id.encode("utf-8")).hexdigest()[:16]
 
 
 def settings_with_validity(settings: DataFrame) -> DataFrame:
@@ -146,84 +149,82 @@ def settings_with_validity(settings: DataFrame) -> DataFrame:
 def valid_jobs(settings: DataFrame) -> tuple[list, DataFrame]:
     """The valid job settings, on the driver, and the invalid ones, reported.
 
-    Settings are configuration: at most ``MAX_JOBS`` rows are brought to
-    the driver, and more raise.  Invalid settings are logged, not run.
+    Each valid job is started by the driver, which therefore needs its row.
+    Invalid settings are logged, not run.
     """
     checked = settings_with_validity(settings)
     invalid = checked.where(F.col("problem").isNotNull()).select("job_id", "problem")
-    jobs = (checked.where(F.col("problem").isNull())
-            .select("job_id", "topic", "window_seconds", "dataset", "table_name")
-            .orderBy("job_id").limit(MAX_JOBS + 1).collect())
-    if len(jobs) > MAX_JOBS:
-        raise ValueError(f"more than {MAX_JOBS} configured jobs")
-    for bad in invalid.collect():
+    for bad in invalid.toLocalIterator():
         log.warning("job %s not run: %s", bad.job_id, bad.problem)
-    return jobs, invalid
+    return _runnable(checked).orderBy("job_id").collect(), invalid
+
 
+def _runnable(checked: DataFrame) -> DataFrame:
+    return (checked.where(F.col("problem").isNull())
+            .select("job_id", "topic", "window_seconds", "dataset", "table_name"))
 
-def configured_stats(reviews: DataFrame, jobs: list) -> DataFrame:
+
+def configured_stats(reviews: DataFrame, jobs: DataFrame) -> DataFrame:
     """Window statistics for every job, in one pass over the reviews.
 
-    ``jobs`` are rows with ``job_id``, ``topic``, ``window_seconds``,
+    ``jobs`` has the columns ``job_id``, ``topic``, ``window_seconds``,
     ``dataset`` and ``table_name``.  Each review is counted once for every
     job reading its topic (compared exactly), with that job's window length.
-    The job list is embedded in the plan as a literal array, so no join or
-    broadcast is needed.
     """
-    if len(jobs) > MAX_JOBS:
-        raise ValueError(f"more than {MAX_JOBS} configured jobs")
-    job_array = F.array(*[F.struct(
-        F.lit(j.job_id).alias("job_id"), F.lit(j.topic).alias("topic"),
-        F.lit(int(j.window_seconds)).alias("window_seconds"),
-        F.lit(j.dataset).alias("dataset"), F.lit(j.table_name).alias("table_name"))
-        for j in jobs]).cast(_JOB_ARRAY)
-    per_job = reviews.select(
-        "*", F.explode(F.filter(job_array, lambda j: j["topic"] == F.col("topic"))).alias("job"))
-    start = window_start(F.col("publish_time"), F.col("job.window_seconds"))
-    return (per_job
-            .groupBy(F.col("job.job_id").alias("job_id"), F.col("job.dataset").alias("dataset"),
-                     F.col("job.table_name").alias("table_name"),
-                     start.alias("window_start"), "url")
+    start = window_start(F.col("publish_time"), F.col("window_seconds"))
+    return (reviews.join(jobs, "topic")
+            .groupBy("job_id", "dataset", "table_name", start.alias("window_start"), "url")
             .agg(F.count(F.lit(1)).alias("num_reviews"), F.avg("score").alias("score"),
                  F.min("processing_time").alias("first_date"),
                  F.max("processing_time").alias("last_date")))
 
 
 def configured_jobs_run(messages: DataFrame, settings: DataFrame, table_for,
-                        staging: str, checkpoints: str,
-                        clock: str | None = "pull_time") -> tuple[DataFrame, DataFrame]:
+                        staging: str, checkpoints: str, quarantine: str | None = None,
+                        clock: str | None = "pull_time",
+                        run_id: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Run review statistics for every valid configured job.
 
     ``table_for(dataset, table_name)`` gives each job's output location.
-    Invalid settings are reported, not run.  The statistics of all jobs are
-    staged once; then each job's rows are appended to its own table as one
-    load, and the load is recorded in the job's own checkpoint folder, so a
-    re-run skips jobs that are already done.  Returns the staged statistics
-    and the invalid settings.
+    Invalid settings are reported, not run.  The messages are parsed once;
+    rejected ones go to ``quarantine`` with their topic and reason.  The
+    statistics are staged by job, and each job's rows are appended to its own
+    table as one load, named after the job and ``run_id``.  The load is recorded
+    in the job's own checkpoint folder: running again with the same ``run_id``
+    (and new staging folders) skips jobs that are done, and a new run, the
+    default, counts the messages it is given anew.  Returns the staged
+    statistics and the invalid settings.
     """
     spark = messages.sparkSession
+    run_id = run_id or uuid.uuid4().hex[:12]
     jobs, invalid = valid_jobs(settings)
-    topics = sorted({j.topic for j in jobs})
-    reviews = R.prepare_reviews(messages.where(F.col("topic").isin(topics)), clock=clock)
-    configured_stats(reviews, jobs).write.mode("error").parquet(staging)
-    staged = spark.read.parquet(staging)
+    runnable = _runnable(settings_with_validity(settings))
+    wanted = messages.join(runnable.select("topic").distinct(), "topic", "left_semi").select(messages.columns)
+    outcomes = stage_parsed(wanted, f"{staging.rstrip('/')}/parsed", clock)
+    if quarantine:
+        write_quarantine(outcomes, quarantine, f"jobs-{run_id}")
+    stats = configured_stats(outcomes.where(F.col("outcome") == "accepted"), runnable)
+    by_job = f"{staging.rstrip('/')}/stats"
+    (stats.withColumn("job_key", F.substring(F.sha1("job_id"), 1, 16))
+     .write.mode("error").partitionBy("job_key").parquet(by_job))
+    staged = spark.read.schema(JOB_STATS_SCHEMA).parquet(by_job)
 
     def append_job(j) -> None:
-        done = f"{checkpoints}/{j.job_id}/done.txt"
+        key = job_key(j.job_id)
+        done = f"{checkpoints}/{key}/{run_id}.txt"
         if storage.exists(spark, done):
             return
         table = table_for(j.dataset, j.table_name)
         T.create_table(spark, table, T.STATS_FIELDS)
-        load_id = f"job-{re.sub(r'[^A-Za-z0-9_.-]', '_', j.job_id)}"
-        T.write_load(staged.where(F.col("job_id") == j.job_id), table, T.STATS_FIELDS,
-                     load_id, check=False)
+        load_id = f"job-{key}-{run_id}"
+        T.write_load(staged.where(F.col("job_key") == key), table, T.STATS_FIELDS, load_id, check=False)
         storage.write_text(spark, done, load_id)
 
     # The per-job appends are small and independent: submit them together.
     with ThreadPoolExecutor(max_workers=max(1, min(8, len(jobs)))) as pool:
         for finished in [pool.submit(append_job, j) for j in jobs]:
             finished.result()
-    return staged, invalid
+    return staged.drop("job_key"), invalid
 
 
 def backfill_review_stats(messages: DataFrame, table: str, staging: str,

@@ -282,7 +282,7 @@ per_slice AS (SELECT topic, slice, max(publish_time) AS latest FROM rows GROUP B
 marks AS (
   SELECT topic, slice,
          max(latest) OVER (PARTITION BY topic ORDER BY slice
-                           ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS mark
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS mark
   FROM per_slice
 )
 SELECT r.topic, make_timestamp(epoch_us(r.publish_time) // 3600000000 * 3600000000) AS publish_hour,

@@ -11,11 +11,10 @@ read back.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windowpane.functions import payload as P
 from windowpane.operators import delivery as D
 from windowpane.operators import reviews as R
 from windowpane.operators import stats as S
@@ -24,8 +23,6 @@ from windowpane.runtime import new_run_folder
 from windowpane.sources import messages as M
 from windowpane.sources import tables as T
 
-log = logging.getLogger(__name__)
-
 WINDOW_SECONDS = 60
 MAIN_TOPIC = "reviews-main"
 CLEAN_TOPIC = "reviews-clean"
@@ -60,6 +57,7 @@ class RunSpace:
 
     def __init__(self, spark: SparkSession, job: str):
         self.root = new_run_folder(spark, job)
+        self.database = self.root.rsplit("/", 1)[1].replace("-", "_")
         self.warehouse = f"{self.root}/warehouse"
         self.quarantine = f"{self.root}/quarantine"
         self.staging = f"{self.root}/staging"
@@ -207,19 +205,15 @@ def review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strict_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The statistics job in fail mode; returns what the output table holds after it.
+    """The statistics job in fail mode, into a new table; returns its rows.
 
-    A rejected message fails the job before anything is written, so over a
-    log with bad messages the table, and the result, stay empty; the
-    failure is logged with the message and reason.
+    A rejected message fails the job with an error naming it and the reason,
+    before anything is written.
     """
     run = RunSpace(spark, "strict_review_stats")
     table = run.table("review_stats", "url_stats")
     T.create_table(spark, table, T.STATS_FIELDS)
-    try:
-        B.strict_review_stats_job(review_log(spark, tables_dir), table, seconds=WINDOW_SECONDS)
-    except R.RejectedMessageError as err:
-        log.error("strict review statistics failed: %s", err)
+    B.strict_review_stats_job(review_log(spark, tables_dir), table, seconds=WINDOW_SECONDS)
     return T.read_table(spark, table, T.STATS_FIELDS)
 
 
@@ -235,13 +229,20 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def create_stats_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the statistics table from the declared sheet and report its columns."""
+    """Create the database and statistics table of the declared sheet, and report its columns.
+
+    The table can be queried by name, in a database of this run's own.  Types
+    and nullability are those stored with the table, positions the sheet's.
+    """
     run = RunSpace(spark, "create_stats_table")
     sheets = spark.read.parquet(table_path(tables_dir, "table_fields"))
     fields = T.schema_from_sheet(sheets, OUTPUT_SHEET)
-    T.create_table(spark, run.table("review_stats", "url_stats"), fields)
-    return (T.declared_fields(sheets.where(F.col("sheet") == OUTPUT_SHEET))
-            .select("position", "name", "data_type", "nullable"))
+    location = run.table("review_stats", "url_stats")
+    T.register_table(spark, f"{run.database}.url_stats", location, fields, database_location=run.warehouse)
+    columns = spark.createDataFrame(T.table_columns(T.existing_schema(spark, location)),
+                                    "column int, name string, data_type string, nullable boolean")
+    positions = T.declared_fields(sheets.where(F.col("sheet") == OUTPUT_SHEET)).select("position", "name")
+    return columns.join(positions, "name").select("position", "name", "data_type", "nullable")
 
 
 def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,9 +257,7 @@ def republish_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish each accepted review again as compact JSON of url and review only."""
     run = RunSpace(spark, "republish_reviews")
     accepted = _accepted(spark, tables_dir)
-    clean = F.to_json(F.struct(F.col("url_variant").alias("url"),
-                               F.col("review_variant").alias("review")),
-                      {"ignoreNullFields": "false"})
+    clean = P.url_review_json(F.col("value"), F.col("url_variant"), F.col("review_variant"))
     published = M.publish_messages(
         accepted, run.topic(CLEAN_TOPIC), CLEAN_TOPIC,
         value=F.encode(clean, "UTF-8"),
@@ -288,7 +287,7 @@ def configured_review_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = RunSpace(spark, "configured_review_jobs")
     settings = spark.read.parquet(table_path(tables_dir, "job_settings"))
     staged, _ = B.configured_jobs_run(review_log(spark, tables_dir), settings, run.table,
-                                      run.staging, run.checkpoints)
+                                      run.staging, run.checkpoints, quarantine=run.quarantine)
     return staged.select("job_id", "dataset", "table_name", "url", "num_reviews", "score",
                          "first_date", "last_date")
 

@@ -34,8 +34,7 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: point it at a folder that all "
                 "executors share before running windowpane jobs on a cluster")
-        root = tempfile.mkdtemp(prefix="windowpane-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.sparkContext.getCheckpointDir() or tempfile.mkdtemp(prefix="windowpane-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -49,6 +49,10 @@ FILE_LISTING = StructType([
     StructField("content", BinaryType()),
 ])
 
+# File streams otherwise skip files much older than the newest one they have
+# read, and so lose messages that were written late or copied with their times.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 # A publish time far beyond any real message.  A valid message with this
 # time moves the event-time watermark past every real window, so that a
 # finite replay emits all of them; its own window never closes.
@@ -81,7 +85,18 @@ def read_message_stream(spark: SparkSession, path: str,
     records which files were read, so a restarted query resumes without
     repeats or gaps.
     """
-    reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(ENVELOPE).options(recursiveFileLookup="true", **ANY_FILE_AGE)
+    if file_filter:
+        reader = reader.option("pathGlobFilter", file_filter)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
+
+
+def read_file_listing_stream(spark: SparkSession, path: str, file_filter: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read landing-folder listings that are kept as a table, as a stream."""
+    reader = spark.readStream.schema(FILE_LISTING).options(**ANY_FILE_AGE)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
@@ -122,7 +137,7 @@ def read_message_file_stream(spark: SparkSession, folder: str,
     also across restarts.
     """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
-              .option("recursiveFileLookup", "true"))
+              .options(recursiveFileLookup="true", **ANY_FILE_AGE))
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:

@@ -35,6 +35,13 @@ def has_data_files(spark: SparkSession, folder: str) -> bool:
     return False
 
 
+def data_files(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the visible files directly in ``folder``; none if it does not exist."""
+    fs, p = _resolve(spark, folder)
+    names = {status.getPath().getName() for status in fs.listStatus(p)} if fs.exists(p) else set()
+    return {name for name in names if not name.startswith(("_", "."))}
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The UTF-8 text of a small file, or None when it does not exist."""
     fs, p = _resolve(spark, path)

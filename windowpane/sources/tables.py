@@ -19,7 +19,7 @@ import json
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
 
@@ -43,9 +43,6 @@ DECLARED_MODES = {"": True, "NULLABLE": True, "REQUIRED": False}
 
 _NAME_PATTERN = r"^[A-Za-z_][A-Za-z0-9_]*\z"
 
-# Upper bound on the fields of one schema sheet; sheets are configuration.
-MAX_FIELDS = 10_000
-
 
 class SchemaMismatchError(RuntimeError):
     """An existing table's columns differ from the declared ones."""
@@ -99,11 +96,9 @@ def schema_from_sheet(sheet_rows: DataFrame, sheet: str) -> list[Field]:
     The sheet is configuration, so its rows are brought to the driver.
     """
     rows = (declared_fields(sheet_rows.where(F.col("sheet") == sheet))
-            .orderBy("position").limit(MAX_FIELDS + 1).collect())
+            .orderBy("position").collect())
     if not rows:
         raise DeclaredSchemaError(f"schema sheet {sheet!r} declares no fields")
-    if len(rows) > MAX_FIELDS:
-        raise DeclaredSchemaError(f"schema sheet {sheet!r} has more than {MAX_FIELDS} fields")
     fields = []
     for r in rows:
         if r.data_type is None:
@@ -133,19 +128,19 @@ def conform(rows: DataFrame, fields: list[Field]) -> DataFrame:
     """Order and cast columns to the declared fields; refuse nulls where REQUIRED.
 
     A declared column missing from ``rows`` fails at once.  A null in a
-    REQUIRED column fails the job when the rows are computed, so a write of
-    them commits nothing.
+    REQUIRED column fails the job when the rows are computed or counted, so a
+    write of them commits nothing.  The check is a filter, which stays in the
+    plan even where its column is not read.
     """
     missing = [f.name for f in fields if f.name not in rows.columns]
     if missing:
         raise DeclaredSchemaError(f"declared columns missing from the rows: {missing}")
-    cols: list[Column] = []
+    conformed = rows.select(*[F.col(f.name).cast(f.data_type).alias(f.name) for f in fields])
     for f in fields:
-        c = F.col(f.name).cast(f.data_type)
         if not f.nullable:
-            c = F.coalesce(c, F.raise_error(F.lit(f"null in REQUIRED column {f.name}")))
-        cols.append(c.alias(f.name))
-    return rows.select(*cols)
+            fail = F.raise_error(F.lit(f"null in REQUIRED column {f.name}")).cast("boolean")
+            conformed = conformed.where(F.when(F.col(f.name).isNull(), fail).otherwise(F.lit(True)))
+    return conformed
 
 
 def _marker(location: str) -> str:
@@ -215,10 +210,12 @@ def _quoted_name(name: str) -> str:
     return ".".join(f"`{p}`" for p in parts)
 
 
-def register_table(spark: SparkSession, name: str, location: str, fields: list[Field]) -> None:
+def register_table(spark: SparkSession, name: str, location: str, fields: list[Field],
+                   database_location: str | None = None) -> None:
     """Make a table queryable by name (``DATABASE.TABLE``) in the session catalog.
 
-    Creates the database and the table if absent (``IF NOT EXISTS``), as an
+    Creates the database (at ``database_location``, or where the session keeps
+    its databases) and the table if absent (``IF NOT EXISTS``), as an
     external Parquet table partitioned by ``load_id`` over ``location``, and
     registers the loads already there.  A name already registered with other
     columns or another location raises ``SchemaMismatchError``.
@@ -226,7 +223,8 @@ def register_table(spark: SparkSession, name: str, location: str, fields: list[F
     quoted = _quoted_name(name)
     database = name.split(".")[0]
     create_table(spark, location, fields)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    place = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{place}")
     declared = struct_type(fields)
     if spark.catalog.tableExists(name):
         found = spark.table(name).schema
@@ -248,7 +246,8 @@ def write_load(rows: DataFrame, location: str, fields: list[Field], load_id: str
 
     The table's schema is compared with ``fields`` first.  The write commits
     all of its files or none, so a failed write leaves the table unchanged,
-    and writing the same load again replaces it instead of adding rows.
+    and writing the same load again replaces it instead of adding rows; a
+    load written again without rows ends up empty.
     With ``catalog_name`` (see ``register_table``) the load is also added to
     the catalog table, so queries by name see it.
     """
@@ -256,12 +255,18 @@ def write_load(rows: DataFrame, location: str, fields: list[Field], load_id: str
         raise ValueError(f"load id must be a plain name: {load_id!r}")
     if check:
         check_table(rows.sparkSession, location, fields)
+    folder = f"{location.rstrip('/')}/{LOAD_COLUMN}={load_id}"
+    before = storage.data_files(rows.sparkSession, folder)
     (conform(rows, fields)
      .withColumn(LOAD_COLUMN, F.lit(load_id))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(LOAD_COLUMN)
      .parquet(location))
+    if before and before == storage.data_files(rows.sparkSession, folder):
+        # Nothing to write replaces nothing: put an empty file in place of the old rows.
+        (rows.sparkSession.createDataFrame([], struct_type(fields)).coalesce(1)
+         .write.mode("overwrite").parquet(folder))
     if catalog_name:
         quoted = _quoted_name(catalog_name)
         spark = rows.sparkSession

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from windowpane.operators import reviews as R
 from windowpane.operators import stats as S
-from windowpane.plans.batch import QUARANTINE_FIELDS
+from windowpane.plans.batch import QUARANTINE_FIELDS, job_key
 from windowpane.sources import messages as M
 from windowpane.sources import tables as T
 
@@ -137,7 +137,7 @@ def accepted_stream(spark: SparkSession, parsed_log: str,
     Files are read in the order they were committed; a file limit per
     micro-batch makes the statistics batches follow the parse batches.
     """
-    reader = spark.readStream.schema(R.OUTCOME_SCHEMA)
+    reader = spark.readStream.schema(R.OUTCOME_SCHEMA).options(**M.ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(parsed_log).where(F.col("outcome") == "accepted")
@@ -239,6 +239,11 @@ def run_review_stats_available(messages: DataFrame, table: str, checkpoint: str,
                                   state_partitions=state_partitions)])
 
 
+def job_checkpoint(checkpoint_root: str, job_id: str) -> str:
+    """The checkpoint folder of one configured job."""
+    return f"{checkpoint_root.rstrip('/')}/{job_key(job_id)}"
+
+
 def start_configured_stats(spark: SparkSession, parsed_log: str, jobs: list, table_for,
                            checkpoint_root: str,
                            watermark_delay_seconds: int | None = None,
@@ -259,7 +264,7 @@ def start_configured_stats(spark: SparkSession, parsed_log: str, jobs: list, tab
         table = table_for(job.dataset, job.table_name)
         T.create_table(spark, table, fields)
         use_state_store(spark)
-        ckpt = f"{checkpoint_root.rstrip('/')}/{job.job_id}"
+        ckpt = job_checkpoint(checkpoint_root, job.job_id)
         reviews = accepted_stream(spark, parsed_log).where(F.col("topic") == job.topic)
         stats = window_stats_stream(reviews, int(job.window_seconds), watermark_delay_seconds)
         writer = (stats.writeStream.outputMode("append")
