@@ -1,12 +1,17 @@
 """Find and remove passages that other documents hold too, word for word or nearly so.
 
 A paragraph here is the shortest run of whole sentences with a given number of
-words, and one starts at every sentence.  A long passage therefore holds a
-paragraph of its own wherever it stands in a document, whatever surrounds it.
-
-Paragraphs get MinHash values, grouped into bands.  Those that agree in a band
-collide and are compared with the first of them by exact Jaccard similarity.
-Connected paragraphs form a cluster, of which the first stays.
+words, and one starts at every sentence that isn't very short.  Some words, chosen
+by their hash, end a sentence too, and some short sentences count as long ones, so
+that text without the usual punctuation is cut as well.  All this depends on the
+words at the cut alone.  A long passage therefore holds paragraphs of its own
+wherever it stands in a document, whatever surrounds it.
+
+Paragraphs get MinHash values, grouped into bands, and a digest as one more
+band.  Those that agree in a band collide with the first of them.  Equal digests
+are equal paragraphs; one of these stands for all when the others are compared
+by exact Jaccard similarity.  Connected paragraphs form a cluster, of which the
+first stays.
 """
 
 from __future__ import annotations
@@ -23,16 +28,20 @@ from windowpane.llm.components import connected_components
 from windowpane.llm.encoding import bound_batches
 from windowpane.runtime import shared_root
 
-PARAGRAPH_WORDS = 40
+PARAGRAPH_WORDS = 25
 SHINGLE_WORDS = 5
 PERCENT = 80
-# Four bands of two values: paragraphs of similarity 0.8 collide with probability
-# 0.98 and those of 0.9 with 0.999; of 0.1 or less, one pair in 25 collides at most.
-BANDS = 4
+SENTENCE_WORDS = 5  # a paragraph starts at a sentence of this many words or more,
+SHORT_SHARE = 4     # and at one in this many of the shorter ones
+CUT_SHARE = 32      # one in this many words ends a sentence
+# Three bands of two values: paragraphs of similarity 0.8 collide with probability
+# 0.95 and those of 0.9 with 0.99, and a passage holds several of them; of those
+# with 0.1 or less, one pair in 33 collides at most.
+BANDS = 3
 BAND_VALUES = 2
 _SEEDS = words.mixed(np.arange(1, BANDS * BAND_VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 _ENDS_SENTENCE = np.zeros(256, bool)
-_ENDS_SENTENCE[list(b".!?:;|)]}>*#$%&")] = True
+_ENDS_SENTENCE[list(b".!?:;|")] = True
 
 
 class Paragraphs:
@@ -46,29 +55,40 @@ class Paragraphs:
             self.first = self.end = self.char_start = self.char_end = np.zeros(0, np.int64)
             return
         lines = np.cumsum(data == ord("\n"))[starts]
-        last = np.append(_ENDS_SENTENCE[data[ends[:-1] - 1]] | (lines[1:] > lines[:-1]), True)
-        sentence_ends = np.flatnonzero(last) + 1
+        last = np.append(_ENDS_SENTENCE[data[ends[:-1] - 1]] | (lines[1:] > lines[:-1])
+                         | (self.hashes[:-1] % np.uint64(CUT_SHARE) == 0), True)
+        sentence_ends = _with_cuts(np.flatnonzero(last) + 1, least_words)
         first = np.append(0, sentence_ends[:-1])
-        first = first[first + least_words <= len(starts)]
+        long = (sentence_ends - first >= SENTENCE_WORDS) | (self.hashes[first] % np.uint64(SHORT_SHARE) == 1)
+        first = first[long & (first + least_words <= len(starts))]
         self.first, self.end = first, sentence_ends[np.searchsorted(sentence_ends, first + least_words)]
         points = np.cumsum((data & 0xC0) != 0x80)  # code points up to and with each byte
         self.char_start, self.char_end = points[starts[self.first]] - 1, points[ends[self.end - 1] - 1]
 
     def band_keys(self) -> np.ndarray:
-        """Keys of each paragraph (row) in each band (column)."""
+        """Keys of each paragraph (row): the digest of its shingles, then each band's."""
         if not len(self.first):
-            return np.zeros((0, BANDS), np.uint64)
+            return np.zeros((0, 1 + BANDS), np.uint64)
         shingles = words.run_hashes(self.hashes, SHINGLE_WORDS)
         # reduceat takes the minimum between each two bounds; every other one is a paragraph.
         bounds = np.column_stack([self.first, self.end - SHINGLE_WORDS + 1]).ravel()
-        keys = np.zeros((len(self.first), BANDS), np.uint64)
+        keys = np.zeros((len(self.first), 1 + BANDS), np.uint64)
+        keys[:, 0] = words.mixed(np.add.reduceat(np.append(words.mixed(shingles), np.uint64(0)), bounds)[::2])
         for k, seed in enumerate(_SEEDS):
             values = np.append((shingles ^ (shingles >> np.uint64(32))) * seed, np.uint64(0))
-            band = k // BAND_VALUES
+            band = 1 + k // BAND_VALUES
             keys[:, band] = words.mixed(keys[:, band] + np.minimum.reduceat(values, bounds)[::2] + np.uint64(band))
         return keys
 
 
+def _with_cuts(ends: np.ndarray, most: int) -> np.ndarray:
+    """Sentence ends, with more of them where a sentence goes on for over ``most`` words."""
+    starts = np.append(0, ends[:-1])
+    long = np.flatnonzero(ends - starts > most)
+    cuts = [np.arange(start + most, end, most) for start, end in zip(starts[long].tolist(), ends[long].tolist())]
+    return np.sort(np.concatenate([ends, *cuts])) if cuts else ends
+
+
 def repeated_passages(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Paragraphs that other documents repeat, with their cluster.
 
@@ -83,12 +103,16 @@ def repeated_passages(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     bound_batches(spark)
     shared_root(spark)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    pairs = _colliding(docs).checkpoint()
-    links = _similar(pairs, _paragraph_texts(docs, pairs), percent).checkpoint()
-
-    clusters = connected_components(links.select(_node("doc_id", "start").alias("a"), _node("hub_doc", "hub_start").alias("b")))
+    found = _colliding(docs).checkpoint()
+    equal = found.where("equal is not null").select("doc_id", "start", "end", F.col("equal").alias("hub"))
+    pairs = found.where("equal is null").select("doc_id", "start", "end", F.explode("near").alias("hub"))
+    links = equal.unionByName(_similar(pairs, _paragraph_texts(docs, pairs), percent)).select(
+        "doc_id", "start", "end", *[F.col(f"hub.{name}").alias(f"hub_{name}") for name in ("doc_id", "start", "end")]
+    ).checkpoint()
+
+    clusters = connected_components(links.select(_node("doc_id", "start").alias("a"), _node("hub_doc_id", "hub_start").alias("b")))
     paragraphs = (links.select("doc_id", "start", "end")
-                  .unionByName(links.select(F.col("hub_doc").alias("doc_id"), F.col("hub_start").alias("start"), F.col("hub_end").alias("end")))
+                  .unionByName(links.select(*[F.col(f"hub_{name}").alias(name) for name in ("doc_id", "start", "end")]))
                   .distinct().withColumn("id", _node("doc_id", "start"))
                   .join(clusters, "id").withColumnRenamed("component", "cluster"))
     firsts = paragraphs.groupBy("cluster").agg(F.min("doc_id").alias("first_doc"))
@@ -101,55 +125,52 @@ def _node(doc_id: str, start: str):
 
 
 def _colliding(docs: DataFrame) -> DataFrame:
-    """Paragraphs and the first one, of another document, that they share a band with."""
-    @F.pandas_udf("array<struct<start: int, keys: array<long>>>")
+    """Paragraphs with the first ones, of other documents, that share a band with them.
+
+    ``equal`` is the first one with the same digest.  Where there is none,
+    ``near`` lists those of the other bands.
+    """
+    @F.pandas_udf("array<struct<start: int, end: int, keys: array<long>>>")
     def keys_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield texts.map(_listed_keys)
 
-    keys = (docs.select("doc_id", F.explode(keys_of("text")).alias("paragraph"))
-            .select("doc_id", "paragraph.start", F.explode("paragraph.keys").alias("key")))
-    same_key = Window.partitionBy("key")
-    return (keys.withColumn("hub", F.min(F.struct("doc_id", "start")).over(same_key))
-            .where("hub.doc_id <> doc_id")
-            .select("doc_id", "start", F.col("hub.doc_id").alias("hub_doc"), F.col("hub.start").alias("hub_start")).distinct())
+    keys = (docs.select("doc_id", F.explode(keys_of("text")).alias("p"))
+            .select("doc_id", "p.start", "p.end", F.posexplode("p.keys").alias("band", "key")))
+    hub = F.min(F.struct("doc_id", "start", "end")).over(Window.partitionBy("key"))
+    return (keys.withColumn("hub", hub).where("hub.doc_id <> doc_id")
+            .groupBy("doc_id", "start", "end").agg(
+                F.min(F.when(F.col("band") == 0, F.col("hub"))).alias("equal"),
+                F.collect_set(F.when(F.col("band") > 0, F.col("hub"))).alias("near")))
 
 
 def _listed_keys(text: str | None) -> list[dict]:
     paragraphs = Paragraphs(text)
-    return [{"start": start, "keys": keys} for start, keys in
-            zip(paragraphs.char_start.tolist(), paragraphs.band_keys().view(np.int64))]
+    return [{"start": start, "end": end, "keys": keys} for start, end, keys in
+            zip(paragraphs.char_start.tolist(), paragraphs.char_end.tolist(), paragraphs.band_keys().view(np.int64))]
 
 
 def _paragraph_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Text and end of every paragraph in ``pairs``."""
-    wanted = (pairs.select("doc_id", "start")
-              .unionByName(pairs.select(F.col("hub_doc").alias("doc_id"), F.col("hub_start").alias("start")))
-              .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
-
-    @F.pandas_udf("array<struct<start: int, end: int, text: string>>")
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, starts in batches:
-            yield pd.Series([_cut_out(text, set(some)) for text, some in zip(texts, starts)], dtype=object)
-
-    return docs.join(wanted, "doc_id").select("doc_id", F.explode(cut("text", "starts")).alias("p")).select("doc_id", "p.*")
-
-
-def _cut_out(text: str | None, starts: set[int]) -> list[dict]:
-    paragraphs = Paragraphs(text)
-    return [{"start": start, "end": end, "text": text[start:end]} for start, end in
-            zip(paragraphs.char_start.tolist(), paragraphs.char_end.tolist()) if start in starts]
+    """``doc_id``, ``start`` and ``text`` of every paragraph in ``pairs``."""
+    spans = pairs.select("doc_id", F.struct("start", "end").alias("span")).unionByName(
+        pairs.select("hub.doc_id", F.struct("hub.start", "hub.end").alias("span")))
+    wanted = spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
+    return (docs.join(wanted, "doc_id")
+            .select("doc_id", F.explode(F.transform("spans", lambda span: F.struct(
+                span["start"].alias("start"),
+                F.substring(F.col("text"), span["start"] + 1, span["end"] - span["start"]).alias("text")))).alias("p"))
+            .select("doc_id", "p.*"))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     @F.pandas_udf("boolean")
     def similar(first: pd.Series, second: pd.Series) -> pd.Series:
-        return pd.Series([a == b or jaccard_percent(a, b) >= percent for a, b in zip(first, second)], dtype=bool)
+        return pd.Series([jaccard_percent(a, b) >= percent for a, b in zip(first, second)], dtype=bool)
 
-    hubs = texts.select(F.col("doc_id").alias("hub_doc"), F.col("start").alias("hub_start"),
-                        F.col("end").alias("hub_end"), F.col("text").alias("hub_text"))
-    return (pairs.join(texts, ["doc_id", "start"]).join(hubs, ["hub_doc", "hub_start"])
-            .where(similar("text", "hub_text")).drop("text", "hub_text"))
+    hubs = texts.select(F.col("doc_id").alias("hub_doc"), F.col("start").alias("hub_start"), F.col("text").alias("hub_text"))
+    return (pairs.join(texts, ["doc_id", "start"])
+            .join(hubs, F.expr("hub.doc_id = hub_doc and hub.start = hub_start"))
+            .where(similar("text", "hub_text")).select("doc_id", "start", "end", "hub"))
 
 
 def jaccard_percent(first: str, second: str) -> float:
