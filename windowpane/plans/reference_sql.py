@@ -293,3 +293,40 @@ SELECT r.topic, make_timestamp(epoch_us(r.publish_time) // 3600000000 * 36000000
 FROM rows r JOIN marks m USING (topic, slice)
 GROUP BY ALL
 """
+
+ITEM_STANDINGS_SQL = PARSED_REVIEWS_CTE + r"""
+, counted AS (
+  SELECT url, num_reviews AS old, num_reviews * score AS old_positive, 0 AS new, 0.0 AS new_positive,
+         least(first_date, last_date) AT TIME ZONE 'UTC' AS first, greatest(first_date, last_date) AT TIME ZONE 'UTC' AS last
+  FROM stats_archive
+  UNION ALL
+  SELECT url, 0, 0.0, 1, score, processing_time, processing_time FROM accepted
+),
+placed AS (SELECT *, regexp_extract(trim(url, E' \t\r\n'), '^[^?#]*') AS place FROM counted),
+cut AS (SELECT *, CASE WHEN contains(place, '://') THEN regexp_extract(place, '^(.*?://[^/]*)', 1, 's') ELSE '' END AS head FROM placed)
+SELECT nfc_normalize(rtrim(translate(head, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                           || substr(place, length(head) + 1), '/')) AS item,
+       sum(old + new)::BIGINT AS num_reviews,
+       sum(old_positive + new_positive) / nullif(sum(old + new), 0) AS score,
+       sum(old_positive) / nullif(sum(old), 0) AS archived_score,
+       sum(new_positive) / nullif(sum(new), 0) AS new_score,
+       min(first) AS first_date, max(last) AS last_date
+FROM cut GROUP BY 1
+"""
+
+REVIEW_BURSTS_SQL = PARSED_REVIEWS_CTE + r"""
+, once AS (
+  SELECT url, publish_time, error, CASE WHEN review = 'positive' THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS score
+  FROM reviews QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY pull_time) = 1
+),
+gaps AS (
+  SELECT *, coalesce(publish_time - lag(publish_time) OVER w > INTERVAL 5 MINUTE, true)::INT AS opens
+  FROM once WHERE error IS NULL WINDOW w AS (PARTITION BY url ORDER BY publish_time)
+),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY url ORDER BY publish_time ROWS UNBOUNDED PRECEDING) AS burst FROM gaps
+)
+SELECT url, min(publish_time) AS burst_start, max(publish_time) AS burst_end,
+       count(*) AS num_reviews, avg(score) AS score
+FROM numbered GROUP BY url, burst
+"""

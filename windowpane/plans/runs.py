@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from windowpane.functions import payload as P
 from windowpane.operators import delivery as D
+from windowpane.operators import items as I
 from windowpane.operators import reviews as R
 from windowpane.operators import stats as S
 from windowpane.plans import batch as B
@@ -188,6 +189,18 @@ def message_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.files_to_messages(message_file_listing(spark, tables_dir))
 
 
+def item_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overall standing of every item across archived statistics and the delivery log."""
+    archive = spark.read.parquet(table_path(tables_dir, "stats_archive"))
+    return I.item_standings(archive, R.prepare_reviews(review_log(spark, tables_dir), clock="pull_time"))
+
+
+def review_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of reviews on one URL, each message counted once."""
+    parsed = R.score_reviews(R.parse_reviews(review_log(spark, tables_dir)))
+    return I.review_bursts(I.first_deliveries(parsed))
+
+
 # -- jobs that write ---------------------------------------------------------
 
 def review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
