@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windowpane.llm import words
@@ -130,24 +130,44 @@ def _colliding(docs: DataFrame) -> DataFrame:
     ``equal`` is the first one with the same digest.  Where there is none,
     ``near`` lists those of the other bands.
     """
-    @F.pandas_udf("array<struct<start: int, end: int, keys: array<long>>>")
-    def keys_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("keys array<long>, spans array<long>")
+    def keys_of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield texts.map(_listed_keys)
+            yield pd.DataFrame([_listed_keys(text) for text in texts], columns=["keys", "spans"])
 
-    keys = (docs.select("doc_id", F.explode(keys_of("text")).alias("p"))
-            .select("doc_id", "p.start", "p.end", F.posexplode("p.keys").alias("band", "key")))
-    hub = F.min(F.struct("doc_id", "start", "end")).over(Window.partitionBy("key"))
+    listed = docs.select("doc_id", keys_of("text").alias("p"))
+    keys = listed.select("doc_id", F.explode(F.arrays_zip("p.keys", "p.spans")).alias("p")).select("doc_id", "p.keys", "p.spans")
+    hub = F.min(F.struct("doc_id", "spans")).over(Window.partitionBy("keys"))
+    digest = F.col("keys") % 2 == 0
     return (keys.withColumn("hub", hub).where("hub.doc_id <> doc_id")
-            .groupBy("doc_id", "start", "end").agg(
-                F.min(F.when(F.col("band") == 0, F.col("hub"))).alias("equal"),
-                F.collect_set(F.when(F.col("band") > 0, F.col("hub"))).alias("near")))
+            .groupBy("doc_id", "spans").agg(F.min(F.when(digest, F.col("hub"))).alias("equal"),
+                                            F.collect_set(F.when(~digest, F.col("hub"))).alias("near"))
+            .select("doc_id", *_bounds("spans"), _unpacked(F.col("equal")).alias("equal"),
+                    F.when(F.col("equal").isNull(), F.transform("near", _unpacked)).alias("near")))
 
 
-def _listed_keys(text: str | None) -> list[dict]:
+def _listed_keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a text's paragraphs, even for digests and odd for bands, and their packed spans.
+
+    Overlapping paragraphs often agree in a band; the first of them has its key.
+    """
     paragraphs = Paragraphs(text)
-    return [{"start": start, "end": end, "keys": keys} for start, end, keys in
-            zip(paragraphs.char_start.tolist(), paragraphs.char_end.tolist(), paragraphs.band_keys().view(np.int64))]
+    keys = paragraphs.band_keys() & ~np.uint64(1)
+    keys[:, 1:] |= np.uint64(1)
+    new = np.ones(keys.shape, bool)
+    new[1:, 1:] = keys[1:, 1:] != keys[:-1, 1:]
+    spans = paragraphs.char_start << 32 | paragraphs.char_end
+    return keys[new].view(np.int64), np.broadcast_to(spans[:, None], keys.shape)[new]
+
+
+def _bounds(spans: str | Column) -> list[Column]:
+    """Start and end from a packed span."""
+    spans = F.col(spans) if isinstance(spans, str) else spans
+    return [F.shiftright(spans, 32).cast("int").alias("start"), spans.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("end")]
+
+
+def _unpacked(hub: Column) -> Column:
+    return F.when(hub.isNotNull(), F.struct(hub["doc_id"].alias("doc_id"), *_bounds(hub["spans"])))
 
 
 def _paragraph_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -119,7 +119,8 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     Overlapping spans are replaced together.  Rows without a credential, and
     all other columns, stay as they are.
     """
-    found = find_secrets(docs)
+    # The row travels as one column, so that its names can't meet those added here.
+    found = find_secrets(docs.select("text", F.struct("*").alias("row")))
     text, spans = F.col("text"), F.array_sort(F.concat("secrets", "linked"))
     nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
@@ -131,5 +132,5 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     def finish(done: Column) -> Column:
         return F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
 
-    return found.withColumn("text", F.when(F.size(spans) == 0, text).otherwise(
-        F.aggregate(spans, nothing, cut, finish))).select(docs.columns)
+    masked = F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, nothing, cut, finish))
+    return found.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
