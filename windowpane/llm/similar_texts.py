@@ -4,14 +4,15 @@ The join finds every pair of texts whose sets have a Jaccard similarity of a
 given share or more, without comparing all texts.
 
 1. Texts with equal sets are one from here on.
-2. Two similar sets share at least one of their few rarest shingles.  Sets are
-   brought together by these.  Shingles that many texts hold come last in the
-   order, so that common passages bring nothing together.
-3. Among sets that were brought together, shingles are hashed into groups, and
-   each set's counts by group are a point in a tree of bounding boxes.  Two
-   sets share at most as many shingles as the sum of the smaller counts of
-   each group, and a box's largest counts bound this for all its points.
-   The pairs that pass this bound are compared in full.
+2. Shingles are hashed into groups, and each set's counts by group are a point.
+   Two sets share at most as many shingles as the sum of the smaller counts of
+   each group.  Points are kept in a tree of bounding boxes, whose largest
+   counts bound this for all points of a box.
+3. Two similar sets share at least one of their few rarest shingles.  For each of
+   these, a tree of the sets that hold it finds those that may be similar.
+   Shingles that many texts hold come last in the order, so that common
+   passages bring nothing together.
+4. The sets that may be similar, directly or through others, are compared in full.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ from windowpane.runtime import shared_root
 
 COUNTER_BITS = 18       # shingles are counted in this many bits' counters
 COUNTER_PARTS = 64
-POINT_GROUPS = 64       # dimensions of the points
+GROUP_SHINGLES = 8      # shingles in a group, at most on average
 BOX_POINTS = 16
+BLOCK_POINTS = 1024     # points searched together come from two lots of about this size
 BLOCK_SETS = 128        # sets compared in a task come from two lots of about this size
 
 
@@ -68,9 +70,7 @@ def similar_documents(docs: DataFrame, percent: int = 85, length: int = 4) -> Da
     # Equal sets: the smallest doc_id stands for all of them.
     same = sets.where("n_shingles > 0").groupBy("sum", "mix").agg(F.min("doc_id").alias("first"))
     firsts = same.select(F.col("first").alias("doc_id"), "sum", "mix").where("doc_id is not null")
-    rare = sets.join(firsts, ["doc_id", "sum", "mix"]).select("doc_id", F.explode("rarest").alias("shingle")).distinct()
-    sharing = rare.withColumn("hub", F.min("doc_id").over(Window.partitionBy("shingle"))).where("hub < doc_id")
-    families = connected_components(sharing.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+    families = connected_components(_possible_links(sets.join(firsts, ["doc_id", "sum", "mix"]), percent))
 
     components = connected_components(_links(docs, families.checkpoint(), percent, length))
     found = (same.join(components, F.col("first") == F.col("id"), "left")
@@ -87,14 +87,14 @@ def without_near_copies(docs: DataFrame, percent: int = 85, length: int = 4) ->
 
 
 def _sets_with_rarest(docs: DataFrame, percent: int, length: int) -> DataFrame:
-    """Size, digest (``sum``, ``mix``) and rarest shingles of each text's set."""
+    """Size, digest (``sum``, ``mix``), rarest shingles and point of each text's set."""
     commonness = _shingle_commonness(docs, length)
 
-    @F.pandas_udf("n_shingles long, sum long, mix long, rarest array<long>")
+    @F.pandas_udf("n_shingles long, sum long, mix long, rarest array<long>, point binary")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame([_described(shingle_set(text, length), commonness, percent) for text in texts],
-                               columns=["n_shingles", "sum", "mix", "rarest"])
+                               columns=["n_shingles", "sum", "mix", "rarest", "point"])
 
     return docs.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*")
 
@@ -102,13 +102,23 @@ def _sets_with_rarest(docs: DataFrame, percent: int, length: int) -> DataFrame:
 def _described(shingles: np.ndarray, commonness: np.ndarray, percent: int) -> tuple:
     count = len(shingles)
     if not count:
-        return 0, None, None, []
+        return 0, None, None, [], b""
     # Sets this similar share so many shingles that one is among each one's first ``rare``.
     rare = count - -(-percent * count // 100) + 1
     order = shingles >> np.uint64(8) | commonness[shingles >> np.uint64(64 - COUNTER_BITS)]
     rarest = shingles[np.argpartition(order, rare - 1)[:rare]] if rare < count else shingles
     digest = np.array([shingles.sum(), words.mixed(shingles ^ np.uint64(1)).sum()], np.uint64).view(np.int64)
-    return count, int(digest[0]), int(digest[1]), rarest.view(np.int64)
+    return count, int(digest[0]), int(digest[1]), rarest.view(np.int64), group_counts(shingles).tobytes()
+
+
+def group_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall in each group.  The number of groups, a power of two, follows the set's size."""
+    groups = BOX_POINTS
+    while True:
+        counts = np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups)
+        if groups * GROUP_SHINGLES >= len(shingles) and counts.max(initial=0) < 256:
+            return counts.astype(np.uint8)
+        groups *= 2
 
 
 def _shingle_commonness(docs: DataFrame, length: int) -> np.ndarray:
@@ -148,26 +158,88 @@ def _parts(totals: dict[int, np.ndarray]) -> pd.DataFrame:
     return pd.DataFrame({"part": list(totals), "counts": [counts.tobytes() for counts in totals.values()]})
 
 
-def _links(docs: DataFrame, families: DataFrame, percent: int, length: int) -> DataFrame:
-    """Enough links between the sets of each family to connect all that are linked.
+def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all sets which share a rare shingle and pass the bound on their points."""
+    rare = sets.select("doc_id", F.explode("rarest").alias("shingle"))
+    holders = F.count("*").over(Window.partitionBy("shingle"))
+    shared = rare.withColumn("holders", holders).where("holders > 1").join(
+        sets.select("doc_id", "n_shingles", "point"), "doc_id")
+    dealt = _each_two_lots(shared.withColumn("lots", F.ceil(F.col("holders") / BLOCK_POINTS)), "doc_id", "shingle")
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in _whole_blocks(batches, ["shingle", "low", "high"]):
+            ids, sizes, points = batch["doc_id"].to_numpy(), batch["n_shingles"].to_numpy(), batch["point"].to_numpy()
+            bounds = _block_starts(batch, ["shingle", "low", "high"])
+            links = [(ids[start + a], ids[start + b]) for start, end in zip(bounds, [*bounds[1:], len(ids)])
+                     for a, b in possible_pairs(points[start:end], sizes[start:end], percent)]
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return (dealt.select("shingle", "low", "high", "doc_id", "n_shingles", "point")
+            .repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high")
+            .mapInPandas(search, "a long, b long"))
+
+
+def _each_two_lots(rows: DataFrame, id_column: str, group: str) -> DataFrame:
+    """Deal each group's rows into ``lots`` lots, and repeat them for every pair of lots (``low``, ``high``).
 
-    A family's sets are dealt into lots, and each two lots are compared in a
-    task of their own, so that none grows with the family.
+    Each pair can then be compared in a task of its own, so that none grows with the group.
     """
-    lots = (families.groupBy(F.col("component")).agg(F.ceil(F.count("*") / BLOCK_SETS).alias("lots")))
-    members = (families.join(lots, "component")
-               .withColumn("lot", F.pmod(F.xxhash64("id"), F.col("lots")))
-               .select("id", "component", "lot", "lots"))
-    texts = docs.join(members, F.col("doc_id") == F.col("id")).select("id", "component", "lot", "lots", "text")
-    pairs = texts.withColumn("other", F.explode(F.expr("sequence(0L, lots - 1)")))
+    lot = F.pmod(F.xxhash64(id_column, group), F.col("lots"))
+    return (rows.withColumn("lot", lot).withColumn("other", F.explode(F.expr("sequence(0L, lots - 1)")))
+            .withColumns({"low": F.least("lot", "other"), "high": F.greatest("lot", "other")}))
+
+
+def _block_starts(batch: pd.DataFrame, keys: list[str]) -> list[int]:
+    values = batch[keys].to_numpy()
+    return np.flatnonzero(np.append(True, (values[1:] != values[:-1]).any(axis=1))).tolist()
+
+
+def _whole_blocks(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The sorted rows again, in batches that don't end inside a block."""
+    held = None
+    for batch in batches:
+        batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        if len(batch):
+            last = _block_starts(batch, keys)[-1]
+            if last:
+                yield batch.iloc[:last]
+            held = batch.iloc[last:]
+    if held is not None and len(held):
+        yield held
+
+
+def possible_pairs(points: list[bytes], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of positions that connect all sets whose points allow the similarity."""
+    counts = [np.frombuffer(point, np.uint8) for point in points]
+    groups = np.array([len(point) for point in counts])
+    label, links = np.arange(len(points)), []
+    for level in np.unique(groups):
+        # Similar sets have the same number of groups, or one has twice as many, which fold into fewer.
+        near = np.flatnonzero((groups == level) | (groups == 2 * level))
+        tree = _BoxTree(np.stack([counts[i].reshape(-1, level).sum(axis=0, dtype=np.int32) for i in near]), sizes[near])
+        for k, a in enumerate(near):
+            found = near[tree.candidates(k, percent)]
+            others, first = np.unique(label[found], return_index=True)
+            links += [(a, found[i]) for other, i in zip(others, first) if other != label[a]]
+            label[np.isin(label, others)] = label[a]
+            if (label == label[0]).all():
+                return links
+    return links
+
+
+def _links(docs: DataFrame, families: DataFrame, percent: int, length: int) -> DataFrame:
+    """Enough links between the sets of each family to connect all that are linked."""
+    lots = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("lots"))
+    members = families.join(lots, "component")
+    texts = docs.join(members, F.col("doc_id") == F.col("id")).select("id", "component", "lots", "text")
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         links = linked_pairs([shingle_set(text, length) for text in block["text"]], block["lot"].to_numpy(), percent)
         ids = block["id"].to_numpy()
         return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["a", "b"])
 
-    return (pairs.groupBy("component", F.least("lot", "other").alias("low"), F.greatest("lot", "other").alias("high"))
-            .applyInPandas(compare, "a long, b long"))
+    return (_each_two_lots(texts, "id", "component").select("component", "low", "high", "id", "lot", "text")
+            .groupBy("component", "low", "high").applyInPandas(compare, "a long, b long"))
 
 
 def linked_pairs(sets: list[np.ndarray], lots: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -176,27 +248,21 @@ def linked_pairs(sets: list[np.ndarray], lots: np.ndarray, percent: int) -> list
     Where the sets come from two lots, only those of different lots are
     compared.  Sets that are already connected aren't compared again.
     """
-    two_lots = len(set(lots.tolist())) > 1
+    two_lots = len(np.unique(lots)) > 1
     sizes = np.array([len(shingles) for shingles in sets])
-    tree = _BoxTree(np.array([np.bincount((shingles % np.uint64(POINT_GROUPS)).astype(np.int64), minlength=POINT_GROUPS)
+    groups = max(BOX_POINTS, 1 << int(sizes.max() // GROUP_SHINGLES).bit_length())
+    tree = _BoxTree(np.stack([np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups)
                               for shingles in sets]), sizes)
-    above = list(range(len(sets)))
-
-    def root(at: int) -> int:
-        while above[at] != at:
-            above[at] = above[above[at]]
-            at = above[at]
-        return at
-
-    links = []
+    label, links = np.arange(len(sets)), []
     for a in range(len(sets)):
-        for b in tree.candidates(a, percent):
-            if b <= a or two_lots and lots[a] == lots[b] or root(a) == root(b):
+        found = tree.candidates(a, percent)
+        for b in found[found > a]:
+            if label[a] == label[b] or two_lots and lots[a] == lots[b]:
                 continue
             both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
             if 100 * both >= percent * (sizes[a] + sizes[b] - both):
                 links.append((a, b))
-                above[root(a)] = root(b)
+                label[label == label[b]] = label[a]
     return links
 
 
@@ -210,8 +276,8 @@ class _BoxTree:
         self._largest = np.maximum.reduceat(points[self._order], starts)
         self._smallest_size = sizes[self._order][starts]
 
-    def candidates(self, at: int, percent: int) -> list[int]:
-        """Points whose summed smaller counts allow the similarity to point ``at``."""
+    def candidates(self, at: int, percent: int) -> np.ndarray:
+        """Points whose summed smaller counts allow the similarity to point ``at``, itself included."""
         point, size = self._points[at], self._sizes[at]
 
         def possible(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -221,4 +287,4 @@ class _BoxTree:
         boxes = np.flatnonzero(possible(self._largest, self._smallest_size))
         inside = (boxes[:, None] * BOX_POINTS + np.arange(BOX_POINTS)).ravel()
         inside = self._order[inside[inside < len(self._order)]]
-        return inside[possible(self._points[inside], self._sizes[inside])].tolist()
+        return np.sort(inside[possible(self._points[inside], self._sizes[inside])])
