@@ -108,6 +108,13 @@ def test_packed_pieces_hold_every_id_once(documents, tokenizer):
         assert [at for at, _ in pieces] == [sum(n for _, n in pieces[:k]) for k in range(len(pieces))]
 
 
+def test_large_and_missing_ids_survive_packing(documents, tokenizer):
+    docs = documents(["a", "b"], first_id=2**60 + 1)
+    docs = docs.union(docs.selectExpr("cast(null as long)", *docs.columns[1:])).coalesce(1)
+    rows = packing.pack_documents(docs, tokenizer).collect()
+    assert {r.doc_id for r in rows} == {2**60 + 1, 2**60 + 2, None} and len(rows) == 4
+
+
 @settings(max_examples=100, deadline=None)
 @given(lengths=st.lists(st.integers(1, 100), min_size=1, max_size=60))
 def test_as_few_sequences_as_the_tokens_need(lengths):

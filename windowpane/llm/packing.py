@@ -60,17 +60,18 @@ def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUE
             yield from _pack_pool(pool, next_sequence, sequence_tokens, quadratic_cost)
 
     bound_batches(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pack, PIECES)
+    # As strings, since pandas would turn integers beside a null into floats.
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(pack, PIECES)
 
 
-def _pack_pool(pool: list[tuple[int, bytes]], first_sequence: int, room: int, quadratic: float,
+def _pack_pool(pool: list[tuple[str | None, bytes]], first_sequence: int, room: int, quadratic: float,
                rows_a_batch: int = 5_000) -> Iterator[pd.DataFrame]:
     lengths = np.array([len(ids) // 4 for _, ids in pool])
     rows = assign_pieces(lengths, room, quadratic)
     for at in range(0, len(rows), rows_a_batch):
         part = rows[at:at + rows_a_batch]
         yield pd.DataFrame({
-            "doc_id": pd.array([pool[doc][0] if pool[doc][0] == pool[doc][0] else None for doc, *_ in part], "Int64"),
+            "doc_id": pd.array([None if pool[doc][0] is None else int(pool[doc][0]) for doc, *_ in part], "Int64"),
             "start": [start for _, start, *_ in part],
             "length": [length for _, _, length, *_ in part],
             "doc_tokens": [int(lengths[doc]) for doc, *_ in part],
