@@ -33,6 +33,7 @@ COUNTER_BITS = 18       # shingles are counted in this many bits' counters
 COUNTER_PARTS = 64
 GROUP_SHINGLES = 8      # shingles in a group, at most on average
 BOX_POINTS = 16
+FEW_POINTS = 8          # so few are compared one by one, which is faster than a tree
 BLOCK_POINTS = 1024     # points searched together come from two lots of about this size
 BLOCK_SETS = 128        # sets compared in a task come from two lots of about this size
 
@@ -211,8 +212,15 @@ def _whole_blocks(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[
 def possible_pairs(points: list[bytes], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Pairs of positions that connect all sets whose points allow the similarity."""
     counts = [np.frombuffer(point, np.uint8) for point in points]
-    groups = np.array([len(point) for point in counts])
     label, links = np.arange(len(points)), []
+    if len(counts) <= FEW_POINTS:
+        for b in range(1, len(counts)):
+            for a in range(b):
+                if label[a] != label[b] and _allows(_most_shared(counts[a], counts[b]), sizes[a] + sizes[b], percent):
+                    links.append((a, b))
+                    label[label == label[b]] = label[a]
+        return links
+    groups = np.array([len(point) for point in counts])
     for level in np.unique(groups):
         # Similar sets have the same number of groups, or one has twice as many, which fold into fewer.
         near = np.flatnonzero((groups == level) | (groups == 2 * level))
@@ -227,6 +235,14 @@ def possible_pairs(points: list[bytes], sizes: np.ndarray, percent: int) -> list
     return links
 
 
+def _most_shared(first: np.ndarray, second: np.ndarray) -> int:
+    """Summed smaller counts of two points; the one with more groups is folded first."""
+    if len(first) != len(second):
+        level = min(len(first), len(second))
+        first, second = (point.reshape(-1, level).sum(axis=0, dtype=np.int32) for point in (first, second))
+    return int(np.minimum(first, second).sum())
+
+
 def _links(docs: DataFrame, families: DataFrame, percent: int, length: int) -> DataFrame:
     """Enough links between the sets of each family to connect all that are linked."""
     lots = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("lots"))
@@ -266,6 +282,11 @@ def linked_pairs(sets: list[np.ndarray], lots: np.ndarray, percent: int) -> list
     return links
 
 
+def _allows(most_shared, sizes, percent: int):
+    """Whether sets of these summed sizes can be similar: shared / (sizes - shared) >= percent / 100."""
+    return (100 + percent) * most_shared >= percent * sizes
+
+
 class _BoxTree:
     """Points of counts, packed into boxes of points of similar size."""
 
@@ -281,8 +302,7 @@ class _BoxTree:
         point, size = self._points[at], self._sizes[at]
 
         def possible(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-            # both / (size + other - both) >= percent / 100, for the largest possible ``both``
-            return (100 + percent) * np.minimum(counts, point).sum(axis=1) >= percent * (size + sizes)
+            return _allows(np.minimum(counts, point).sum(axis=1), size + sizes, percent)
 
         boxes = np.flatnonzero(possible(self._largest, self._smallest_size))
         inside = (boxes[:, None] * BOX_POINTS + np.arange(BOX_POINTS)).ravel()
