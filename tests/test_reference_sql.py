@@ -33,6 +33,7 @@ JOBS = [
     (runs.url_daily_rollup, SQL.DAILY_URL_STATS_SQL),
     (stream_runs.configured_review_streams, SQL.CONFIGURED_JOB_STATS_SQL),
     (runs.late_delivery_report, SQL.LATE_DELIVERIES_SQL),
+    (runs.job_run_report, SQL.JOB_RUN_REPORT_SQL),
     (runs.item_standings, SQL.ITEM_STANDINGS_SQL),
     (runs.review_bursts, SQL.REVIEW_BURSTS_SQL),
 ]

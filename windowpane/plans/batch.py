@@ -120,6 +120,10 @@ JOB_STATS_SCHEMA = ("job_id string, dataset string, table_name string, window_st
                     "num_reviews bigint, score double, first_date timestamp, last_date timestamp, job_key string")
 
 
+# A rejected message once for each job that reads its topic.
+JOB_QUARANTINE_FIELDS = [T.Field("job_id", "string", False), *QUARANTINE_FIELDS]
+
+
 def job_key(job_id: str) -> str:
     """A plain name for a job's folders and loads, different for every job id."""
     return hashlib.sha1(job_id.encode("utf-8")).hexdigest()[:16]
@@ -146,6 +150,11 @@ def settings_with_validity(settings: DataFrame) -> DataFrame:
         .when(seconds < 1, F.lit("window_interval is under one second")).alias("problem"))
 
 
+def parsed_staging(staging: str) -> str:
+    """Where a run of configured jobs keeps the outcome of every message, below ``staging``."""
+    return f"{staging.rstrip('/')}/parsed"
+
+
 def valid_jobs(settings: DataFrame) -> tuple[list, DataFrame]:
     """The valid job settings, on the driver, and the invalid ones, reported.
 
@@ -187,7 +196,7 @@ def configured_jobs_run(messages: DataFrame, settings: DataFrame, table_for,
 
     ``table_for(dataset, table_name)`` gives each job's output location.
     Invalid settings are reported, not run.  The messages are parsed once;
-    rejected ones go to ``quarantine`` with their topic and reason.  The
+    rejected ones go to ``quarantine`` with each job's id and the reason.  The
     statistics are staged by job, and each job's rows are appended to its own
     table as one load, named after the job and ``run_id``.  The load is recorded
     in the job's own checkpoint folder: running again with the same ``run_id``
@@ -200,9 +209,11 @@ def configured_jobs_run(messages: DataFrame, settings: DataFrame, table_for,
     jobs, invalid = valid_jobs(settings)
     runnable = _runnable(settings_with_validity(settings))
     wanted = messages.join(runnable.select("topic").distinct(), "topic", "left_semi").select(messages.columns)
-    outcomes = stage_parsed(wanted, f"{staging.rstrip('/')}/parsed", clock)
+    outcomes = stage_parsed(wanted, parsed_staging(staging), clock)
     if quarantine:
-        write_quarantine(outcomes, quarantine, f"jobs-{run_id}")
+        T.create_table(spark, quarantine, JOB_QUARANTINE_FIELDS)
+        rejected = outcomes.where(F.col("outcome") == "rejected").join(runnable.select("job_id", "topic"), "topic")
+        T.write_load(rejected, quarantine, JOB_QUARANTINE_FIELDS, f"jobs-{run_id}", check=False)
     stats = configured_stats(outcomes.where(F.col("outcome") == "accepted"), runnable)
     by_job = f"{staging.rstrip('/')}/stats"
     (stats.withColumn("job_key", F.substring(F.sha1("job_id"), 1, 16))

@@ -330,3 +330,22 @@ SELECT url, min(publish_time) AS burst_start, max(publish_time) AS burst_end,
        count(*) AS num_reviews, avg(score) AS score
 FROM numbered GROUP BY url, burst
 """
+
+JOB_RUN_REPORT_SQL = f"""
+WITH stats AS ({CONFIGURED_JOB_STATS_SQL}),
+outcomes AS ({PARSED_REVIEWS_CTE} SELECT topic, count(*) AS n, count(*) FILTER (WHERE error IS NULL) AS good FROM parsed GROUP BY topic),
+settings AS (
+  SELECT *, window_interval IS NOT NULL AND trunc(window_interval) >= 1 AS valid,
+         regexp_replace(output_table, '^[^:]*:', '') AS place
+  FROM job_settings
+),
+written AS (SELECT job_id, count(*) AS n FROM stats GROUP BY job_id),
+held AS (SELECT dataset || '.' || table_name AS place, count(*) AS n FROM stats GROUP BY ALL)
+SELECT s.job_id, coalesce(s.valid, false) AS valid,
+       CASE WHEN s.valid THEN coalesce(o.n, 0) END AS messages_read,
+       CASE WHEN s.valid THEN coalesce(o.good, 0) END AS messages_accepted,
+       CASE WHEN s.valid THEN coalesce(o.n - o.good, 0) END AS messages_rejected,
+       CASE WHEN s.valid THEN coalesce(w.n, 0) END AS rows_written,
+       CASE WHEN s.valid THEN coalesce(h.n, 0) END AS table_rows
+FROM settings s LEFT JOIN outcomes o USING (topic) LEFT JOIN written w USING (job_id) LEFT JOIN held h USING (place)
+"""

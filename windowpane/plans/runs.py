@@ -305,6 +305,39 @@ def configured_review_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "first_date", "last_date")
 
 
+def job_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every configured job into its own named table and account for the messages.
+
+    Per settings row: whether the job is valid and ran, the messages of its topic,
+    how many of them were accepted and rejected, the rows it wrote, and the rows
+    its table then holds, counted by name.  Counts are null for invalid jobs.
+    The databases are this run's own.
+    """
+    run = RunSpace(spark, "job_run_report")
+    settings = B.settings_with_validity(spark.read.parquet(table_path(tables_dir, "job_settings")))
+    staged, _ = B.configured_jobs_run(review_log(spark, tables_dir), settings.drop("window_seconds", "dataset", "table_name", "problem"),
+                                      run.table, run.staging, run.checkpoints, quarantine=run.quarantine)
+    fields = stats_table_fields(spark, tables_dir)
+    held = []
+    for dataset, table in settings.where("problem is null").select("dataset", "table_name").distinct().toLocalIterator():
+        database = f"{run.database}_{dataset or 'default'}"
+        T.register_table(spark, f"{database}.{table}", run.table(dataset, table), fields, f"{run.warehouse}/{dataset or 'default'}")
+        held.append((dataset, table, spark.table(f"{database}.{table}").count()))
+    tables = spark.createDataFrame(held, "dataset string, table_name string, table_rows long")
+
+    outcomes = spark.read.schema(R.OUTCOME_SCHEMA).parquet(B.parsed_staging(run.staging))
+    messages = outcomes.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("messages_read"), F.count_if(F.col("outcome") == "accepted").alias("messages_accepted"),
+        F.count_if(F.col("outcome") == "rejected").alias("messages_rejected"))
+    written = staged.groupBy("job_id").agg(F.count(F.lit(1)).alias("rows_written"))
+    valid = F.col("problem").isNull()
+    return (settings.join(messages, "topic", "left").join(written, "job_id", "left")
+            .join(tables, ["dataset", "table_name"], "left")
+            .select("job_id", valid.alias("valid"), *[
+                F.when(valid, F.coalesce(name, F.lit(0))).alias(name)
+                for name in ("messages_read", "messages_accepted", "messages_rejected", "rows_written", "table_rows")]))
+
+
 def url_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily statistics per URL, rolled up from a table of minute statistics.
 
