@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from windowpane.llm.encoding import bound_batches
 
+HOST_PARTS = 64
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
               "sub sup time tt u var wbr".split())
@@ -182,6 +183,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     bound_batches(pages.sparkSession)
     pages = pages.select("page_id", "url", "html")
-    located = pages.withColumn("host", host_of(F.col("url"))).join(site_templates(pages), "host", "left")
+    # A large host's pages spread over several copies of its short template list.
+    templates = site_templates(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int")
+    located = pages.withColumns({"host": host_of(F.col("url")), "part": part}).join(templates, ["host", "part"], "left")
     return (located.select("page_id", "url", extract("html", "templates").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
