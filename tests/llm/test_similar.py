@@ -103,6 +103,18 @@ def test_passages_are_found_wherever_they_stand(documents, passage):
     assert P.repeated_passages(docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("every, end", [(10**9, ""), (4, "\n"), (9, '."'), (11, "."), (40, ".")])
+def test_each_run_of_fifty_words_holds_a_paragraph_of_its_own(every, end):
+    def digests(text):
+        return set(P.Paragraphs(text).band_keys()[:, 0].tolist())
+
+    for seed in range(200):
+        pick = random.Random(seed)
+        run, before, after = ([pick.choice(WORDS) + (end if i % every == every - 1 else "") for i in range(n)]
+                              for n in (50, pick.randrange(90), pick.randrange(90)))
+        assert digests(" ".join(run)) & digests(" ".join([*before, *run, *after])) & digests(" ".join([*after, *run, *before]))
+
+
 def test_cutting_spans():
     assert P.cut_spans("0123456789", [(0, 2), (4, 6), (5, 8)]) == "2389"
     assert P.cut_spans("abc", [(0, 3)]) == ""

@@ -1,11 +1,10 @@
 """Find and remove passages that other documents hold too, word for word or nearly so.
 
 A paragraph here is the shortest run of whole sentences with a given number of
-words, and one starts at every sentence that isn't very short.  Some words, chosen
-by their hash, end a sentence too, and some short sentences count as long ones, so
-that text without the usual punctuation is cut as well.  All this depends on the
-words at the cut alone.  A long passage therefore holds paragraphs of its own
-wherever it stands in a document, whatever surrounds it.
+words, and one starts at every sentence that isn't very short.  Where a run of
+RUN_WORDS words holds none of these, its word with the smallest hash starts one.
+All this depends on the words of the run alone, so a passage of that length holds
+paragraphs of its own wherever it stands in a document, whatever surrounds it.
 
 Paragraphs get MinHash values, grouped into bands, and a digest as one more
 band.  Those that agree in a band collide with the first of them.  Equal digests
@@ -29,11 +28,11 @@ from windowpane.llm.encoding import bound_batches
 from windowpane.runtime import shared_root
 
 PARAGRAPH_WORDS = 25
+RUN_WORDS = 2 * PARAGRAPH_WORDS  # every run of so many words holds a whole paragraph
 SHINGLE_WORDS = 5
 PERCENT = 80
 SENTENCE_WORDS = 5  # a paragraph starts at a sentence of this many words or more,
 SHORT_SHARE = 4     # and at one in this many of the shorter ones
-CUT_SHARE = 32      # one in this many words ends a sentence
 # Three bands of two values: paragraphs of similarity 0.8 collide with probability
 # 0.95 and those of 0.9 with 0.99, and a passage holds several of them; of those
 # with 0.1 or less, one pair in 33 collides at most.
@@ -47,21 +46,16 @@ _ENDS_SENTENCE[list(b".!?:;|")] = True
 class Paragraphs:
     """The paragraphs of a text: where they start and end, by word and by code point."""
 
-    def __init__(self, text: str | None, least_words: int = PARAGRAPH_WORDS):
+    def __init__(self, text: str | None):
         data = words.as_bytes(text or "")
         starts, ends = words.word_bounds(data)
         self.hashes = words.word_hashes(data, starts, ends)
-        if len(starts) < max(least_words, SHINGLE_WORDS):
+        if len(starts) < PARAGRAPH_WORDS:
             self.first = self.end = self.char_start = self.char_end = np.zeros(0, np.int64)
             return
         lines = np.cumsum(data == ord("\n"))[starts]
-        last = np.append(_ENDS_SENTENCE[data[ends[:-1] - 1]] | (lines[1:] > lines[:-1])
-                         | (self.hashes[:-1] % np.uint64(CUT_SHARE) == 0), True)
-        sentence_ends = _with_cuts(np.flatnonzero(last) + 1, least_words)
-        first = np.append(0, sentence_ends[:-1])
-        long = (sentence_ends - first >= SENTENCE_WORDS) | (self.hashes[first] % np.uint64(SHORT_SHARE) == 1)
-        first = first[long & (first + least_words <= len(starts))]
-        self.first, self.end = first, sentence_ends[np.searchsorted(sentence_ends, first + least_words)]
+        last = np.append(_ENDS_SENTENCE[data[ends[:-1] - 1]] | (lines[1:] > lines[:-1]), True)
+        self.first, self.end = _with_bare_runs(*_whole_sentences(np.flatnonzero(last) + 1, self.hashes), self.hashes)
         points = np.cumsum((data & 0xC0) != 0x80)  # code points up to and with each byte
         self.char_start, self.char_end = points[starts[self.first]] - 1, points[ends[self.end - 1] - 1]
 
@@ -81,12 +75,29 @@ class Paragraphs:
         return keys
 
 
-def _with_cuts(ends: np.ndarray, most: int) -> np.ndarray:
-    """Sentence ends, with more of them where a sentence goes on for over ``most`` words."""
-    starts = np.append(0, ends[:-1])
-    long = np.flatnonzero(ends - starts > most)
-    cuts = [np.arange(start + most, end, most) for start, end in zip(starts[long].tolist(), ends[long].tolist())]
-    return np.sort(np.concatenate([ends, *cuts])) if cuts else ends
+def _whole_sentences(sentence_ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words and ends of the paragraphs that start at a sentence; none is longer than RUN_WORDS."""
+    first = np.append(0, sentence_ends[:-1])
+    long = (sentence_ends - first >= SENTENCE_WORDS) | (hashes[first] % np.uint64(SHORT_SHARE) == 1)
+    first = first[long & (first + PARAGRAPH_WORDS <= len(hashes))]
+    return first, np.minimum(sentence_ends[np.searchsorted(sentence_ends, first + PARAGRAPH_WORDS)], first + RUN_WORDS)
+
+
+def _with_bare_runs(first: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The paragraphs, and one more for each run of RUN_WORDS words that holds none.
+
+    What stands next to a run decides whether a sentence starts or ends at its
+    edge, so paragraphs that reach an edge don't count.
+    """
+    runs = np.arange(len(hashes) - RUN_WORDS + 1)
+    following = np.append(end, len(hashes) + RUN_WORDS)[np.searchsorted(first, runs, "right")]
+    bare = runs[following >= runs + RUN_WORDS]
+    if not len(bare):
+        return first, end
+    choices = np.lib.stride_tricks.sliding_window_view(hashes, RUN_WORDS - PARAGRAPH_WORDS + 1)
+    more = np.unique(bare + choices[bare].argmin(axis=1))
+    both = np.unique(np.append(first << 32 | end, more << 32 | more + PARAGRAPH_WORDS))
+    return both >> 32, both & 0xFFFFFFFF
 
 
 def repeated_passages(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
