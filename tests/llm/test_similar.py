@@ -103,6 +103,24 @@ def test_passages_are_found_wherever_they_stand(documents, passage):
     assert P.repeated_passages(docs.where("false")).count() == 0
 
 
+def test_variants_of_a_template_are_linked_as_by_brute_force(documents):
+    pick, template = random.Random(4), _prose(8, 30).replace(".", "").split()
+    variants = []
+    for _ in range(150):  # pairs of near copies, most unlike the other pairs
+        first = [pick.choice(WORDS) if pick.random() < 0.06 else word for word in template]
+        variants += [first, [*first[:-1], pick.choice(WORDS)]]
+    texts = [" ".join(words) + "." for words in variants]
+    sets = [{tuple(words[i:i + 5]) for i in range(26)} for words in (text.split() for text in texts)]
+    label = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if label[a] != label[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    whole = {(r.doc_id, r.first_doc) for r in P.repeated_passages(documents(texts)).collect() if r.end == len(texts[r.doc_id]) and r.start == 0}
+    assert whole == {(i, label[i]) for i in range(len(texts)) if label.count(label[i]) > 1}
+
+
 @pytest.mark.parametrize("every, end", [(10**9, ""), (4, "\n"), (9, '."'), (11, "."), (40, ".")])
 def test_each_run_of_fifty_words_holds_a_paragraph_of_its_own(every, end):
     def digests(text):

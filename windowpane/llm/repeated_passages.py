@@ -7,10 +7,9 @@ All this depends on the words of the run alone, so a passage of that length hold
 paragraphs of its own wherever it stands in a document, whatever surrounds it.
 
 Paragraphs get MinHash values, grouped into bands, and a digest as one more
-band.  Those that agree in a band collide with the first of them.  Equal digests
-are equal paragraphs; one of these stands for all when the others are compared
-by exact Jaccard similarity.  Connected paragraphs form a cluster, of which the
-first stays.
+band.  Equal digests are equal paragraphs; one of these stands for all when those
+that agree in a band are compared, each with each, by exact Jaccard similarity.
+Connected paragraphs form a cluster, of which the first stays.
 """
 
 from __future__ import annotations
@@ -19,12 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windowpane.llm import words
 from windowpane.llm.components import connected_components
 from windowpane.llm.encoding import bound_batches
+from windowpane.llm.similar_texts import block_starts, each_two_lots, whole_blocks
 from windowpane.runtime import shared_root
 
 PARAGRAPH_WORDS = 25
@@ -33,11 +33,12 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 SENTENCE_WORDS = 5  # a paragraph starts at a sentence of this many words or more,
 SHORT_SHARE = 4     # and at one in this many of the shorter ones
-# Three bands of two values: paragraphs of similarity 0.8 collide with probability
-# 0.95 and those of 0.9 with 0.99, and a passage holds several of them; of those
-# with 0.1 or less, one pair in 33 collides at most.
-BANDS = 3
+# Four bands of two values: paragraphs of similarity 0.8 collide with probability
+# 0.98 and those of 0.9 with 0.999; of those with 0.1 or less, one pair in 25
+# collides at most.
+BANDS = 4
 BAND_VALUES = 2
+BLOCK_PARAGRAPHS = 512  # paragraphs compared together come from two lots of about this size
 _SEEDS = words.mixed(np.arange(1, BANDS * BAND_VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 _ENDS_SENTENCE = np.zeros(256, bool)
 _ENDS_SENTENCE[list(b".!?:;|")] = True
@@ -115,99 +116,107 @@ def repeated_passages(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared_root(spark)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     found = _colliding(docs).checkpoint()
-    equal = found.where("equal is not null").select("doc_id", "start", "end", F.col("equal").alias("hub"))
-    pairs = found.where("equal is null").select("doc_id", "start", "end", F.explode("near").alias("hub"))
-    links = equal.unionByName(_similar(pairs, _paragraph_texts(docs, pairs), percent)).select(
-        "doc_id", "start", "end", *[F.col(f"hub.{name}").alias(f"hub_{name}") for name in ("doc_id", "start", "end")]
-    ).checkpoint()
-
-    clusters = connected_components(links.select(_node("doc_id", "start").alias("a"), _node("hub_doc_id", "hub_start").alias("b")))
-    paragraphs = (links.select("doc_id", "start", "end")
-                  .unionByName(links.select(*[F.col(f"hub_{name}").alias(name) for name in ("doc_id", "start", "end")]))
-                  .distinct().withColumn("id", _node("doc_id", "start"))
-                  .join(clusters, "id").withColumnRenamed("component", "cluster"))
-    firsts = paragraphs.groupBy("cluster").agg(F.min("doc_id").alias("first_doc"))
+    links = found.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    clusters = connected_components(links.unionByName(_similar(found.where("text is not null"), percent)))
+    paragraphs = (found.select("id", "doc_id", "start", "end").distinct().join(clusters, "id")
+                  .withColumnRenamed("component", "cluster"))
+    firsts = (paragraphs.groupBy("cluster").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+              .where("first_doc <> last_doc"))
     return paragraphs.join(firsts, "cluster").select(
         "doc_id", "start", "end", "cluster", "first_doc", (F.col("doc_id") != F.col("first_doc")).alias("removed"))
 
 
-def _node(doc_id: str, start: str):
-    return F.xxhash64(doc_id, start)
-
-
 def _colliding(docs: DataFrame) -> DataFrame:
-    """Paragraphs with the first ones, of other documents, that share a band with them.
+    """Paragraphs that share a digest or band with another document.
 
-    ``equal`` is the first one with the same digest.  Where there is none,
-    ``near`` lists those of the other bands.
+    ``hub`` is the ``id`` of the first paragraph with the same digest.  That one
+    alone has its ``text`` and the ``bands`` it shares.
     """
-    @F.pandas_udf("keys array<long>, spans array<long>")
-    def keys_of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("array<long>")
+    def keys_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.DataFrame([_listed_keys(text) for text in texts], columns=["keys", "spans"])
-
-    listed = docs.select("doc_id", keys_of("text").alias("p"))
-    keys = listed.select("doc_id", F.explode(F.arrays_zip("p.keys", "p.spans")).alias("p")).select("doc_id", "p.keys", "p.spans")
-    hub = F.min(F.struct("doc_id", "spans")).over(Window.partitionBy("keys"))
-    digest = F.col("keys") % 2 == 0
-    return (keys.withColumn("hub", hub).where("hub.doc_id <> doc_id")
-            .groupBy("doc_id", "spans").agg(F.min(F.when(digest, F.col("hub"))).alias("equal"),
-                                            F.collect_set(F.when(~digest, F.col("hub"))).alias("near"))
-            .select("doc_id", *_bounds("spans"), _unpacked(F.col("equal")).alias("equal"),
-                    F.when(F.col("equal").isNull(), F.transform("near", _unpacked)).alias("near")))
-
-
-def _listed_keys(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of a text's paragraphs, even for digests and odd for bands, and their packed spans.
-
-    Overlapping paragraphs often agree in a band; the first of them has its key.
-    """
-    paragraphs = Paragraphs(text)
+            yield pd.Series([np.unique(_keys(Paragraphs(text))) for text in texts], dtype=object)
+
+    @F.pandas_udf("array<struct<start: int, end: int, digest: long, bands: array<long>, text: string>>")
+    def members(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, shared in batches:
+            yield pd.Series([_members(text, keys) for text, keys in zip(texts, shared)], dtype=object)
+
+    keys = docs.select("doc_id", F.explode(keys_of("text")).alias("key"))
+    shared = (keys.withColumn("holders", F.count("*").over(Window.partitionBy("key"))).where("holders > 1")
+              .groupBy("doc_id").agg(F.collect_set("key").alias("shared")))
+    found = (docs.join(shared, "doc_id").select("doc_id", F.explode(members("text", "shared")).alias("p"))
+             .select("doc_id", "p.*"))
+    hub = F.min(F.struct("doc_id", "start", "end")).over(Window.partitionBy("digest"))
+    first = F.col("id") == F.col("hub")
+    return (found.withColumn("hub", hub)
+            .withColumns({"id": F.xxhash64("doc_id", "start", "end"), "hub": F.xxhash64("hub.doc_id", "hub.start", "hub.end")})
+            .select("id", "doc_id", "start", "end", "hub", F.when(first, F.col("bands")).alias("bands"),
+                    F.when(first, F.col("text")).alias("text")))
+
+
+def _keys(paragraphs: Paragraphs) -> np.ndarray:
+    """Keys of each paragraph (row): even for the digest, odd for bands."""
     keys = paragraphs.band_keys() & ~np.uint64(1)
     keys[:, 1:] |= np.uint64(1)
-    new = np.ones(keys.shape, bool)
-    new[1:, 1:] = keys[1:, 1:] != keys[:-1, 1:]
-    spans = paragraphs.char_start << 32 | paragraphs.char_end
-    return keys[new].view(np.int64), np.broadcast_to(spans[:, None], keys.shape)[new]
-
+    return keys.view(np.int64)
 
-def _bounds(spans: str | Column) -> list[Column]:
-    """Start and end from a packed span."""
-    spans = F.col(spans) if isinstance(spans, str) else spans
-    return [F.shiftright(spans, 32).cast("int").alias("start"), spans.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("end")]
 
-
-def _unpacked(hub: Column) -> Column:
-    return F.when(hub.isNotNull(), F.struct(hub["doc_id"].alias("doc_id"), *_bounds(hub["spans"])))
-
-
-def _paragraph_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``text`` of every paragraph in ``pairs``."""
-    spans = pairs.select("doc_id", F.struct("start", "end").alias("span")).unionByName(
-        pairs.select("hub.doc_id", F.struct("hub.start", "hub.end").alias("span")))
-    wanted = spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
-    return (docs.join(wanted, "doc_id")
-            .select("doc_id", F.explode(F.transform("spans", lambda span: F.struct(
-                span["start"].alias("start"),
-                F.substring(F.col("text"), span["start"] + 1, span["end"] - span["start"]).alias("text")))).alias("p"))
-            .select("doc_id", "p.*"))
-
-
-def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    @F.pandas_udf("boolean")
-    def similar(first: pd.Series, second: pd.Series) -> pd.Series:
-        return pd.Series([jaccard_percent(a, b) >= percent for a, b in zip(first, second)], dtype=bool)
-
-    hubs = texts.select(F.col("doc_id").alias("hub_doc"), F.col("start").alias("hub_start"), F.col("text").alias("hub_text"))
-    return (pairs.join(texts, ["doc_id", "start"])
-            .join(hubs, F.expr("hub.doc_id = hub_doc and hub.start = hub_start"))
-            .where(similar("text", "hub_text")).select("doc_id", "start", "end", "hub"))
-
-
-def jaccard_percent(first: str, second: str) -> float:
-    """Exact similarity of two texts' sets of word shingles, in percent."""
-    a, b = (set(zip(*(text.split()[k:] for k in range(SHINGLE_WORDS)))) for text in (first, second))
-    return 100 * len(a & b) / max(len(a | b), 1)
+def _members(text: str, shared: np.ndarray) -> list[dict]:
+    """The text's paragraphs that have one of the shared keys; of equal ones, the first has the text."""
+    paragraphs = Paragraphs(text)
+    keys = _keys(paragraphs)
+    common = np.isin(keys, shared)
+    rows, seen = [], set()
+    for k in np.flatnonzero(common.any(axis=1)).tolist():
+        start, end, digest = int(paragraphs.char_start[k]), int(paragraphs.char_end[k]), int(keys[k, 0])
+        new = digest not in seen
+        seen.add(digest)
+        rows.append({"start": start, "end": end, "digest": digest, "bands": keys[k, 1:][common[k, 1:]] if new else None,
+                     "text": text[start:end] if new else None})
+    return rows
+
+
+def _similar(paragraphs: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all similar paragraphs among those that share a band."""
+    holders = F.count("*").over(Window.partitionBy("band"))
+    shared = (paragraphs.select("id", F.explode("bands").alias("band")).withColumn("holders", holders)
+              .where("holders > 1").join(paragraphs.select("id", "text"), "id"))
+    block = ["band", "low", "high"]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in whole_blocks(batches, block):
+            ids, sets = batch["id"].to_numpy(), [_shingles(text) for text in batch["text"]]
+            bounds = block_starts(batch, block)
+            links = [(ids[start + a], ids[start + b]) for start, end in zip(bounds, [*bounds[1:], len(ids)])
+                     for a, b in similar_pairs(sets[start:end], percent)]
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    dealt = each_two_lots(shared.withColumn("lots", F.ceil(F.col("holders") / BLOCK_PARAGRAPHS)), "id", "band")
+    return (dealt.select(*block, "id", "text").repartition(*block).sortWithinPartitions(*block)
+            .mapInPandas(compare, "a long, b long"))
+
+
+def _shingles(text: str) -> np.ndarray:
+    data = words.as_bytes(text)
+    return np.unique(words.run_hashes(words.word_hashes(data, *words.word_bounds(data)), SHINGLE_WORDS))
+
+
+def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs of positions that connect all sets of at least this Jaccard similarity; no set is empty."""
+    sizes = np.array([len(shingles) for shingles in sets])
+    starts = np.cumsum(sizes) - sizes
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    label, links = np.arange(len(sets)), []
+    for a in range(len(sets) - 1):
+        held = np.zeros(len(values), np.int64)
+        held[codes[starts[a]:starts[a + 1]]] = 1
+        both = np.add.reduceat(held[codes[starts[a + 1]:]], starts[a + 1:] - starts[a + 1])
+        found = a + 1 + np.flatnonzero(100 * both >= percent * (sizes[a] + sizes[a + 1:] - both))
+        others, at = np.unique(label[found], return_index=True)
+        links += [(a, int(found[i])) for other, i in zip(others, at) if other != label[a]]
+        label[np.isin(label, others)] = label[a]
+    return links
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

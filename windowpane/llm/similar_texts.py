@@ -165,12 +165,12 @@ def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
     holders = F.count("*").over(Window.partitionBy("shingle"))
     shared = rare.withColumn("holders", holders).where("holders > 1").join(
         sets.select("doc_id", "n_shingles", "point"), "doc_id")
-    dealt = _each_two_lots(shared.withColumn("lots", F.ceil(F.col("holders") / BLOCK_POINTS)), "doc_id", "shingle")
+    dealt = each_two_lots(shared.withColumn("lots", F.ceil(F.col("holders") / BLOCK_POINTS)), "doc_id", "shingle")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _whole_blocks(batches, ["shingle", "low", "high"]):
+        for batch in whole_blocks(batches, ["shingle", "low", "high"]):
             ids, sizes, points = batch["doc_id"].to_numpy(), batch["n_shingles"].to_numpy(), batch["point"].to_numpy()
-            bounds = _block_starts(batch, ["shingle", "low", "high"])
+            bounds = block_starts(batch, ["shingle", "low", "high"])
             links = [(ids[start + a], ids[start + b]) for start, end in zip(bounds, [*bounds[1:], len(ids)])
                      for a, b in possible_pairs(points[start:end], sizes[start:end], percent)]
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
@@ -180,7 +180,7 @@ def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
             .mapInPandas(search, "a long, b long"))
 
 
-def _each_two_lots(rows: DataFrame, id_column: str, group: str) -> DataFrame:
+def each_two_lots(rows: DataFrame, id_column: str, group: str) -> DataFrame:
     """Deal each group's rows into ``lots`` lots, and repeat them for every pair of lots (``low``, ``high``).
 
     Each pair can then be compared in a task of its own, so that none grows with the group.
@@ -190,18 +190,18 @@ def _each_two_lots(rows: DataFrame, id_column: str, group: str) -> DataFrame:
             .withColumns({"low": F.least("lot", "other"), "high": F.greatest("lot", "other")}))
 
 
-def _block_starts(batch: pd.DataFrame, keys: list[str]) -> list[int]:
+def block_starts(batch: pd.DataFrame, keys: list[str]) -> list[int]:
     values = batch[keys].to_numpy()
     return np.flatnonzero(np.append(True, (values[1:] != values[:-1]).any(axis=1))).tolist()
 
 
-def _whole_blocks(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+def whole_blocks(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """The sorted rows again, in batches that don't end inside a block."""
     held = None
     for batch in batches:
         batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
         if len(batch):
-            last = _block_starts(batch, keys)[-1]
+            last = block_starts(batch, keys)[-1]
             if last:
                 yield batch.iloc[:last]
             held = batch.iloc[last:]
@@ -254,7 +254,7 @@ def _links(docs: DataFrame, families: DataFrame, percent: int, length: int) -> D
         ids = block["id"].to_numpy()
         return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["a", "b"])
 
-    return (_each_two_lots(texts, "id", "component").select("component", "low", "high", "id", "lot", "text")
+    return (each_two_lots(texts, "id", "component").select("component", "low", "high", "id", "lot", "text")
             .groupBy("component", "low", "high").applyInPandas(compare, "a long, b long"))
 
 
