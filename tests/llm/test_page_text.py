@@ -14,6 +14,12 @@ from windowpane.llm import page_text
     ("<div class='ad'>buy</div><header>site</header><div>body<table><tr><td>1<td>2</table></div>", "body 1 2"),
     ("<article><header><h1>Kept</h1></header>x</article>", "Kept x"),
     ("<article>&#x41;&eacute;&nbsp;&lt;b&gt;</article>", "Aé <b>"),
+    ("<article class='post category-social'>whole</article><div class='site-footer'>f</div>", "whole"),
+    ("<main class='has-sidebar'>whole</main>", "whole"), ("<div class='content has-sidebar'>whole</div>", "whole"),
+    ("<div class='widget'><article>the long text</article></div><div class='share'>s</div>", "the long text"),
+    ("<div class='social'><script>var long = 'script';</script>the long text</div><div class='share'>s</div>", "the long text"),
+    ("<article>a<div id='comments'><article>a much longer comment</article></div></article>", "a"),
+    ("<div class='cookie-banner'>yes?</div>the text", "the text"),
     ("<div>" * 3_000 + "deep", "deep"), ("<article>" + "word " * 50_000 + "</article>", " ".join(["word"] * 50_000)),
 ])
 def test_text_of_a_page(html, text):

@@ -32,15 +32,26 @@ _NEVER_TEXT = set("head script style noscript template iframe object svg canvas
 _ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
               "th": {"td", "th"}, "option": {"option"}}
 _HOLDS_LISTS = {"ul", "ol", "dl", "table", "body"}
-# Words in class, id or role that mark an element as no part of the article.
+# Names in class, id or role that mark an element as no part of the article: those
+# made of these words alone, or of these and _PLACE_WORDS.
 _SIDE_WORDS = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                   "consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation "
                   "newsletter notice popup promo promoted related replies share sharing sidebar signup social "
                   "sponsored subscribe widget".split())
+_PLACE_WORDS = set("area bar block bottom box container global inner left links list main page primary reader right "
+                   "secondary section site the top user wrap wrapper".split())
 _word_list = re.compile("[a-z]+").findall
 _digits = re.compile("[0-9]+")
 
 
+def _names_side(labels: str) -> bool:
+    """Whether one of the names, such as ``cookie-banner`` but not ``has-sidebar``, marks a side element."""
+    if _SIDE_WORDS.isdisjoint(_word_list(labels)):
+        return False
+    names = [set(_word_list(name)) for name in labels.split()]
+    return any(name & _SIDE_WORDS and name <= _SIDE_WORDS | _PLACE_WORDS for name in names)
+
+
 class _Page(HTMLParser):
     """Collects the text of a page, and its elements' hashes with their text's length."""
 
@@ -48,15 +59,16 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self._templates = templates
         self._out: list[str] = []   # text so far, without deleted elements
-        self._main: list[str] = []
+        self._main: list[tuple[int, int]] = []           # where articles stand in it
+        self._labelled: list[tuple[int, int, int]] = []  # and elements with a side name, with their text's length
         self._chars = 0
         self._open = [self._element("", False)]
         self._count: dict[str, int] = {}
         self.elements: list[tuple[int, int]] = []
 
-    def _element(self, tag: str, side: bool) -> dict:
-        return {"tag": tag, "side": side, "from": len(self._out), "chars": self._chars, "parts": [tag],
-                "main": tag in _MAIN}
+    def _element(self, tag: str, side: bool, labelled: bool = False) -> dict:
+        return {"tag": tag, "side": side, "labelled": labelled, "from": len(self._out), "chars": self._chars,
+                "parts": [tag], "main": tag in _MAIN}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
@@ -64,14 +76,14 @@ class _Page(HTMLParser):
             self._out.append(" ")
         if tag in _VOID:
             return
-        side = tag in _NEVER_TEXT
+        side, labelled = tag in _NEVER_TEXT, False
         inside_main = self._count.get("article", 0) + self._count.get("main", 0)
         if tag == "header" and not inside_main:
             side = True
         elif attrs and tag not in ("html", "body"):
             labels = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-            side = side or not _SIDE_WORDS.isdisjoint(_word_list(labels.lower()))
-        element = self._element(tag, side)
+            labelled = not side and tag not in _MAIN and _names_side(labels.lower())
+        element = self._element(tag, side, labelled)
         if element["main"] and not side:
             for outer in self._open:
                 outer["main"] = True
@@ -114,8 +126,14 @@ class _Page(HTMLParser):
             delete = delete or subtree in self._templates
         if delete:
             del self._out[start:]
-        elif tag in _MAIN and not any(self._count.get(name) for name in _MAIN):
-            self._main += [" ", *self._out[start:]]
+            for spans in (self._main, self._labelled):
+                while spans and spans[-1][0] >= start:
+                    spans.pop()
+            self._chars = element["chars"]
+        elif element["labelled"]:
+            self._labelled.append((start, len(self._out), self._chars - element["chars"]))
+        elif tag in _MAIN:
+            self._main.append((start, len(self._out)))
         if tag not in _INLINE:
             self._out.append(" ")
 
@@ -132,14 +150,43 @@ class _Page(HTMLParser):
         return self
 
     def text(self) -> str:
-        """Text of the article or main element, or else of all that wasn't deleted."""
-        return " ".join("".join(self._main).split()) or " ".join("".join(self._out).split())
+        """Text of the articles and main elements, or else of all that wasn't deleted.
+
+        Elements with a side name are left out.  If no article remains then,
+        those that hold half of the page's text or more stay after all.
+        """
+        small = [span for span in self._labelled if 2 * span[2] < self._chars]
+        return (self._joined(self._main, self._labelled) or self._joined(self._main, small)
+                or self._joined([(0, len(self._out))], small))
+
+    def _joined(self, wanted: list[tuple], unwanted: list[tuple]) -> str:
+        parts, at, k = [], 0, 0
+        left_out = _outermost(unwanted)
+        for start, end in _outermost(wanted):
+            parts.append(" ")
+            at = max(at, start)
+            while k < len(left_out) and left_out[k][0] < end:
+                if left_out[k][1] > at:
+                    parts += self._out[at:max(at, left_out[k][0])]
+                    at = left_out[k][1]
+                k += 1
+            parts += self._out[at:end]
+        return " ".join("".join(parts).split())
 
     def template_candidates(self) -> set[int]:
         """Hashes of elements that may be templates: none holds half of the page's text."""
         return {subtree for subtree, chars in self.elements if 2 * chars < self._chars}
 
 
+def _outermost(spans: list[tuple]) -> list[tuple[int, int]]:
+    """The spans that lie in no other one, in order."""
+    found: list[tuple[int, int]] = []
+    for start, end, *_ in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if not found or start >= found[-1][1]:
+            found.append((start, end))
+    return found
+
+
 def host_of(url: Column) -> Column:
     """Lower-case host and port of a URL; empty if there is none."""
     return F.lower(F.coalesce(F.regexp_extract(url, "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
