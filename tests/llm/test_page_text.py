@@ -38,3 +38,11 @@ def test_what_a_host_repeats_is_deleted(spark):
             *[f"Call us {i} times story {i} on b.example The same sentence." for i in (10, 11)], "", "x", "x"]
     assert got == [(row[0], row[1], t, len(t)) for row, t in zip(rows, text)]
     assert page_text.main_texts(pages.where("false")).count() == 0
+
+
+def test_notices_on_few_pages_of_a_large_host_are_deleted(spark):
+    rows = [(i, f"https://a.example/{i}", f"<div><div>Notice {'abcd'[i % 4] if i < 20 else chr(200 + i)}</div><p>story {i} is long enough</p></div>")
+            for i in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.main_texts(pages).collect()}
+    assert got == {i: f"story {i} is long enough" if i < 20 else f"Notice {chr(200 + i)} story {i} is long enough" for i in range(400)}

@@ -3,7 +3,7 @@
 Menus, notices and footers come from a site's template, so the same elements
 stand on many pages of a host.  Every element is hashed with all it contains,
 the pages of a host on which each hash occurs are counted, and elements that
-recur on many of them are deleted.  Elements that say what they are, such as
+recur on several of them are deleted.  Elements that say what they are, such as
 scripts, forms or reader comments, are deleted in any case.
 """
 
@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windowpane.llm.encoding import bound_batches
+from windowpane.runtime import shared_root
 
-HOST_PARTS = 64
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
               "sub sup time tt u var wbr".split())
@@ -192,27 +192,24 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
 
 
-def site_templates(pages: DataFrame, least_share: float = 0.05, least_pages: int = 5) -> DataFrame:
-    """Hashes of the elements each host repeats: ``host``, ``templates`` (array of long).
+def site_templates(pages: DataFrame, least_pages: int = 5) -> DataFrame:
+    """Hashes of each page's elements that its host repeats: ``page``, ``templates`` (array of long).
 
-    An element recurs if it stands on at least ``least_share`` of the host's
-    pages and on ``least_pages``.  A page has few elements besides its prose,
-    so this share bounds the number of a host's templates, whatever its size.
+    ``pages`` has the columns ``page`` (a long that tells pages apart), ``host``
+    and ``html``.  An element recurs if it stands on ``least_pages`` pages of the
+    host, however many the host has: templates of a section and rotating notices
+    stand on a small share of a large one.  Pages without such elements have no row.
     """
     @F.pandas_udf("array<long>")
     def candidates(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for series in batches:
-            yield series.map(lambda html: [0, *_Page().read(html).template_candidates()])
+            yield series.map(lambda html: list(_Page().read(html).template_candidates()))
 
-    # The hash 0 stands for the page itself, and so counts the host's pages.
-    counts = (pages.select(host_of(F.col("url")).alias("host"), F.explode(candidates("html")).alias("subtree"))
-              .groupBy("host", "subtree").agg(F.count("*").alias("pages")))
-    listed = counts.groupBy("host").agg(
-        F.max(F.when(F.col("subtree") == 0, F.col("pages"))).alias("all_pages"),
-        F.collect_list(F.when(F.col("pages") >= least_pages, F.struct("subtree", "pages"))).alias("found"))
-    return listed.select("host", F.transform(
-        F.filter("found", lambda x: (x["subtree"] != 0) & (x["pages"] >= least_share * F.col("all_pages"))),
-        lambda x: x["subtree"]).alias("templates"))
+    shared_root(pages.sparkSession)
+    found = pages.select("page", F.xxhash64("host").alias("host"), F.explode(candidates("html")).alias("subtree")).checkpoint()
+    recurring = found.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
+    return (found.join(recurring, ["host", "subtree"]).groupBy("page")
+            .agg(F.collect_set("subtree").alias("templates")))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -229,10 +226,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
                              for page, found in zip(html, templates)], dtype=object)
 
     bound_batches(pages.sparkSession)
-    pages = pages.select("page_id", "url", "html")
-    # A large host's pages spread over several copies of its short template list.
-    templates = site_templates(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int")
-    located = pages.withColumns({"host": host_of(F.col("url")), "part": part}).join(templates, ["host", "part"], "left")
+    pages = (pages.select("page_id", "url", "html")
+             .withColumns({"page": F.xxhash64("page_id", "url", "html"), "host": host_of(F.col("url"))}))
+    located = pages.join(site_templates(pages), "page", "left")
     return (located.select("page_id", "url", extract("html", "templates").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
