@@ -61,6 +61,20 @@ def test_one_of_each_group_stays(documents):
     assert S.without_near_copies(docs.where("false")).count() == 0
 
 
+def test_repeated_and_missing_ids(spark):
+    a, b, c, d = (_prose(i, 120) for i in range(60, 64))
+    rows = [(1, a), (1, a), (2, b), (2, _edited(a, 1, 1)), (None, c), (None, c), (None, _edited(b, 1, 1)), (3, d), (None, d)]
+    kept = S.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (2, b), (0, c), (3, d)])
+
+
+def test_passages_are_cut_from_the_right_one_of_two_texts_with_an_id(spark, passage):
+    own = [_prose(i, 120) + ". " for i in range(70, 73)]
+    rows = [(1, own[0] + passage), (2, own[1] + passage), (2, own[2])]
+    kept = {r.text for r in P.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(kept) == 3 and {rows[0][1], rows[2][1]} < kept and rows[1][1] not in kept
+
+
 def test_boxes_never_lose_a_similar_set():
     pick = np.random.default_rng(1)
     sets = [np.unique(pick.integers(0, 2**63, 60).astype(np.uint64)) for _ in range(40)]

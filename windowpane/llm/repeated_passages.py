@@ -109,21 +109,27 @@ def repeated_passages(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     ``doc_id`` of the cluster) and ``removed``.  Paragraphs of one document
     may overlap.  Documents without a repeated paragraph, with a null or short
     text or without a ``doc_id`` have no rows, and neither has an empty table.
-    Rows that share a ``doc_id`` count as one document.
+    Rows that share a ``doc_id`` and text count as one document.
     """
+    return _repeated(docs, percent).drop("mark")
+
+
+def _repeated(docs: DataFrame, percent: int) -> DataFrame:
+    """Repeated paragraphs, with the hash of their document's text as ``mark``."""
     spark = docs.sparkSession
     bound_batches(spark)
     shared_root(spark)
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("mark"))
     found = _colliding(docs).checkpoint()
     links = found.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
     clusters = connected_components(links.unionByName(_similar(found.where("text is not null"), percent)))
-    paragraphs = (found.select("id", "doc_id", "start", "end").distinct().join(clusters, "id")
+    paragraphs = (found.select("id", "doc_id", "mark", "start", "end").distinct().join(clusters, "id")
                   .withColumnRenamed("component", "cluster"))
-    firsts = (paragraphs.groupBy("cluster").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-              .where("first_doc <> last_doc"))
+    document = F.struct("doc_id", "mark")
+    firsts = (paragraphs.groupBy("cluster").agg(F.min(document).alias("first"), F.max(document).alias("last"))
+              .where("first <> last"))
     return paragraphs.join(firsts, "cluster").select(
-        "doc_id", "start", "end", "cluster", "first_doc", (F.col("doc_id") != F.col("first_doc")).alias("removed"))
+        "doc_id", "start", "end", "cluster", F.col("first.doc_id").alias("first_doc"), (document != F.col("first")).alias("removed"), "mark")
 
 
 def _colliding(docs: DataFrame) -> DataFrame:
@@ -145,13 +151,13 @@ def _colliding(docs: DataFrame) -> DataFrame:
     keys = docs.select("doc_id", F.explode(keys_of("text")).alias("key"))
     shared = (keys.withColumn("holders", F.count("*").over(Window.partitionBy("key"))).where("holders > 1")
               .groupBy("doc_id").agg(F.collect_set("key").alias("shared")))
-    found = (docs.join(shared, "doc_id").select("doc_id", F.explode(members("text", "shared")).alias("p"))
-             .select("doc_id", "p.*"))
-    hub = F.min(F.struct("doc_id", "start", "end")).over(Window.partitionBy("digest"))
+    found = (docs.join(shared, "doc_id").select("doc_id", "mark", F.explode(members("text", "shared")).alias("p"))
+             .select("doc_id", "mark", "p.*"))
+    hub = F.min(F.struct("doc_id", "mark", "start", "end")).over(Window.partitionBy("digest"))
     first = F.col("id") == F.col("hub")
     return (found.withColumn("hub", hub)
-            .withColumns({"id": F.xxhash64("doc_id", "start", "end"), "hub": F.xxhash64("hub.doc_id", "hub.start", "hub.end")})
-            .select("id", "doc_id", "start", "end", "hub", F.when(first, F.col("bands")).alias("bands"),
+            .withColumns({"id": F.xxhash64("doc_id", "mark", "start", "end"), "hub": F.xxhash64("hub.doc_id", "hub.mark", "hub.start", "hub.end")})
+            .select("id", "doc_id", "mark", "start", "end", "hub", F.when(first, F.col("bands")).alias("bands"),
                     F.when(first, F.col("text")).alias("text")))
 
 
@@ -225,7 +231,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Documents that have nothing left go; all others, and all other columns,
     stay.
     """
-    removed = (repeated_passages(docs).where("removed").groupBy(F.col("doc_id").alias("_doc"))
+    removed = (_repeated(docs, PERCENT).where("removed").groupBy(F.col("doc_id").alias("_doc"), F.col("mark").alias("_mark"))
                .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans")))
 
     @F.pandas_udf("string")
@@ -233,7 +239,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return pd.Series([text if some is None else cut_spans(text, [(s["start"], s["end"]) for s in some])
                           for text, some in zip(texts, spans)], dtype=object)
 
-    shorter = docs.join(removed, F.col("doc_id") == F.col("_doc"), "left").withColumn(
+    shorter = docs.join(removed, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_mark")), "left").withColumn(
         "text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut("text", "_spans")))
     return (shorter.where("_spans is null or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
             .select(docs.columns))

@@ -82,9 +82,18 @@ def similar_documents(docs: DataFrame, percent: int = 85, length: int = 4) -> Da
 
 
 def without_near_copies(docs: DataFrame, percent: int = 85, length: int = 4) -> DataFrame:
-    """``docs`` with one document of each group of linked ones: that of the smallest ``doc_id``."""
-    spare = similar_documents(docs, percent, length).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each group of linked ones: that of the smallest ``doc_id``.
+
+    A null ``doc_id`` comes last.  Rows with the same ``doc_id`` and text are
+    one document, of which one row stays; different texts may share a ``doc_id``.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    linked = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), percent, length)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = (rows.select("_row", "doc_id").join(linked.select(F.col("doc_id").alias("_row"), "component_id").distinct(), "_row")
+            .groupBy("component_id").agg(first.alias("first")).select("first._row"))
+    copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    return rows.join(kept, "_row").withColumn("_copy", copy).where("_copy = 1").select(docs.columns)
 
 
 def _sets_with_rarest(docs: DataFrame, percent: int, length: int) -> DataFrame:
