@@ -27,6 +27,10 @@ def test_likeness_follows_shared_text():
     assert M.likeness(a, M.fingerprint("")) == 0.0
 
 
+def test_a_pair_repeated_very_often_stays_alike():
+    assert M.likeness(M.fingerprint("x " * 40_000), M.fingerprint("x " * 20_000)) > 0.99
+
+
 def test_edited_texts_use_the_next_document(spark, documents):
     texts = [None, "", "x", *["é🙂 " + "\n".join(LINES[i:i + 5]) for i in range(22)], "long " * 20_000]
     rows = {r.doc_id: r for r in M.compare_with_edits(documents(texts), buckets_a_partition=1).collect()}

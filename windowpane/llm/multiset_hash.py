@@ -1,8 +1,7 @@
 """Fingerprints of texts as multisets of paragraphs that can be added and subtracted.
 
 Each paragraph (a line with a word) is hashed to a wide vector, and a text's
-fingerprint is the sum of its paragraphs' vectors, each lane modulo a power of
-two.  The order of the paragraphs therefore doesn't matter, and inserting or
+fingerprint is the sum of its paragraphs' vectors, each lane modulo 2**32.  The order of the paragraphs therefore doesn't matter, and inserting or
 deleting one adds or subtracts its vector without reading the rest of the text.
 
 The first lanes are random for every paragraph and tell whether two multisets
@@ -24,8 +23,8 @@ from pyspark.sql import functions as F
 from windowpane.llm import words
 from windowpane.llm.encoding import bound_batches
 
-EXACT_LANES = 32    # modulo 2**32
-LIKENESS_LANES = 128  # modulo 2**16
+EXACT_LANES = 32
+LIKENESS_LANES = 128
 _EXACT_BYTES = 4 * EXACT_LANES
 _LINE_END = np.uint64(0x2545F4914F6CDD1D)
 NEIGHBOURS = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
@@ -37,7 +36,7 @@ def fingerprint(text: str | None) -> bytes:
     data = words.as_bytes(text or "")
     starts, ends = words.word_bounds(data)
     if not len(starts):
-        return bytes(_EXACT_BYTES + 2 * LIKENESS_LANES)
+        return bytes(_EXACT_BYTES + 4 * LIKENESS_LANES)
     breaks = np.flatnonzero(data == ord("\n"))
     line = np.searchsorted(breaks, starts)
     raw, cuts = data.tobytes(), [-1, *breaks.tolist(), len(data)]
@@ -50,7 +49,7 @@ def fingerprint(text: str | None) -> bytes:
     pairs = words.mixed(hashes * np.uint64(3) + following)
     signs = (pairs >> np.uint64(63)).astype(np.int64) * 2 - 1
     sums = np.bincount((pairs % np.uint64(LIKENESS_LANES)).astype(np.int64), signs, LIKENESS_LANES)
-    return exact.tobytes() + sums.astype(np.int64).astype("<i2").tobytes()
+    return exact.tobytes() + sums.astype(np.int64).astype("<i4").tobytes()
 
 
 def _paragraphs(line: np.ndarray) -> list[int]:
@@ -60,18 +59,15 @@ def _paragraphs(line: np.ndarray) -> list[int]:
 
 def combined(first: bytes, second: bytes, sign: int = 1) -> bytes:
     """Fingerprint with the second's paragraphs inserted (or deleted, for sign -1)."""
-    parts = []
-    for part, lane in ((slice(_EXACT_BYTES), "<u4"), (slice(_EXACT_BYTES, None), "<u2")):
-        a, b = np.frombuffer(first[part], lane), np.frombuffer(second[part], lane)
-        parts.append((a + b if sign > 0 else a - b).tobytes())
-    return b"".join(parts)
+    a, b = np.frombuffer(first, "<u4"), np.frombuffer(second, "<u4")
+    return (a + b if sign > 0 else a - b).tobytes()
 
 
 def likeness(first: bytes, second: bytes) -> float:
     """How alike two texts are by their fingerprints: 1 for equal multisets, about 0 for unrelated ones."""
     if first == second:
         return 1.0
-    a, b = (np.frombuffer(x[_EXACT_BYTES:], "<i2").astype(float) for x in (first, second))
+    a, b = (np.frombuffer(x[_EXACT_BYTES:], "<i4").astype(float) for x in (first, second))
     size = np.sqrt((a @ a) * (b @ b))
     return float(min(max(a @ b / size, 0.0), 1.0)) if size else 0.0
 
