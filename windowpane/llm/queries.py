@@ -1,7 +1,7 @@
 """Each corpus operator applied to a folder of tables, with production settings.
 
 Every function takes the session and the folder that holds the tables as
-Parquet (``documents``, ``pages``), works on all rows and whole texts, and
+Parquet (``documents``, ``pages``, ``embeddings``), works on all rows and whole texts, and
 returns the operator's full result.  The folder of tokenizer files comes from
 the environment variable TOKENIZER_DIR.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windowpane.llm import (encoding, length_histogram, multiset_hash, packing, page_text, quality, secrets,
-                            sharding, similar_texts)
+                            sharding, simhash, similar_texts, spelling, vector_codes)
 from windowpane.llm import repeated_passages as passages
 
 
@@ -86,3 +86,20 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that several documents hold, with the cluster they belong to."""
     return passages.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def near_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash of every document, and the documents reached by fingerprints that differ in 4 bits or fewer."""
+    found = simhash.near_fingerprints(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and error of every usable vector, with a digest of the codebooks fitted to all of them."""
+    compressed = vector_codes.compress_vectors(_table(spark, tables_dir, "embeddings"))
+    return compressed.codes.select("vec_id", "code", "error", "label_error", F.lit(compressed.digest()).alias("codebooks_sha256"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frequent word of the documents, with the usual form of its spelling."""
+    return spelling.spelling_variants(_table(spark, tables_dir, "documents"))
