@@ -15,6 +15,7 @@ Connected paragraphs form a cluster, of which the first stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from windowpane.llm import words
 from windowpane.llm.components import connected_components
 from windowpane.llm.encoding import bound_batches
 from windowpane.llm.similar_texts import block_starts, each_two_lots, whole_blocks
-from windowpane.runtime import shared_root
+from windowpane.runtime import new_run_folder
 
 PARAGRAPH_WORDS = 25
 RUN_WORDS = 2 * PARAGRAPH_WORDS  # every run of so many words holds a whole paragraph
@@ -38,6 +39,7 @@ SHORT_SHARE = 4     # and at one in this many of the shorter ones
 # collides at most.
 BANDS = 4
 BAND_VALUES = 2
+FEW_PARAGRAPHS = 12
 BLOCK_PARAGRAPHS = 512  # paragraphs compared together come from two lots of about this size
 _SEEDS = words.mixed(np.arange(1, BANDS * BAND_VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 _ENDS_SENTENCE = np.zeros(256, bool)
@@ -118,13 +120,15 @@ def _repeated(docs: DataFrame, percent: int) -> DataFrame:
     """Repeated paragraphs, with the hash of their document's text as ``mark``."""
     spark = docs.sparkSession
     bound_batches(spark)
-    shared_root(spark)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("mark"))
-    found = _colliding(docs).checkpoint()
-    links = found.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    clusters = connected_components(links.unionByName(_similar(found.where("text is not null"), percent)))
-    paragraphs = (found.select("id", "doc_id", "mark", "start", "end").distinct().join(clusters, "id")
-                  .withColumnRenamed("component", "cluster"))
+    folder = new_run_folder(spark, "repeated-passages")
+    _colliding(docs).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    # Equal paragraphs need no links: they all name the same hub.
+    clusters = connected_components(_similar(found.where("text is not null"), percent)).withColumnRenamed("id", "linked")
+    paragraphs = (found.select("hub", "doc_id", "mark", "start", "end").distinct()
+                  .join(clusters, F.col("hub") == F.col("linked"), "left")
+                  .select("doc_id", "mark", "start", "end", F.coalesce("component", "hub").alias("cluster")))
     document = F.struct("doc_id", "mark")
     firsts = (paragraphs.groupBy("cluster").agg(F.min(document).alias("first"), F.max(document).alias("last"))
               .where("first <> last"))
@@ -144,14 +148,16 @@ def _colliding(docs: DataFrame) -> DataFrame:
             yield pd.Series([np.unique(_keys(Paragraphs(text))) for text in texts], dtype=object)
 
     @F.pandas_udf("array<struct<start: int, end: int, digest: long, bands: array<long>, text: string>>")
-    def members(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, shared in batches:
-            yield pd.Series([_members(text, keys) for text, keys in zip(texts, shared)], dtype=object)
+    def members(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, shared, elsewhere in batches:
+            yield pd.Series([_members(*row) for row in zip(texts, shared, elsewhere)], dtype=object)
 
     keys = docs.select("doc_id", F.explode(keys_of("text")).alias("key"))
-    shared = (keys.withColumn("holders", F.count("*").over(Window.partitionBy("key"))).where("holders > 1")
-              .groupBy("doc_id").agg(F.collect_set("key").alias("shared")))
-    found = (docs.join(shared, "doc_id").select("doc_id", "mark", F.explode(members("text", "shared")).alias("p"))
+    holders = Window.partitionBy("key")
+    first_elsewhere = F.when(F.col("doc_id") > F.col("first"), F.col("key"))
+    shared = (keys.withColumns({"holders": F.count("*").over(holders), "first": F.min("doc_id").over(holders)}).where("holders > 1")
+              .groupBy("doc_id").agg(F.collect_set("key").alias("shared"), F.collect_set(first_elsewhere).alias("elsewhere")))
+    found = (docs.join(shared, "doc_id").select("doc_id", "mark", F.explode(members("text", "shared", "elsewhere")).alias("p"))
              .select("doc_id", "mark", "p.*"))
     hub = F.min(F.struct("doc_id", "mark", "start", "end")).over(Window.partitionBy("digest"))
     first = F.col("id") == F.col("hub")
@@ -168,12 +174,16 @@ def _keys(paragraphs: Paragraphs) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _members(text: str, shared: np.ndarray) -> list[dict]:
-    """The text's paragraphs that have one of the shared keys; of equal ones, the first has the text."""
+def _members(text: str, shared: np.ndarray, elsewhere: np.ndarray) -> list[dict]:
+    """The text's paragraphs that have one of the shared keys.
+
+    Of equal ones, the first has the text, unless an earlier document holds it
+    (its key is in ``elsewhere``).
+    """
     paragraphs = Paragraphs(text)
     keys = _keys(paragraphs)
     common = np.isin(keys, shared)
-    rows, seen = [], set()
+    rows, seen = [], set(elsewhere.tolist())
     for k in np.flatnonzero(common.any(axis=1)).tolist():
         start, end, digest = int(paragraphs.char_start[k]), int(paragraphs.char_end[k]), int(keys[k, 0])
         new = digest not in seen
@@ -185,17 +195,18 @@ def _members(text: str, shared: np.ndarray) -> list[dict]:
 
 def _similar(paragraphs: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar paragraphs among those that share a band."""
-    holders = F.count("*").over(Window.partitionBy("band"))
-    shared = (paragraphs.select("id", F.explode("bands").alias("band")).withColumn("holders", holders)
-              .where("holders > 1").join(paragraphs.select("id", "text"), "id"))
+    # Neighbours in one document overlap and so share bands; only those of other documents matter.
+    holders, document = Window.partitionBy("band"), F.struct("doc_id", "mark")
+    shared = (paragraphs.select("id", "doc_id", "mark", F.explode("bands").alias("band"))
+              .withColumns({"holders": F.count("*").over(holders), "same": F.min(document).over(holders) == F.max(document).over(holders)})
+              .where("not same").select("id", "band", "holders").join(paragraphs.select("id", "text"), "id"))
     block = ["band", "low", "high"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in whole_blocks(batches, block):
-            ids, sets = batch["id"].to_numpy(), [_shingles(text) for text in batch["text"]]
-            bounds = block_starts(batch, block)
+            ids, texts, bounds = batch["id"].to_numpy(), batch["text"].tolist(), block_starts(batch, block)
             links = [(ids[start + a], ids[start + b]) for start, end in zip(bounds, [*bounds[1:], len(ids)])
-                     for a, b in similar_pairs(sets[start:end], percent)]
+                     for a, b in _similar_texts(texts[start:end], percent)]
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     dealt = each_two_lots(shared.withColumn("lots", F.ceil(F.col("holders") / BLOCK_PARAGRAPHS)), "id", "band")
@@ -203,6 +214,22 @@ def _similar(paragraphs: DataFrame, percent: int) -> DataFrame:
             .mapInPandas(compare, "a long, b long"))
 
 
+def _similar_texts(texts: list[str], percent: int) -> list[tuple[int, int]]:
+    """Pairs of positions that connect all similar texts.  Most blocks are small, and Python's sets are faster there."""
+    if len(texts) > FEW_PARAGRAPHS:
+        return similar_pairs([_shingles(text) for text in texts], percent)
+    split = [text.encode().split() for text in texts]
+    sets = [set(zip(*(some[k:] for k in range(SHINGLE_WORDS)))) for some in split]
+    label, links = list(range(len(sets))), []
+    for a, b in combinations(range(len(sets)), 2):
+        if label[a] != label[b]:
+            both = len(sets[a] & sets[b])
+            if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
+                links.append((a, b))
+                label = [label[a] if x == label[b] else x for x in label]
+    return links
+
+
 def _shingles(text: str) -> np.ndarray:
     data = words.as_bytes(text)
     return np.unique(words.run_hashes(words.word_hashes(data, *words.word_bounds(data)), SHINGLE_WORDS))
