@@ -5,7 +5,8 @@ stand next to each other in no token therefore never end up in the same
 token: the text may be cut between them, the fragments encoded independently
 and the ids concatenated.  White space is in no token at all, so it always
 cuts; rare byte pairs give further cuts inside words.  Text between white space
-repeats so often that its ids are remembered.
+repeats so often that its ids are remembered, and so are those of each word in it,
+which comes with different punctuation and capitals.
 """
 
 from __future__ import annotations
@@ -27,17 +28,22 @@ _LATIN_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)|[^\W\d_]+|\d|(?:[^\s\w]|_)+").f
 
 
 class _Remembered(dict):
-    """Results of ``compute`` by key; all are forgotten once ``most`` are kept."""
+    """Results of ``compute`` by key.  Those not asked for lately are forgotten, so that ``most`` are kept."""
 
     def __init__(self, compute, most: int):
         super().__init__()
         self._compute = compute
         self._most = most
+        self._older = {}
 
     def __missing__(self, key):
-        if len(self) >= self._most:
+        value = self._older.get(key)
+        if value is None:
+            value = self._compute(key)
+        if 2 * len(self) >= self._most:
+            self._older = dict(self)
             self.clear()
-        value = self[key] = self._compute(key)
+        self[key] = value
         return value
 
 
@@ -50,7 +56,7 @@ class WordBpe:
     ids that are remembered; it has no effect on the result.
     """
 
-    def __init__(self, path: str, most_remembered: int = 700_000):
+    def __init__(self, path: str, most_remembered: int = 500_000):
         library = Tokenizer.from_file(path)
         self._normalize = library.normalizer.normalize_str
         self._split = library.pre_tokenizer.pre_tokenize_str
@@ -70,6 +76,7 @@ class WordBpe:
         tokens = {i: token for token, i in (vocabulary | special).items()}
         self._tokens = np.array([tokens.get(i, "") for i in range(max(tokens) + 1)], dtype=object)
         self._ids = _Remembered(self._encode_chunk, most_remembered)
+        self._word_ids = _Remembered(self._encode_word, most_remembered)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text (null: none) as little-endian unsigned 32-bit integers."""
@@ -85,12 +92,13 @@ class WordBpe:
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
         """Ids of text without ASCII white space."""
-        ids = array("I")
-        for word in self._words(chunk.decode()):
-            *inner, last = self.fragments(word)
-            for fragment in inner:
-                ids.extend([token.id for token in self._inner_model.tokenize(fragment)])
-            ids.extend([token.id for token in self._word_model.tokenize(last)])
+        return b"".join(map(self._word_ids.__getitem__, self._words(chunk.decode())))
+
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of one word, as _words gives it."""
+        *inner, last = self.fragments(word)
+        ids = array("I", [token.id for fragment in inner for token in self._inner_model.tokenize(fragment)])
+        ids.extend([token.id for token in self._word_model.tokenize(last)])
         return ids.tobytes()
 
     def _words(self, text: str) -> list[str]:
