@@ -36,6 +36,7 @@ JOBS = [
     (runs.job_run_report, SQL.JOB_RUN_REPORT_SQL),
     (runs.item_standings, SQL.ITEM_STANDINGS_SQL),
     (runs.review_bursts, SQL.REVIEW_BURSTS_SQL),
+    (stream_runs.idle_stream_stats, SQL.IDLE_STREAM_STATS_SQL),
 ]
 
 

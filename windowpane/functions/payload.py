@@ -85,6 +85,25 @@ def json_url_review(text: Column) -> Column:
     return F.from_json(wrapped, _OBJECT_SCHEMA, _JSON_OPTIONS).getField("k")
 
 
+def json_entries(text: Column) -> Column:
+    """``map<string, variant>`` of the object in ``text``, in order and with repeated keys.
+
+    Null when the text, read as the value of a key, is not a JSON object.
+    """
+    wrapped = F.concat(F.lit('{"k":'), text, F.lit("}"))
+    return F.from_json(wrapped, "k map<string, variant>", _JSON_OPTIONS).getField("k")
+
+
+def entry_named(entries: Column, name: str, *spellings: str) -> Column:
+    """The value of the last key ``name``; without one, that of the last key equal to a spelling but for its case."""
+    def last(matches) -> Column:
+        return F.try_element_at(F.filter(F.map_entries(entries), lambda entry: matches(entry.getField("key"))), F.lit(-1))
+
+    exact = last(lambda key: key == name)
+    return F.when(exact.isNotNull(), exact.getField("value")).otherwise(
+        last(lambda key: F.lower(key).isin(*spellings)).getField("value"))
+
+
 def variant_type(v: Column) -> Column:
     """Type name of a variant value: STRING, VOID (JSON null), BIGINT, ..."""
     return F.call_function("schema_of_variant", v)

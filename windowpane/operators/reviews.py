@@ -65,6 +65,30 @@ def parse_reviews(messages: DataFrame, value: str = "value") -> DataFrame:
         F.when(ok, review_v).alias("review_variant")))
 
 
+def repair_reviews(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Mend the usual faults of senders in payloads, and parse what comes out.
+
+    In this order: a leading byte-order mark goes; bytes that aren't valid UTF-8 are
+    read as ISO-8859-1; a missing ``url`` is taken from the last key of that name in
+    other capitals, and a missing ``review`` from the last such ``review`` or
+    ``reviews``.  Adds ``url``, ``review`` and ``error`` as ``parse_reviews`` does.
+    """
+    prepare_session(messages.sparkSession)
+    raw = F.col(value)
+    unmarked = F.when(F.startswith(raw, F.unhex(F.lit("EFBBBF"))), F.substring(raw, 4, 2**31 - 1)).otherwise(raw)
+    text = F.coalesce(P.utf8_text(F.col("_bytes")), F.decode("_bytes", "ISO-8859-1"))
+    # Behind a generator, the text is parsed once and not again in each expression on it.
+    parsed = (messages.withColumn("_bytes", unmarked).withColumn("_text", text)
+              .select(*messages.columns, F.inline(F.array(F.struct(
+                  F.col("_text"), P.json_element_count(F.col("_text")).alias("_count"), P.json_entries(F.col("_text")).alias("_entries"))))))
+    url, review = P.entry_named(F.col("_entries"), "url", "url"), P.entry_named(F.col("_entries"), "review", "review", "reviews")
+    parsed = parsed.withColumn("_fields", F.when(F.col("_entries").isNotNull(), F.struct(url.alias("url"), review.alias("review"))))
+    parsed = parsed.withColumn("error", P.reject_reason(F.col("_text"), F.col("_count"), F.col("_fields")))
+    ok = F.col("error").isNull()
+    return parsed.select(*messages.columns, F.when(ok, P.variant_string(F.col("_fields.url"))).alias("url"),
+                         F.when(ok, P.variant_string(F.col("_fields.review"))).alias("review"), "error")
+
+
 def accepted_reviews(parsed: DataFrame) -> DataFrame:
     """Rows of ``parse_reviews`` without an error."""
     return parsed.where(F.col("error").isNull())

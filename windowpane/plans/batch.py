@@ -24,6 +24,7 @@ from windowpane.operators import reviews as R
 from windowpane.operators.stats import window_stats
 from windowpane.sources import storage
 from windowpane.sources import tables as T
+from windowpane.sources.versions import VersionedTable
 
 # Columns of the quarantine table: the envelope of the rejected message and why.
 QUARANTINE_FIELDS = [
@@ -250,13 +251,57 @@ def backfill_review_stats(messages: DataFrame, table: str, staging: str,
     files and row groups outside the range are skipped.  Existing rows of
     the table stay as they are.  Returns the load id.
     """
+    in_range = messages_of_windows(messages, start, end, seconds)
+    return review_stats_job(in_range, table, staging, quarantine=quarantine, seconds=seconds,
+                            clock=clock, fields=fields,
+                            load_id=load_id or new_load_id("backfill"))
+
+
+def messages_of_windows(messages: DataFrame, start, end, seconds: int = 60) -> DataFrame:
+    """Messages published in ``[start, end)``, which must consist of whole windows."""
     step = int(seconds) * 1_000_000
     for bound in (start, end):
         micros = int(round(bound.timestamp() * 1_000_000))
         if micros % step:
-            raise ValueError(f"backfill bound {bound} is not on a {seconds}-second window edge")
-    in_range = messages.where((F.col("publish_time") >= F.lit(start))
-                              & (F.col("publish_time") < F.lit(end)))
-    return review_stats_job(in_range, table, staging, quarantine=quarantine, seconds=seconds,
-                            clock=clock, fields=fields,
-                            load_id=load_id or new_load_id("backfill"))
+            raise ValueError(f"bound {bound} is not on a {seconds}-second window edge")
+    return messages.where((F.col("publish_time") >= F.lit(start)) & (F.col("publish_time") < F.lit(end)))
+
+
+def restate_window_stats(messages: DataFrame, table: VersionedTable, staging: str, start, end,
+                         quarantine: str | None = None, seconds: int = 60,
+                         clock: str | None = "pull_time", load_id: str | None = None) -> str:
+    """Put a recomputation in the place of the table's windows that start in ``[start, end)``.
+
+    ``table`` keeps the window bounds.  No earlier row of the range stays, even for a
+    window or URL without a message; all other rows, and their files, are left alone.
+    The new rows count from one moment on, and a job that fails changes nothing.
+    Rejected messages go to ``quarantine`` with their reason.  Returns the load id.
+    """
+    load_id = load_id or new_load_id("restated")
+    staged = stage_parsed(messages_of_windows(messages, start, end, seconds), staging, clock)
+    if quarantine:
+        write_quarantine(staged, quarantine, load_id)
+    stats = window_stats(staged.where(F.col("outcome") == "accepted"), seconds=seconds, keep_window=True)
+    table.replace_range(stats, "window_start", start, end, load_id)
+    return load_id
+
+
+def redrive_job(quarantined: DataFrame, table: str, staging: str, quarantine: str, seconds: int = 60,
+                clock: str | None = "pull_time", load_id: str | None = None) -> DataFrame:
+    """Repair quarantined messages and count those that are accepted now.
+
+    Their window statistics are appended to ``table``; what still fails goes to the
+    table ``quarantine`` with the reason that now applies.  Both are loads of one name,
+    so that a repeated run replaces its rows.  Returns every message's outcome, with
+    ``first_reason`` for the original reason.
+    """
+    load_id = load_id or new_load_id("redriven")
+    repaired = R.stamp_processing_time(R.score_reviews(R.repair_reviews(quarantined)), clock)
+    ok = F.col("error").isNull()
+    (repaired.withColumnRenamed("reason", "first_reason")
+     .withColumns({"score": F.when(ok, F.col("score")), "value": F.when(~ok, F.col("value"))}).write.mode("error").parquet(staging))
+    outcomes = quarantined.sparkSession.read.parquet(staging)
+    T.create_table(quarantined.sparkSession, quarantine, QUARANTINE_FIELDS)
+    T.write_load(outcomes.where(~ok).withColumn("reason", F.col("error")), quarantine, QUARANTINE_FIELDS, load_id, check=False)
+    T.write_load(window_stats(outcomes.where(ok), seconds=seconds), table, T.STATS_FIELDS, load_id)
+    return outcomes

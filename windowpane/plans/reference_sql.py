@@ -349,3 +349,15 @@ SELECT s.job_id, coalesce(s.valid, false) AS valid,
        CASE WHEN s.valid THEN coalesce(h.n, 0) END AS table_rows
 FROM settings s LEFT JOIN outcomes o USING (topic) LEFT JOIN written w USING (job_id) LEFT JOIN held h USING (place)
 """
+
+
+# Messages of the subscription as deliveries, and the moment at which each one's window closes.
+IDLE_STREAM_STATS_SQL = PARSED_REVIEWS_CTE.replace("FROM review_log", """FROM (
+    SELECT m.message_id, NULL AS topic, m.publish_time, pull_time, NULL AS ordering_key, m.value
+    FROM (SELECT pull_time, unnest(messages) AS m FROM pull_responses))""") + """
+SELECT * FROM (
+  SELECT window_start, window_end, url, count(*) AS num_reviews, avg(score) AS score,
+         min(processing_time) AS first_date, max(processing_time) AS last_date
+  FROM accepted WHERE pull_time < window_end + INTERVAL 60 SECONDS GROUP BY ALL)
+WHERE window_end + INTERVAL 60 SECONDS <= (SELECT max(pull_time) AT TIME ZONE 'UTC' FROM pull_responses)
+"""

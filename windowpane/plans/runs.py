@@ -241,6 +241,28 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.read_table(spark, run.quarantine, B.QUARANTINE_FIELDS, load_id=load)
 
 
+def redrive_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the messages in quarantine and count those that are accepted now.
+
+    Their statistics are appended to the output table; the others stay in quarantine
+    with the reason that is left.  Returns one row for each rejected message.
+    """
+    run = RunSpace(spark, "redrive_rejects")
+    T.create_table(spark, run.quarantine, B.QUARANTINE_FIELDS)
+    rejected = R.rejected_messages(R.parse_reviews(review_log(spark, tables_dir)))
+    T.write_load(rejected, run.quarantine, B.QUARANTINE_FIELDS, "rejected", check=False)
+    table = run.table("review_stats", "url_stats")
+    T.create_table(spark, table, T.STATS_FIELDS)
+    outcomes = B.redrive_job(T.read_table(spark, run.quarantine, B.QUARANTINE_FIELDS), table, run.staging, f"{run.root}/still-rejected")
+    return outcomes.select("message_id", "publish_time", "first_reason", "url", "score", "error")
+
+
+def forward_messages_to_bus(spark: SparkSession, tables_dir: str, bus: str | None = None) -> DataFrame:
+    """Send each message of the delivery log once, to the bus at address ``bus`` or else to a new message log."""
+    run = RunSpace(spark, "forward_messages_to_bus")
+    return M.forward_messages(review_log(spark, tables_dir), run.topic("forwarded"), bus)
+
+
 def create_stats_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the database and statistics table of the declared sheet, and report its columns.
 

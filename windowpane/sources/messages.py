@@ -248,3 +248,50 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return kafka_to_envelope(reader.load())
+
+
+def bus_records(messages: DataFrame) -> DataFrame:
+    """One record for each distinct message, in the order in which a bus must get them.
+
+    Of several deliveries, that of the least ``pull_time`` counts; messages without an
+    id are the same only if all else is equal.  Payloads are passed on unread.  Records
+    with the same topic and key lie in one partition, by ``publish_time`` and then
+    ``message_id``; those without a key are spread.
+    """
+    unnamed = F.when(F.col("message_id").isNull(), F.xxhash64("topic", "publish_time", "pull_time", "ordering_key", "value"))
+    record = F.struct("topic", F.col("ordering_key").alias("key"), "value", "publish_time")
+    first = messages.groupBy("message_id", unnamed.alias("unnamed")).agg(
+        F.coalesce(F.min_by(record, "pull_time"), F.any_value(record)).alias("record"))
+    return (first.select("message_id", "record.*")
+            .repartition("topic", F.when(F.col("key").isNull(), F.col("message_id")).otherwise(F.col("key")))
+            .sortWithinPartitions("topic", "key", "publish_time", "message_id").select("message_id", "topic", "key", "value", "publish_time"))
+
+
+def kafka_records(records: DataFrame) -> DataFrame:
+    """Bus records as Spark's Kafka sink takes them; id and publish time travel as headers."""
+    def header(name: str, text: Column) -> Column:
+        return F.struct(F.lit(name).alias("key"), F.encode(text, "UTF-8").alias("value"))
+
+    published = F.date_format("publish_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    return records.select("topic", F.encode("key", "UTF-8").alias("key"), "value",
+                          F.array(header("message_id", F.col("message_id")), header("publish_time", published)).alias("headers"))
+
+
+def forward_messages(messages: DataFrame, log_path: str, bootstrap_servers: str | None = None,
+                     options: dict[str, str] | None = None) -> DataFrame:
+    """Send each distinct message once, and return the records sent.
+
+    The records are written to a new folder of the message log ``log_path`` and, with
+    ``bootstrap_servers``, from there to Kafka (needs Spark's Kafka connector), which
+    creates missing topics if it is set up to.  A record that the bus refuses fails the
+    job with the bus's reason.  Each task has one producer, which keeps the order of
+    its records when it sends some again.
+    """
+    spark = messages.sparkSession
+    folder = f"{log_path.rstrip('/')}/publish-{_publish_id()}"
+    records = bus_records(messages)
+    records.write.mode("error").parquet(folder)
+    if bootstrap_servers:
+        (kafka_records(records).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+         .option("includeHeaders", "true").option("kafka.enable.idempotence", "true").options(**(options or {})).save())
+    return spark.read.schema(records.schema).parquet(folder)

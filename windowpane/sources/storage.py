@@ -7,6 +7,9 @@ Spark can use (HDFS, object stores, local disk) without running a job.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -64,3 +67,33 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small UTF-8 file that appears whole under its name; False if that name is taken."""
+    fs, p = _resolve(spark, path)
+    draft = f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    jvm = spark.sparkContext._jvm
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        files.rename(jvm.org.apache.hadoop.fs.Path(draft), p, no_options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+            raise
+        fs.delete(jvm.org.apache.hadoop.fs.Path(draft), False)
+        return False
+    return True
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """Size of all files in a folder, at any depth."""
+    fs, p = _resolve(spark, folder)
+    return fs.getContentSummary(p).getLength()
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with its files.  Only for folders that the caller wrote itself in this run."""
+    fs, p = _resolve(spark, folder)
+    fs.delete(p, True)

@@ -240,6 +240,12 @@ def register_table(spark: SparkSession, name: str, location: str, fields: list[F
     spark.sql(f"ALTER TABLE {quoted} RECOVER PARTITIONS")
 
 
+def check_load_id(load_id: str) -> None:
+    """Refuse load names that could mean something in a path or a condition."""
+    if not re.fullmatch(r"[A-Za-z0-9_.\-]+", load_id):
+        raise ValueError(f"load id must be a plain name: {load_id!r}")
+
+
 def write_load(rows: DataFrame, location: str, fields: list[Field], load_id: str,
                check: bool = True, catalog_name: str | None = None) -> None:
     """Write ``rows`` as load ``load_id`` of the table, replacing only that load.
@@ -251,8 +257,7 @@ def write_load(rows: DataFrame, location: str, fields: list[Field], load_id: str
     With ``catalog_name`` (see ``register_table``) the load is also added to
     the catalog table, so queries by name see it.
     """
-    if not re.fullmatch(r"[A-Za-z0-9_.\-]+", load_id):
-        raise ValueError(f"load id must be a plain name: {load_id!r}")
+    check_load_id(load_id)
     if check:
         check_table(rows.sparkSession, location, fields)
     folder = f"{location.rstrip('/')}/{LOAD_COLUMN}={load_id}"

@@ -6,7 +6,8 @@ import datetime as dt
 import math
 import os
 
-TABLES = ("review_log", "message_files", "stats_archive", "table_fields", "job_settings")
+TABLES = ("review_log", "message_files", "stats_archive", "table_fields", "job_settings",
+          "window_archive", "pull_responses")
 
 
 def duckdb_views(tables_dir: str):
