@@ -46,3 +46,25 @@ def test_notices_on_few_pages_of_a_large_host_are_deleted(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in page_text.main_texts(pages).collect()}
     assert got == {i: f"story {i} is long enough" if i < 20 else f"Notice {chr(200 + i)} story {i} is long enough" for i in range(400)}
+
+
+def test_articles_that_a_host_repeats_stay(spark):
+    sections = "".join(f"<section><p>Section {k} of the article has a few words.</p></section>" for k in range(3))
+    same = f"<article><h1>T</h1>{sections}</article>"
+
+    def table(i):
+        return f"<article><div><table><tr><td>price</td><td>{i}</td></tr></table></div><p>{'of the day and more ' * 3}</p></article>"
+
+    def site(body):
+        return f"<div>{body}</div><div><div>Read our terms</div></div>"  # a template without a telling name
+
+    rows = [*[(i, f"https://same.example/{i}", same) for i in range(5)], *[(9, "https://rows.example/9", same)] * 5,
+            *[(i, f"https://table.example/{i}", table(i)) for i in range(20, 30)],
+            *[(i, f"https://site.example/{i}", site(f"<p>story {chr(0x4E00 + i)} is long enough</p>")) for i in range(30, 40)],
+            *[(i, f"https://mixed.example/{i}", f"<article>{i}{sections}</article>") for i in range(40, 50)]]
+    got = {r.page_id: r.text for r in page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    text = " ".join(f"Section {k} of the article has a few words." for k in range(3))
+    assert {got[i] for i in (*range(5), 9)} == {f"T {text}"}
+    assert all(got[i].startswith(f"price {i} of the day") for i in range(20, 30))
+    assert all(got[i] == f"story {chr(0x4E00 + i)} is long enough" for i in range(30, 40))
+    assert all(got[i] == f"{i} {text}" for i in range(40, 50))

@@ -1,5 +1,6 @@
 """Loads, numbering and movement on the hash ring."""
 
+import random
 import zlib
 from collections import Counter
 
@@ -38,3 +39,40 @@ def test_few_keys_move_when_documents_are_added(documents):
     before = {r.doc_id: r.shard for r in sharding.assign_shards(documents(texts), 6).collect()}
     after = {r.doc_id: r.shard for r in sharding.assign_shards(documents([*texts, *texts[:60]]), 6).collect()}
     assert sum(after[i] != shard for i, shard in before.items()) < 0.1 * len(texts)
+
+
+def test_few_keys_move_to_make_room_for_a_new_shard(documents):
+    docs = documents([f"text {i}" for i in range(24_000)])
+    before, after = ({r.doc_id: r.shard for r in sharding.assign_shards(docs, shards).collect()} for shards in (24, 25))
+    moved = sum(after[i] != shard for i, shard in before.items())
+    assert Counter(after.values())[24] == 960 <= moved < 0.1 * len(before)
+
+
+def test_ring_walk_equals_one_key_at_a_time():
+    pick = random.Random(5)
+    for _ in range(50):
+        shards = pick.randrange(1, 6)
+        nodes = sorted((pick.randrange(30), shard) for shard in range(shards) for _ in range(4))
+        counts = {cell: pick.randrange(1, 9) for cell in range(30) if pick.random() < 0.7}
+        total = sum(counts.values())
+        capacity = [total // shards + (shard < total % shards) for shard in range(shards)]
+        held, at, waiting = [0] * shards, {}, []
+
+        def settle(key, steps):
+            home = next((k for k, (cell, _) in enumerate(nodes) if cell >= key[0]), 0)
+            for step in steps:
+                shard = nodes[(home + step) % len(nodes)][1]
+                if held[shard] < capacity[shard]:
+                    at[key] = (shard, held[shard])
+                    held[shard] += 1
+                    return True
+            return False
+
+        for key in [(cell, number) for cell in sorted(counts) for number in range(counts[cell])]:
+            if not settle(key, [0]):
+                waiting.append(key)
+        for key in waiting:
+            assert settle(key, range(1, len(nodes)))
+        found = {(cell, number): (shard, slot + number - first)
+                 for cell, first, last, shard, slot in sharding.walk_ring(counts, nodes, capacity) for number in range(first, last + 1)}
+        assert found == at

@@ -10,7 +10,7 @@ scripts, forms or reader comments, are deleted in any case.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
 
@@ -62,13 +62,15 @@ class _Page(HTMLParser):
         self._main: list[tuple[int, int]] = []           # where articles stand in it
         self._labelled: list[tuple[int, int, int]] = []  # and elements with a side name, with their text's length
         self._chars = 0
+        self._cut = 0              # characters deleted as templates,
+        self.cut_articles = False  # which were most of an article
         self._open = [self._element("", False)]
         self._count: dict[str, int] = {}
         self.elements: list[tuple[int, int]] = []
 
     def _element(self, tag: str, side: bool, labelled: bool = False) -> dict:
         return {"tag": tag, "side": side, "labelled": labelled, "from": len(self._out), "chars": self._chars,
-                "parts": [tag], "main": tag in _MAIN}
+                "cut": self._cut, "parts": [tag], "main": tag in _MAIN}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
@@ -123,7 +125,9 @@ class _Page(HTMLParser):
         if not element["main"] and tag not in _PROSE and tag not in _INLINE:
             subtree = int.from_bytes(digest, "little", signed=True)
             self.elements.append((subtree, self._chars - element["chars"]))
-            delete = delete or subtree in self._templates
+            if not delete and subtree in self._templates:
+                delete = True
+                self._cut += self._chars - element["chars"]
         if delete:
             del self._out[start:]
             for spans in (self._main, self._labelled):
@@ -134,13 +138,16 @@ class _Page(HTMLParser):
             self._labelled.append((start, len(self._out), self._chars - element["chars"]))
         elif tag in _MAIN:
             self._main.append((start, len(self._out)))
+            self.cut_articles |= self._cut - element["cut"] > self._chars - element["chars"]
         if tag not in _INLINE:
             self._out.append(" ")
 
     def handle_data(self, data: str) -> None:
         self._out.append(data)
         self._chars += len(data)
-        self._open[-1]["parts"].append(_digits.sub("0", data))
+        # Numbers vary in notices, but they are what tells tables and articles apart.
+        own = any(self._count.get(tag) for tag in ("article", "main", "table"))
+        self._open[-1]["parts"].append(data if own else _digits.sub("0", data))
 
     def read(self, html: str | None) -> _Page:
         self.feed(html or "")
@@ -178,6 +185,10 @@ class _Page(HTMLParser):
         return {subtree for subtree, chars in self.elements if 2 * chars < self._chars}
 
 
+def _signed_digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
 def _outermost(spans: list[tuple]) -> list[tuple[int, int]]:
     """The spans that lie in no other one, in order."""
     found: list[tuple[int, int]] = []
@@ -187,6 +198,11 @@ def _outermost(spans: list[tuple]) -> list[tuple[int, int]]:
     return found
 
 
+def _text_without(html: str | None, templates: Iterable[int] | None) -> str:
+    page = _Page(frozenset(templates if templates is not None else ())).read(html)
+    return (_Page().read(html) if page.cut_articles else page).text()
+
+
 def host_of(url: Column) -> Column:
     """Lower-case host and port of a URL; empty if there is none."""
     return F.lower(F.coalesce(F.regexp_extract(url, "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
@@ -196,18 +212,23 @@ def site_templates(pages: DataFrame, least_pages: int = 5) -> DataFrame:
     """Hashes of each page's elements that its host repeats: ``page``, ``templates`` (array of long).
 
     ``pages`` has the columns ``page`` (a long that tells pages apart), ``host``
-    and ``html``.  An element recurs if it stands on ``least_pages`` pages of the
-    host, however many the host has: templates of a section and rotating notices
-    stand on a small share of a large one.  Pages without such elements have no row.
+    and ``html``.  An element recurs if it stands beside ``least_pages`` different
+    texts of the host, however many pages the host has: templates of a section and
+    rotating notices stand on a small share of a large one.  An article at several
+    addresses is one text.  Pages without such elements have no row.
     """
-    @F.pandas_udf("array<long>")
-    def candidates(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("text long, subtrees array<long>")
+    def candidates(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for series in batches:
-            yield series.map(lambda html: list(_Page().read(html).template_candidates()))
+            read = [_Page().read(html) for html in series]
+            yield pd.DataFrame({"text": [_signed_digest(page.text()) for page in read],
+                                "subtrees": [list(page.template_candidates()) for page in read]})
 
     shared_root(pages.sparkSession)
-    found = pages.select("page", F.xxhash64("host").alias("host"), F.explode(candidates("html")).alias("subtree")).checkpoint()
-    recurring = found.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
+    found = (pages.select("page", F.xxhash64("host").alias("host"), candidates("html").alias("found"))
+             .select("page", "host", "found.text", F.explode("found.subtrees").alias("subtree")).checkpoint())
+    recurring = (found.groupBy("host", "subtree").agg(F.count_distinct("text").alias("texts"))
+                 .where(F.col("texts") >= least_pages).drop("texts"))
     return (found.join(recurring, ["host", "subtree"]).groupBy("page")
             .agg(F.collect_set("subtree").alias("templates")))
 
@@ -217,13 +238,13 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     One row for each input row; other columns are dropped.  White space
     becomes single spaces.  A null or empty page has an empty text.  Pages
-    without a URL count as one host.
+    without a URL count as one host.  Where templates would take most of an
+    article, none is deleted from that page.
     """
     @F.pandas_udf("string")
     def extract(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for html, templates in batches:
-            yield pd.Series([_Page(frozenset(found if found is not None else ())).read(page).text()
-                             for page, found in zip(html, templates)], dtype=object)
+            yield pd.Series([_text_without(page, found) for page, found in zip(html, templates)], dtype=object)
 
     bound_batches(pages.sparkSession)
     pages = (pages.select("page_id", "url", "html")

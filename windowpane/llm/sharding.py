@@ -4,7 +4,8 @@ The ring has a fixed number of equal cells.  Each shard stands at many places
 of it (its virtual nodes), and a cell belongs to the next virtual node
 clockwise.  A shard takes keys up to its capacity; those beyond it continue
 clockwise to the next shard with room.  Only these keys move when loads change,
-and no shard ever holds more than its capacity.
+and no shard ever holds more than its capacity.  A shard's virtual nodes don't depend
+on how many others there are, so a new shard takes its keys and moves few others.
 
 Which cell's keys go where follows from the number of keys in each cell alone,
 so the walk round the ring runs over that small table, and the keys themselves
@@ -57,7 +58,7 @@ def _ring_ranges(spark: SparkSession, rows: DataFrame, shards: int) -> DataFrame
     counts = {row.cell: row.n for row in rows.groupBy("cell").agg(F.sum("copies").alias("n")).collect()}
     nodes = (spark.range(shards * VIRTUAL_NODES)
              .select(F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(RING_CELLS)).alias("cell"),
-                     (F.col("id") % shards).cast("int").alias("shard")).orderBy("cell", "id").collect())
+                     F.expr(f"int(id div {VIRTUAL_NODES})").alias("shard")).orderBy("cell", "id").collect())
     total = sum(counts.values())
     capacity = [total // shards + (shard < total % shards) for shard in range(shards)]
     ranges = walk_ring(counts, [(node.cell, node.shard) for node in nodes], capacity)
