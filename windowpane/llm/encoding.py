@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from windowpane.llm.word_bpe import encoder
 
-_BATCH_BYTES = "16m"
+_BATCH_BYTES = "4m"
 
 
 def bound_batches(spark: SparkSession) -> None:
