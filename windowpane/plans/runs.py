@@ -342,9 +342,9 @@ def job_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     fields = stats_table_fields(spark, tables_dir)
     held = []
     for dataset, table in settings.where("problem is null").select("dataset", "table_name").distinct().toLocalIterator():
-        database = f"{run.database}_{dataset or 'default'}"
-        T.register_table(spark, f"{database}.{table}", run.table(dataset, table), fields, f"{run.warehouse}/{dataset or 'default'}")
-        held.append((dataset, table, spark.table(f"{database}.{table}").count()))
+        name = f"{run.database}_{T.catalog_name(dataset or 'default')}.{T.catalog_name(table)}"
+        T.register_table(spark, name, run.table(dataset, table), fields, f"{run.warehouse}/{dataset or 'default'}")
+        held.append((dataset, table, spark.table(name).count()))
     tables = spark.createDataFrame(held, "dataset string, table_name string, table_rows long")
 
     outcomes = spark.read.schema(R.OUTCOME_SCHEMA).parquet(B.parsed_staging(run.staging))

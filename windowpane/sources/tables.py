@@ -15,6 +15,7 @@ checked before every write.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from dataclasses import dataclass
@@ -203,6 +204,17 @@ def check_table(spark: SparkSession, location: str, fields: list[Field]) -> None
             f"declared {declared.simpleString()}")
 
 
+def catalog_name(name: str) -> str:
+    """``name`` as the session catalog takes it.
+
+    Other characters than lower-case letters, digits and ``_`` become ``_``, followed by
+    a short hash of the name, so that different names stay different.
+    """
+    if re.fullmatch(r"[a-z_][a-z0-9_]*", name):
+        return name
+    return f"{re.sub('^(?=[0-9])|[^a-z0-9_]', '_', name.lower())}_{hashlib.sha1(name.encode()).hexdigest()[:8]}"
+
+
 def _quoted_name(name: str) -> str:
     parts = name.split(".")
     if len(parts) != 2 or not all(re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", p) for p in parts):

@@ -23,6 +23,7 @@ on restart and replaces its own load, so nothing is lost or repeated.
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable
 from contextlib import contextmanager
 
@@ -37,9 +38,11 @@ from windowpane.sources import messages as M
 from windowpane.sources import tables as T
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+log = logging.getLogger(__name__)
 _STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 DAY_SECONDS = 86_400
+LONGEST_WINDOW_SECONDS = 10**11  # about 3,000 years; timestamps end soon after
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -257,25 +260,40 @@ def start_configured_stats(spark: SparkSession, parsed_log: str, jobs: list, tab
     ``table_for(dataset, table_name)`` gives each job's output table.  One
     parse query feeds them all, so each payload is parsed once however many
     jobs read its topic; each job keeps its own checkpoint below
-    ``checkpoint_root`` and its own window length.
+    ``checkpoint_root`` and its own window length.  A job whose windows are longer
+    than a stream's clock can tell is reported, not run.  If a query fails to start,
+    those started before it are stopped.
     """
     queries = []
-    for job in jobs:
-        table = table_for(job.dataset, job.table_name)
-        T.create_table(spark, table, fields)
-        use_state_store(spark)
-        ckpt = job_checkpoint(checkpoint_root, job.job_id)
-        reviews = accepted_stream(spark, parsed_log).where(F.col("topic") == job.topic)
-        stats = window_stats_stream(reviews, int(job.window_seconds), watermark_delay_seconds)
-        writer = (stats.writeStream.outputMode("append")
-                  .foreachBatch(LoadWriter(table, fields, writer_id(ckpt)))
-                  .option("checkpointLocation", ckpt)
-                  .trigger(**(trigger or AVAILABLE_NOW)))
-        with shuffle_partitions(spark, state_partitions):
-            queries.append(writer.start())
+    try:
+        for job in jobs:
+            if job.window_seconds > LONGEST_WINDOW_SECONDS:
+                log.warning("job %s not run: windows of %s s never close", job.job_id, job.window_seconds)
+                continue
+            queries.append(_start_job(spark, parsed_log, job, table_for(job.dataset, job.table_name), checkpoint_root,
+                                      watermark_delay_seconds, trigger, state_partitions, fields))
+    except Exception:
+        for query in queries:
+            query.stop()
+        raise
     return queries
 
 
+def _start_job(spark: SparkSession, parsed_log: str, job, table: str, checkpoint_root: str, watermark_delay_seconds: int | None,
+               trigger: dict | None, state_partitions: int | None, fields: list[T.Field]) -> StreamingQuery:
+    T.create_table(spark, table, fields)
+    use_state_store(spark)
+    ckpt = job_checkpoint(checkpoint_root, job.job_id)
+    reviews = accepted_stream(spark, parsed_log).where(F.col("topic") == job.topic)
+    stats = window_stats_stream(reviews, int(job.window_seconds), watermark_delay_seconds)
+    writer = (stats.writeStream.outputMode("append")
+              .foreachBatch(LoadWriter(table, fields, writer_id(ckpt)))
+              .option("checkpointLocation", ckpt)
+              .trigger(**(trigger or AVAILABLE_NOW)))
+    with shuffle_partitions(spark, state_partitions):
+        return writer.start()
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query; stop the others and re-raise if one fails."""
     try:
