@@ -122,25 +122,33 @@ def _repeated(docs: DataFrame, percent: int) -> DataFrame:
     bound_batches(spark)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("mark"))
     folder = new_run_folder(spark, "repeated-passages")
-    _colliding(docs).write.parquet(folder)
-    found = spark.read.parquet(folder)
+    _colliding(docs).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    # Written, so that Spark knows its size when it chooses how to join it.
+    _linked_hubs(found.where("text is not null"), percent).write.parquet(f"{folder}/linked")
+    linked = spark.read.parquet(f"{folder}/linked")
+    first = F.coalesce("cluster_first", "first")
+    return (found.join(linked, F.col("hub") == F.col("linked_hub"), "left").where(F.coalesce("cluster_spread", "spread"))
+            .select("doc_id", "start", "end", F.coalesce("cluster", "hub").alias("cluster"), first["doc_id"].alias("first_doc"),
+                    (F.struct("doc_id", "mark") != first).alias("removed"), "mark"))
+
+
+def _linked_hubs(hubs: DataFrame, percent: int) -> DataFrame:
+    """Hubs with similar ones: their cluster, its first document and whether it has others."""
     # Equal paragraphs need no links: they all name the same hub.
-    clusters = connected_components(_similar(found.where("text is not null"), percent)).withColumnRenamed("id", "linked")
-    paragraphs = (found.select("hub", "doc_id", "mark", "start", "end").distinct()
-                  .join(clusters, F.col("hub") == F.col("linked"), "left")
-                  .select("doc_id", "mark", "start", "end", F.coalesce("component", "hub").alias("cluster")))
-    document = F.struct("doc_id", "mark")
-    firsts = (paragraphs.groupBy("cluster").agg(F.min(document).alias("first"), F.max(document).alias("last"))
-              .where("first <> last"))
-    return paragraphs.join(firsts, "cluster").select(
-        "doc_id", "start", "end", "cluster", F.col("first.doc_id").alias("first_doc"), (document != F.col("first")).alias("removed"), "mark")
+    components = connected_components(_similar(hubs, percent)).withColumnsRenamed({"id": "linked_hub", "component": "cluster"})
+    members = components.join(hubs.select("id", "first", "spread"), F.col("linked_hub") == F.col("id"))
+    clusters = members.groupBy("cluster").agg(
+        F.min("first").alias("cluster_first"), (F.max("spread") | (F.min("first") != F.max("first"))).alias("cluster_spread"))
+    return components.join(clusters, "cluster")
 
 
 def _colliding(docs: DataFrame) -> DataFrame:
     """Paragraphs that share a digest or band with another document.
 
-    ``hub`` is the ``id`` of the first paragraph with the same digest.  That one
-    alone has its ``text`` and the ``bands`` it shares.
+    ``hub`` is the ``id`` of the first paragraph with the same digest, ``first``
+    its document, and ``spread`` tells whether another document holds it too.
+    The first one alone has its ``text`` and the ``bands`` it shares.
     """
     @F.pandas_udf("array<long>")
     def keys_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -157,14 +165,16 @@ def _colliding(docs: DataFrame) -> DataFrame:
     first_elsewhere = F.when(F.col("doc_id") > F.col("first"), F.col("key"))
     shared = (keys.withColumns({"holders": F.count("*").over(holders), "first": F.min("doc_id").over(holders)}).where("holders > 1")
               .groupBy("doc_id").agg(F.collect_set("key").alias("shared"), F.collect_set(first_elsewhere).alias("elsewhere")))
-    found = (docs.join(shared, "doc_id").select("doc_id", "mark", F.explode(members("text", "shared", "elsewhere")).alias("p"))
-             .select("doc_id", "mark", "p.*"))
-    hub = F.min(F.struct("doc_id", "mark", "start", "end")).over(Window.partitionBy("digest"))
-    first = F.col("id") == F.col("hub")
-    return (found.withColumn("hub", hub)
-            .withColumns({"id": F.xxhash64("doc_id", "mark", "start", "end"), "hub": F.xxhash64("hub.doc_id", "hub.mark", "hub.start", "hub.end")})
-            .select("id", "doc_id", "mark", "start", "end", "hub", F.when(first, F.col("bands")).alias("bands"),
-                    F.when(first, F.col("text")).alias("text")))
+    found = (docs.join(shared, "doc_id").dropDuplicates(["doc_id", "mark"])
+             .select("doc_id", "mark", F.explode(members("text", "shared", "elsewhere")).alias("p")).select("doc_id", "mark", "p.*"))
+    equal, document = Window.partitionBy("digest"), F.struct("doc_id", "mark")
+    place = ["doc_id", "mark", "start", "end"]
+    is_hub = F.col("id") == F.col("hub")
+    return (found.withColumns({"hub": F.min(F.struct(*place)).over(equal), "last": F.max(document).over(equal)})
+            .withColumn("first", F.struct("hub.doc_id", "hub.mark"))
+            .withColumns({"id": F.xxhash64(*place), "hub": F.xxhash64(*[f"hub.{name}" for name in place]), "spread": F.col("first") != F.col("last")})
+            .select("id", *place, "hub", "first", "spread", F.when(is_hub, F.col("bands")).alias("bands"),
+                    F.when(is_hub, F.col("text")).alias("text")))
 
 
 def _keys(paragraphs: Paragraphs) -> np.ndarray:
@@ -197,9 +207,14 @@ def _similar(paragraphs: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar paragraphs among those that share a band."""
     # Neighbours in one document overlap and so share bands; only those of other documents matter.
     holders, document = Window.partitionBy("band"), F.struct("doc_id", "mark")
+    # Bands with the same members need comparing once: each member keeps the smallest of these.
+    members = F.struct(F.bit_xor("id").over(holders), F.bit_xor(F.xxhash64("id")).over(holders))
     shared = (paragraphs.select("id", "doc_id", "mark", F.explode("bands").alias("band"))
-              .withColumns({"holders": F.count("*").over(holders), "same": F.min(document).over(holders) == F.max(document).over(holders)})
-              .where("not same").select("id", "band", "holders").join(paragraphs.select("id", "text"), "id"))
+              .withColumns({"holders": F.count("*").over(holders), "members": members,
+                            "same": F.min(document).over(holders) == F.max(document).over(holders)})
+              .where("not same").select("id", "band", "holders", "members").repartition("id")
+              .groupBy("id", "holders", "members").agg(F.min("band").alias("band")).drop("members")
+              .join(paragraphs.select("id", "text"), "id"))
     block = ["band", "low", "high"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
