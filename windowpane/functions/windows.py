@@ -48,3 +48,8 @@ def window_end(start: Column, length_seconds: Column | int) -> Column:
 def whole_seconds(ts: Column) -> Column:
     """A clock reading truncated down to the whole second."""
     return F.date_trunc("second", ts)
+
+
+def hour_name(time: Column) -> Column:
+    """Name of the hour that holds ``time``, for loads that each hold one hour."""
+    return F.concat(F.lit("hour-"), F.floor(F.unix_timestamp(time) / 3600).cast("string"))

@@ -97,3 +97,49 @@ def review_bursts(reviews: DataFrame, gap_seconds: int = 300) -> DataFrame:
     return (numbered.groupBy("url", "burst")
             .agg(F.min("start").alias("burst_start"), F.max("end").alias("burst_end"),
                  F.sum("n").alias("num_reviews"), (F.sum("positive") / F.sum("n")).alias("score")).drop("burst"))
+
+
+def reliable_share(positive: Column, reviews: Column, z: float = 1.96) -> Column:
+    """Lower bound of the share of positive reviews (Wilson's interval), to 9 decimals.
+
+    Few reviews give a low bound, however good they are.
+    """
+    share, square = positive / reviews, z * z
+    spread = F.lit(z) * F.sqrt(share * (1 - share) / reviews + F.lit(square) / (4 * reviews * reviews))
+    return F.round((share + F.lit(square) / (2 * reviews) - spread) / (1 + F.lit(square) / reviews), 9)
+
+
+def daily_item_counts(reviews: DataFrame) -> DataFrame:
+    """Reviews and positive ones of each item (``item_of_url``) and UTC day; null URLs are left out."""
+    day = F.date_from_unix_date(F.floor(F.unix_timestamp("publish_time") / 86_400).cast("int"))
+    by_url = (reviews.where("url is not null").groupBy(day.alias("day"), "url")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("score").cast("long").alias("positive")))
+    return (by_url.withColumn("item", _composed(item_of_url(F.col("url")))).groupBy("day", "item")
+            .agg(F.sum("n").alias("n"), F.sum("positive").alias("positive")))
+
+
+def item_ranking(counts: DataFrame) -> DataFrame:
+    """Rank all items on each day by the reliable share of positive reviews up to that day's end.
+
+    ``counts`` holds the rows of ``daily_item_counts``; it is read several times, so
+    write it first.  Each day with a review has one row for every item reviewed so far:
+    ``num_reviews``, ``num_positive``, ``bound``, ``place`` (equal bounds share one) and
+    ``place_before``, the item's place on the day before in the ranking.
+
+    Items with equal bounds are counted before places are given, so that ordering a day
+    takes as many rows as it has different bounds.
+    """
+    in_time = Window.partitionBy("item").orderBy("day")
+    days = counts.select(F.col("day").alias("on")).distinct()
+    last = F.lit(counts.agg(F.max("day")).first()[0]).cast("date")
+    # An item's counts hold until the day before its next reviews.
+    until = F.coalesce(F.date_sub(F.lead("day").over(in_time), 1), last)
+    standing = (counts.select("item", "day", F.sum("n").over(in_time).alias("num_reviews"), F.sum("positive").over(in_time).alias("num_positive"),
+                              until.alias("until"))
+                .withColumn("on", F.explode(F.sequence("day", "until"))).drop("day", "until").join(days, "on")
+                .withColumn("bound", reliable_share(F.col("num_positive"), F.col("num_reviews"))))
+    better = Window.partitionBy("on").orderBy(F.desc("bound")).rowsBetween(Window.unboundedPreceding, -1)
+    places = (standing.groupBy("on", "bound").agg(F.count(F.lit(1)).alias("items"))
+              .select("on", "bound", (F.coalesce(F.sum("items").over(better), F.lit(0)) + 1).alias("place")))
+    return (standing.join(places, ["on", "bound"]).withColumnRenamed("on", "day")
+            .select("day", "item", "num_reviews", "num_positive", "bound", "place", F.lag("place").over(in_time).alias("place_before")))

@@ -19,7 +19,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windowpane.functions.windows import window_start
+from windowpane.functions.windows import hour_name, window_start
 from windowpane.operators import reviews as R
 from windowpane.operators.stats import window_stats
 from windowpane.sources import storage
@@ -286,6 +286,41 @@ def restate_window_stats(messages: DataFrame, table: VersionedTable, staging: st
     return load_id
 
 
+def without_withdrawn(messages: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """The messages that no row of ``withdrawals`` names; use it before every recomputation."""
+    return messages.join(withdrawals.select("message_id"), "message_id", "left_anti").select(messages.columns)
+
+
+def withdraw_reviews(messages: DataFrame, withdrawals: DataFrame, table: VersionedTable, staging: str, since,
+                     seconds: int = 60, clock: str | None = "pull_time") -> None:
+    """Take withdrawn messages out of the statistics of the windows that start at ``since`` or later.
+
+    ``table`` keeps the window bounds, and from ``since`` on its loads are the hours
+    named by ``hour_name``.  Only rows in which a withdrawn message counted are computed
+    again, from the messages that are left; a row without any goes.  All rows change in
+    one step, and a second run changes nothing.
+    """
+    spark = messages.sparkSession
+    start = window_start(F.col("publish_time"), seconds)
+    withdrawn = messages.where((F.col("publish_time") >= F.lit(since)) & (start >= F.lit(since))).join(withdrawals.select("message_id"), "message_id", "left_semi")
+    (R.prepare_reviews(withdrawn, clock=clock).select(start.alias("start"), F.col("url").alias("of_url")).distinct()
+     .withColumn("hour", hour_name(F.col("start"))).write.mode("error").parquet(staging))
+    touched = spark.read.parquet(staging)
+    first, last, hours = touched.agg(F.min(F.unix_timestamp("start")), F.max(F.unix_timestamp("start")), F.collect_set("hour")).first()
+    if not hours:
+        return
+    in_span = ((F.col("publish_time") >= F.timestamp_seconds(F.lit(first)))
+               & (F.col("publish_time") < F.timestamp_seconds(F.lit(last + seconds))))
+    left = without_withdrawn(messages.where(in_span & hour_name(start).isin(hours)), withdrawals)
+    same = (F.col("window_start") == F.col("start")) & F.col("url").eqNullSafe(F.col("of_url"))
+
+    def counted_again(rows: DataFrame) -> DataFrame:
+        again = window_stats(R.prepare_reviews(left, clock=clock), seconds=seconds, keep_window=True).join(touched, same, "left_semi")
+        return rows.join(touched, same, "left_anti").unionByName(again.withColumn(T.LOAD_COLUMN, hour_name(F.col("window_start"))))
+
+    table.update_loads(hours, counted_again)
+
+
 def redrive_job(quarantined: DataFrame, table: str, staging: str, quarantine: str, seconds: int = 60,
                 clock: str | None = "pull_time", load_id: str | None = None) -> DataFrame:
     """Repair quarantined messages and count those that are accepted now.

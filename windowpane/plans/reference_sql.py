@@ -361,3 +361,29 @@ SELECT * FROM (
   FROM accepted WHERE pull_time < window_end + INTERVAL 60 SECONDS GROUP BY ALL)
 WHERE window_end + INTERVAL 60 SECONDS <= (SELECT max(pull_time) AT TIME ZONE 'UTC' FROM pull_responses)
 """
+
+ITEM_RANKING_SQL = PARSED_REVIEWS_CTE + r"""
+, once AS (
+  SELECT url, publish_time, error, (review IS NOT DISTINCT FROM 'positive')::INT AS positive
+  FROM reviews QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY pull_time) = 1
+),
+placed AS (SELECT *, make_timestamp(epoch_us(publish_time))::DATE AS day, regexp_extract(trim(url, E' \t\r\n'), '^[^?#]*') AS place
+           FROM once WHERE error IS NULL AND url IS NOT NULL),
+cut AS (SELECT *, CASE WHEN contains(place, '://') THEN regexp_extract(place, '^(.*?://[^/]*)', 1, 's') ELSE '' END AS head FROM placed),
+counted AS (
+  SELECT day, positive, nfc_normalize(rtrim(translate(head, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                                            || substr(place, length(head) + 1), '/')) AS item
+  FROM cut
+),
+standing AS (
+  SELECT days.day, item, count(*) AS n, sum(positive)::BIGINT AS k, k / n AS p
+  FROM (SELECT DISTINCT day FROM counted) AS days JOIN counted ON counted.day <= days.day GROUP BY days.day, item
+),
+bounds AS (
+  SELECT *, round((p + 3.8416::DOUBLE / (2 * n) - 1.96::DOUBLE * sqrt(p * (1 - p) / n + 3.8416::DOUBLE / (4 * n * n))) / (1 + 3.8416::DOUBLE / n), 9) AS bound
+  FROM standing
+),
+ranked AS (SELECT *, rank() OVER (PARTITION BY day ORDER BY bound DESC) AS place FROM bounds)
+SELECT day, item, n AS num_reviews, k AS num_positive, bound, place, lag(place) OVER (PARTITION BY item ORDER BY day) AS place_before
+FROM ranked
+"""

@@ -201,6 +201,14 @@ def review_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.review_bursts(I.first_deliveries(parsed))
 
 
+def item_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily ranking of all items by how reliably good their reviews are, each message counted once."""
+    run = RunSpace(spark, "item_ranking")
+    parsed = R.score_reviews(R.parse_reviews(review_log(spark, tables_dir)))
+    I.daily_item_counts(I.first_deliveries(parsed)).write.mode("error").parquet(run.staging)
+    return I.item_ranking(spark.read.parquet(run.staging))
+
+
 # -- jobs that write ---------------------------------------------------------
 
 def review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

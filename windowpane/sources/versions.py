@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -92,9 +92,31 @@ class VersionedTable:
 
     def write_loads(self, rows: DataFrame) -> None:
         """Append new loads, named by the column ``load_id`` of ``rows``, in one change."""
-        folder = self._write(rows, by_load=True)
-        found = sorted(storage.data_files(self._spark, f"{self._location}/{folder}"))
-        self._commit(lambda parts: [*parts, *[Part(f"{folder}/{name}", name.split("=", 1)[1]) for name in found]])
+        added = self._write_by_load(rows)
+        self._commit(lambda parts: [*parts, *added])
+
+    def update_loads(self, loads: Collection[str], change: Callable[[DataFrame], DataFrame], step: tuple[str, int] | None = None) -> None:
+        """Put ``change(rows)`` in the place of the ``rows`` of some loads, in one change.
+
+        Both have the column ``load_id``; loads without new rows go.  ``step`` names a
+        writer and the number of its step, which count only once: the table remembers
+        each writer's last step, and a repeated one changes nothing.  If another writer
+        changes one of the loads meanwhile, ``TableChangedError`` is raised.
+        """
+        for load in loads:
+            T.check_load_id(load)
+        if not loads or step and self._last_step(step[0]) >= step[1]:
+            return
+        gone = f"{T.LOAD_COLUMN} in ({', '.join(repr(load) for load in sorted(loads))})"
+        read = [part for part in self.parts() if part.load in loads or part.load is None and self._holds(part, gone)]
+        added = self._write_by_load(change(self._rows(read).where(gone)).hint("rebalance", T.LOAD_COLUMN))
+
+        def updated(parts: list[Part]) -> list[Part]:
+            if not set(read) <= set(parts) or any(part.load in loads and part not in read for part in parts):
+                raise TableChangedError(f"{self._location}: another writer changed the same loads")
+            return [*[_less(part, gone) if part in read else part for part in parts if part.load not in loads], *added]
+
+        self._commit(updated, step)
 
     def replace_range(self, rows: DataFrame, column: str, start, end, load: str) -> None:
         """Put ``rows`` in the place of all rows whose time ``column`` lies in [``start``, ``end``).
@@ -150,14 +172,24 @@ class VersionedTable:
         writer.parquet(f"{self._location}/{folder}")
         return folder
 
+    def _write_by_load(self, rows: DataFrame) -> list[Part]:
+        folder = self._write(rows, by_load=True)
+        found = sorted(storage.data_files(self._spark, f"{self._location}/{folder}"))
+        return [Part(f"{folder}/{name}", name.split("=", 1)[1]) for name in found]
+
+    def _last_step(self, writer: str) -> int:
+        return self._read_manifest(self._version()).get("steps", {}).get(writer, -1)
+
     def _holds(self, part: Part, condition: str) -> bool:
         return not self._rows([part]).where(condition).isEmpty()
 
-    def _commit(self, change: Callable[[list[Part]], list[Part]]) -> None:
+    def _commit(self, change: Callable[[list[Part]], list[Part]], step: tuple[str, int] | None = None) -> None:
         """Make the changed parts the next version; if another writer took its number, change theirs."""
         for _ in range(_ATTEMPTS):
             version = self._version()
             manifest = self._read_manifest(version) | {"parts": [asdict(part) for part in change(self._parts(version))]}
+            if step:
+                manifest["steps"] = manifest.get("steps", {}) | dict([step])
             if storage.write_new_text(self._spark, self._manifest(version + 1), json.dumps(manifest)):
                 return
         raise TableChangedError(f"{self._location}: other writers were faster {_ATTEMPTS} times")

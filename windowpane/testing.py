@@ -7,7 +7,7 @@ import math
 import os
 
 TABLES = ("review_log", "message_files", "stats_archive", "table_fields", "job_settings",
-          "window_archive", "pull_responses")
+          "window_archive", "pull_responses", "withdrawals")
 
 
 def duckdb_views(tables_dir: str):
