@@ -37,6 +37,9 @@ JOBS = [
     (runs.item_standings, SQL.ITEM_STANDINGS_SQL),
     (runs.review_bursts, SQL.REVIEW_BURSTS_SQL),
     (stream_runs.idle_stream_stats, SQL.IDLE_STREAM_STATS_SQL),
+    (stream_runs.live_window_stats, SQL.WINDOW_STATS_SQL),
+    (stream_runs.capture_subscription, SQL.CAPTURED_MESSAGES_SQL),
+    (runs.item_ranking, SQL.ITEM_RANKING_SQL),
 ]
 
 

@@ -387,3 +387,13 @@ ranked AS (SELECT *, rank() OVER (PARTITION BY day ORDER BY bound DESC) AS place
 SELECT day, item, n AS num_reviews, k AS num_positive, bound, place, lag(place) OVER (PARTITION BY item ORDER BY day) AS place_before
 FROM ranked
 """
+
+CAPTURED_MESSAGES_SQL = """
+WITH delivered AS (
+  SELECT pull_id, pull_time AT TIME ZONE 'UTC' AS pull_time, unnest(messages) AS m, generate_subscripts(messages, 1) AS place
+  FROM pull_responses
+)
+SELECT m.message_id AS message_id, m.publish_time AT TIME ZONE 'UTC' AS publish_time, pull_time, m.value AS value
+FROM delivered WHERE m IS NOT NULL
+QUALIFY m.message_id IS NULL OR row_number() OVER (PARTITION BY m.message_id ORDER BY pull_id, place) = 1
+"""
