@@ -1,7 +1,9 @@
 """Similarity join and repeated passages against brute force, on made-up texts."""
 
+import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -117,6 +119,24 @@ def test_passages_are_found_wherever_they_stand(documents, passage):
     assert P.repeated_passages(docs.where("false")).count() == 0
 
 
+def _shuffled_bytes(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    paths = [file.getPath() for file in spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava(manager.getAllFiles())]
+    return sum(os.path.getsize(path) for path in paths if "/shuffle_" in path and os.path.exists(path))
+
+
+def test_shuffled_texts_leave_the_disk_once_their_step_is_written(spark, documents, passage):
+    pick = random.Random(6)
+    texts = [passage + ". " + " ".join(f"{pick.getrandbits(64):x}" for _ in range(6000)) for _ in range(20)]
+    before = _shuffled_bytes(spark)
+    found = P.repeated_passages(documents(texts))
+    for _ in range(100):  # files are removed a little later than the step ends
+        if left := _shuffled_bytes(spark) - before > 0.2 * sum(map(len, texts)):
+            time.sleep(0.1)
+    assert not left
+    assert {(r.doc_id, r.first_doc) for r in found.collect()} == {(i, 0) for i in range(20)}
+
+
 def test_variants_of_a_template_are_linked_as_by_brute_force(documents):
     pick, template = random.Random(4), _prose(8, 30).replace(".", "").split()
     variants = []

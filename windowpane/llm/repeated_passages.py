@@ -26,7 +26,7 @@ from windowpane.llm import words
 from windowpane.llm.components import connected_components
 from windowpane.llm.encoding import bound_batches
 from windowpane.llm.similar_texts import block_starts, each_two_lots, whole_blocks
-from windowpane.runtime import new_run_folder
+from windowpane.runtime import new_run_folder, write_step
 
 PARAGRAPH_WORDS = 25
 RUN_WORDS = 2 * PARAGRAPH_WORDS  # every run of so many words holds a whole paragraph
@@ -41,6 +41,7 @@ BANDS = 4
 BAND_VALUES = 2
 FEW_PARAGRAPHS = 12
 BLOCK_PARAGRAPHS = 512  # paragraphs compared together come from two lots of about this size
+PLACE = ["doc_id", "mark", "start", "end"]
 _SEEDS = words.mixed(np.arange(1, BANDS * BAND_VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 _ENDS_SENTENCE = np.zeros(256, bool)
 _ENDS_SENTENCE[list(b".!?:;|")] = True
@@ -122,59 +123,74 @@ def _repeated(docs: DataFrame, percent: int) -> DataFrame:
     bound_batches(spark)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("mark"))
     folder = new_run_folder(spark, "repeated-passages")
-    _colliding(docs).write.parquet(f"{folder}/found")
-    found = spark.read.parquet(f"{folder}/found")
+    # Each step is written, so that its shuffles don't lie on disk beside those of the next ones.
+    found = write_step(_colliding(docs, write_step(_shared_keys(docs), f"{folder}/shared")), f"{folder}/found")
+    placed = write_step(_with_hubs(found), f"{folder}/placed")
+    links = write_step(_similar(found.where("text is not null"), percent), f"{folder}/links")
     # Written, so that Spark knows its size when it chooses how to join it.
-    _linked_hubs(found.where("text is not null"), percent).write.parquet(f"{folder}/linked")
-    linked = spark.read.parquet(f"{folder}/linked")
+    linked = write_step(_linked_hubs(placed.where("id = hub"), links), f"{folder}/linked")
     first = F.coalesce("cluster_first", "first")
-    return (found.join(linked, F.col("hub") == F.col("linked_hub"), "left").where(F.coalesce("cluster_spread", "spread"))
+    return (placed.join(linked, F.col("hub") == F.col("linked_hub"), "left").where(F.coalesce("cluster_spread", "spread"))
             .select("doc_id", "start", "end", F.coalesce("cluster", "hub").alias("cluster"), first["doc_id"].alias("first_doc"),
                     (F.struct("doc_id", "mark") != first).alias("removed"), "mark"))
 
 
-def _linked_hubs(hubs: DataFrame, percent: int) -> DataFrame:
+def _linked_hubs(hubs: DataFrame, links: DataFrame) -> DataFrame:
     """Hubs with similar ones: their cluster, its first document and whether it has others."""
     # Equal paragraphs need no links: they all name the same hub.
-    components = connected_components(_similar(hubs, percent)).withColumnsRenamed({"id": "linked_hub", "component": "cluster"})
+    components = connected_components(links).withColumnRenamed("id", "linked_hub")
     members = components.join(hubs.select("id", "first", "spread"), F.col("linked_hub") == F.col("id"))
-    clusters = members.groupBy("cluster").agg(
-        F.min("first").alias("cluster_first"), (F.max("spread") | (F.min("first") != F.max("first"))).alias("cluster_spread"))
-    return components.join(clusters, "cluster")
+    clusters = members.groupBy("component").agg(
+        F.min("id").alias("cluster"), F.min("first").alias("cluster_first"),
+        (F.max("spread") | (F.min("first") != F.max("first"))).alias("cluster_spread"))
+    return components.join(clusters, "component").drop("component")
 
 
-def _colliding(docs: DataFrame) -> DataFrame:
-    """Paragraphs that share a digest or band with another document.
+def _shared_keys(docs: DataFrame) -> DataFrame:
+    """Keys that each document shares with others.
 
-    ``hub`` is the ``id`` of the first paragraph with the same digest, ``first``
-    its document, and ``spread`` tells whether another document holds it too.
-    The first one alone has its ``text`` and the ``bands`` it shares.
+    ``shared`` has the bands, which equal paragraphs share too, and ``elsewhere``
+    the digests that a document with a smaller ``doc_id`` holds.
     """
     @F.pandas_udf("array<long>")
     def keys_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([np.unique(_keys(Paragraphs(text))) for text in texts], dtype=object)
 
+    keys = docs.select("doc_id", F.explode(keys_of("text")).alias("key"))
+    holders, is_band = Window.partitionBy("key"), F.col("key").bitwiseAND(1) == 1
+    return (keys.withColumns({"holders": F.count("*").over(holders), "first": F.min("doc_id").over(holders)})
+            .where((F.col("holders") > 1) & (is_band | (F.col("doc_id") > F.col("first"))))
+            .groupBy("doc_id").agg(F.collect_set(F.when(is_band, F.col("key"))).alias("shared"),
+                                   F.collect_set(F.when(~is_band, F.col("key"))).alias("elsewhere")))
+
+
+def _colliding(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """Paragraphs that share a digest or band with another document.
+
+    Of those with the same ``digest``, only the first one of the smallest
+    ``doc_id`` has its ``text`` and the ``bands`` it shares.
+    """
     @F.pandas_udf("array<struct<start: int, end: int, digest: long, bands: array<long>, text: string>>")
     def members(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, shared, elsewhere in batches:
             yield pd.Series([_members(*row) for row in zip(texts, shared, elsewhere)], dtype=object)
 
-    keys = docs.select("doc_id", F.explode(keys_of("text")).alias("key"))
-    holders = Window.partitionBy("key")
-    first_elsewhere = F.when(F.col("doc_id") > F.col("first"), F.col("key"))
-    shared = (keys.withColumns({"holders": F.count("*").over(holders), "first": F.min("doc_id").over(holders)}).where("holders > 1")
-              .groupBy("doc_id").agg(F.collect_set("key").alias("shared"), F.collect_set(first_elsewhere).alias("elsewhere")))
-    found = (docs.join(shared, "doc_id").dropDuplicates(["doc_id", "mark"])
-             .select("doc_id", "mark", F.explode(members("text", "shared", "elsewhere")).alias("p")).select("doc_id", "mark", "p.*"))
+    return (docs.join(shared, "doc_id").dropDuplicates(["doc_id", "mark"])
+            .select("doc_id", "mark", F.explode(members("text", "shared", "elsewhere")).alias("p")).select("doc_id", "mark", "p.*")
+            .withColumn("id", F.xxhash64(*PLACE)))
+
+
+def _with_hubs(found: DataFrame) -> DataFrame:
+    """The paragraphs with their ``hub``: the ``id`` of the first one with the same digest.
+
+    ``first`` is the hub's document, and ``spread`` tells whether another one holds the paragraph too.
+    """
     equal, document = Window.partitionBy("digest"), F.struct("doc_id", "mark")
-    place = ["doc_id", "mark", "start", "end"]
-    is_hub = F.col("id") == F.col("hub")
-    return (found.withColumns({"hub": F.min(F.struct(*place)).over(equal), "last": F.max(document).over(equal)})
+    return (found.select("digest", *PLACE).withColumns({"hub": F.min(F.struct(*PLACE)).over(equal), "last": F.max(document).over(equal)})
             .withColumn("first", F.struct("hub.doc_id", "hub.mark"))
-            .withColumns({"id": F.xxhash64(*place), "hub": F.xxhash64(*[f"hub.{name}" for name in place]), "spread": F.col("first") != F.col("last")})
-            .select("id", *place, "hub", "first", "spread", F.when(is_hub, F.col("bands")).alias("bands"),
-                    F.when(is_hub, F.col("text")).alias("text")))
+            .select(F.xxhash64(*PLACE).alias("id"), *PLACE, F.xxhash64(*[f"hub.{name}" for name in PLACE]).alias("hub"), "first",
+                    (F.col("first") != F.col("last")).alias("spread")))
 
 
 def _keys(paragraphs: Paragraphs) -> np.ndarray:
