@@ -72,10 +72,12 @@ class Paragraphs:
         bounds = np.column_stack([self.first, self.end - SHINGLE_WORDS + 1]).ravel()
         keys = np.zeros((len(self.first), 1 + BANDS), np.uint64)
         keys[:, 0] = words.mixed(np.add.reduceat(np.append(words.mixed(shingles), np.uint64(0)), bounds)[::2])
-        for k, seed in enumerate(_SEEDS):
-            values = np.append((shingles ^ (shingles >> np.uint64(32))) * seed, np.uint64(0))
-            band = 1 + k // BAND_VALUES
-            keys[:, band] = words.mixed(keys[:, band] + np.minimum.reduceat(values, bounds)[::2] + np.uint64(band))
+        folded = np.append(shingles ^ (shingles >> np.uint64(32)), np.uint64(0))
+        least = np.minimum.reduceat(_SEEDS[:, None] * folded, bounds, axis=1)[:, ::2].reshape(BANDS, BAND_VALUES, -1)
+        bands = np.zeros((BANDS, len(self.first)), np.uint64)
+        for k in range(BAND_VALUES):
+            bands = words.mixed(bands + least[:, k] + np.arange(1, BANDS + 1, dtype=np.uint64)[:, None])
+        keys[:, 1:] = bands.T
         return keys
 
 
