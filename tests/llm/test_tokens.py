@@ -1,6 +1,9 @@
 """Encoding, token totals and packing against the tokenizers library and brute force."""
 
 import hashlib
+import shutil
+import time
+import weakref
 
 import numpy as np
 import pytest
@@ -8,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from windowpane.llm import encoding, length_histogram, packing
+from windowpane.llm import encoding, length_histogram, packing, word_bpe
 from windowpane.llm.word_bpe import encoder
 
 # Texts made up for the test: contractions, accents in both normal forms,
@@ -57,6 +60,23 @@ def test_forgetting_fragments_changes_nothing(tokenizer):
     assert WordBpe(tokenizer, most_remembered=2).encode(text) == encoder(tokenizer).encode(text)
 
 
+def test_an_idle_encoder_is_given_up(tokenizer, tmp_path, monkeypatch):
+    monkeypatch.setattr(word_bpe, "IDLE_SECONDS", 0.5)
+    path = shutil.copy(tokenizer, str(tmp_path / "own.json"))
+    used = encoder(path)
+    for _ in range(10):
+        time.sleep(0.1)
+        ids = used.encode("still in use")
+    assert encoder(path) is used
+    gone, used = weakref.ref(used), None
+    for _ in range(100):
+        if gone() is None:
+            break
+        time.sleep(0.1)
+    assert gone() is None
+    assert encoder(path).encode("still in use") == ids
+
+
 def test_digests_of_documents(documents, tokenizer, library):
     texts = [*ODD, None, None]
     rows = {r.doc_id: r for r in encoding.round_trip_digests(documents(texts), tokenizer).collect()}

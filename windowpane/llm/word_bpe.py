@@ -6,13 +6,17 @@ token: the text may be cut between them, the fragments encoded independently
 and the ids concatenated.  White space is in no token at all, so it always
 cuts; rare byte pairs give further cuts inside words.  Text between white space
 repeats so often that its ids are remembered, and so are those of each word in it,
-which comes with different punctuation and capitals.
+which comes with different punctuation and capitals.  Spark keeps its Python
+processes for later work of any kind, so an encoder that isn't used is given up.
 """
 
 from __future__ import annotations
 
+import gc
 import json
 import re
+import threading
+import time
 import unicodedata
 from array import array
 
@@ -37,7 +41,7 @@ class _Remembered(dict):
         self._older = {}
 
     def __missing__(self, key):
-        value = self._older.get(key)
+        value = self._older.pop(key, None)
         if value is None:
             value = self._compute(key)
         if 2 * len(self) >= self._most:
@@ -77,9 +81,11 @@ class WordBpe:
         self._tokens = np.array([tokens.get(i, "") for i in range(max(tokens) + 1)], dtype=object)
         self._ids = _Remembered(self._encode_chunk, most_remembered)
         self._word_ids = _Remembered(self._encode_word, most_remembered)
+        self.last_used = time.monotonic()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text (null: none) as little-endian unsigned 32-bit integers."""
+        self.last_used = time.monotonic()
         data = (text or "").encode()
         if not any(token in data for token in self._special):
             return b"".join(map(self._ids.__getitem__, data.split()))
@@ -92,7 +98,13 @@ class WordBpe:
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
         """Ids of text without ASCII white space."""
-        return b"".join(map(self._word_ids.__getitem__, self._words(chunk.decode())))
+        text = chunk.decode()
+        words = self._words(text)
+        if words == [text]:
+            return self._encode_word(text)
+        # A word of plain letters is a chunk of its own elsewhere, and remembered as such.
+        return b"".join([self._ids[word.encode()] if word.isascii() and word.isalpha() else self._word_ids[word]
+                         for word in words])
 
     def _encode_word(self, word: str) -> bytes:
         """Ids of one word, as _words gives it."""
@@ -134,11 +146,22 @@ def _byte_letters() -> list[str]:
     return [chr(byte if byte in own else next(others)) for byte in range(256)]
 
 
+IDLE_SECONDS = 5
 _encoders: dict[str, WordBpe] = {}
 
 
 def encoder(path: str) -> WordBpe:
-    """The encoder of a file, loaded once in each process."""
-    if path not in _encoders:
-        _encoders[path] = WordBpe(path)
-    return _encoders[path]
+    """The encoder of a file, shared by all tasks of a process until none has used it for IDLE_SECONDS."""
+    found = _encoders.get(path)
+    if found is None:
+        found = _encoders[path] = WordBpe(path)
+        threading.Thread(target=_give_up_when_idle, args=(path,), daemon=True).start()
+    found.last_used = time.monotonic()
+    return found
+
+
+def _give_up_when_idle(path: str) -> None:
+    while (left := _encoders[path].last_used + IDLE_SECONDS - time.monotonic()) > 0:
+        time.sleep(left)
+    del _encoders[path]  # a task that still holds it goes on with it
+    gc.collect()  # its parts refer to each other
